@@ -78,3 +78,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code() -> None:
+    """Send this package's Python functions to executors by value.
+
+    The jobs that run Python on executors (batched loads, the heavy-hitter
+    sketch) then work whether or not the package is installed on the worker
+    machines; only pandas and pyarrow need to be there.
+    """
+    import linecut
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(linecut)

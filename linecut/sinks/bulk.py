@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from linecut.session import ship_code
 from linecut.sinks.csv import NULL_MARKER, write_csv
 
 
@@ -138,6 +139,7 @@ def load_batches(
     A batch group is bounded by the batch size, so one group never holds an
     unbounded share of the data.
     """
+    ship_code()
     spark = df.sparkSession
     key_fields = [df.schema[c] for c in batch_cols]
     schema = StructType([*key_fields, StructField("row_count", LongType(), False)])
@@ -206,6 +208,7 @@ def load_staged(
     Only the file list is distributed; each task opens its files one at a
     time, so memory holds one batch at most.
     """
+    ship_code()
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
