@@ -1,0 +1,91 @@
+"""Bounded-memory sketches for very large inputs.
+
+Distinct counts and quantiles use Spark's built-in mergeable sketches
+(``approx_count_distinct`` is HyperLogLog++, ``percentile_approx`` a
+Greenwald-Khanna summary). Spark has no heavy-hitter aggregate, so
+:func:`frequent_items` builds one from Misra-Gries summaries:
+
+1. every input partition keeps at most ``counters`` counters while it streams
+   its rows in Arrow batches (``mapInPandas``): after each batch the counts are
+   added, and when there are more than ``counters`` keys the (counters+1)-th
+   largest count is subtracted from all and non-positive counters dropped;
+2. partition summaries are merged the same way in ``buckets`` groups, then in
+   one final group. Every group holds at most (summaries x counters) rows, never
+   raw data.
+
+Each estimate undercounts its key by at most N / (counters + 1), N being the
+number of rows, and any key with more than that many rows survives.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+from linecut.session import ship_code
+
+
+def _prune(counts: dict, counters: int) -> dict:
+    if len(counts) <= counters:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[counters]
+    return {k: v - cut for k, v in counts.items() if v > cut}
+
+
+def _summary_frame(counts: dict, total: int, keys: Sequence[str]) -> pd.DataFrame:
+    rows = [(*k, c, False) for k, c in counts.items()]
+    rows.append((*([None] * len(keys)), total, True))
+    return pd.DataFrame(rows, columns=[*keys, "count", "is_total"])
+
+
+def frequent_items(df: DataFrame, keys: Sequence[str], counters: int = 2000, buckets: int = 64) -> DataFrame:
+    """Misra-Gries heavy hitters of the ``keys`` columns.
+
+    Returns one row per surviving key: the key columns, ``count`` (a lower
+    bound of its true count, short by at most ``max_error``), ``rows`` (N) and
+    ``max_error`` (N / (counters + 1)).
+    """
+    ship_code()
+    keys = list(keys)
+    key_fields = [StructField(k, df.schema[k].dataType, True) for k in keys]
+    schema = StructType([*key_fields, StructField("count", LongType()), StructField("is_total", BooleanType())])
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        total = 0
+        for batch in batches:
+            total += len(batch)
+            sizes = batch.groupby(keys, dropna=False, sort=False).size()
+            for key, c in sizes.items():
+                key = key if isinstance(key, tuple) else (key,)
+                counts[key] = counts.get(key, 0) + int(c)
+            counts = _prune(counts, counters)
+        yield _summary_frame(counts, total, keys)
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        items = rows[~rows["is_total"]]
+        total = int(rows.loc[rows["is_total"], "count"].sum())
+        counts: dict = {}
+        if len(items):
+            for key, c in items.groupby(keys, dropna=False, sort=False)["count"].sum().items():
+                key = key if isinstance(key, tuple) else (key,)
+                counts[key] = int(c)
+        return _summary_frame(_prune(counts, counters), total, keys)
+
+    out_schema = StructType([*key_fields, StructField("count", LongType()), StructField("rows", LongType())])
+
+    def finish(rows: pd.DataFrame) -> pd.DataFrame:
+        merged = merge(rows.drop(columns=["_all"]))
+        total = int(merged.loc[merged["is_total"], "count"].sum())
+        items = merged[~merged["is_total"]].drop(columns=["is_total"])
+        return items.assign(rows=total)
+
+    partial = df.select(*keys).mapInPandas(summarize, schema)
+    bucketed = partial.withColumn("_bucket", F.spark_partition_id() % F.lit(buckets))
+    level2 = bucketed.groupBy("_bucket").applyInPandas(lambda pdf: merge(pdf.drop(columns=["_bucket"])), schema)
+    final = level2.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(finish, out_schema)
+    return final.withColumn("max_error", F.col("rows") / F.lit(counters + 1))

@@ -333,3 +333,32 @@ STATE_CITY_SKEW_SQL = (
     "rank() OVER (ORDER BY lines DESC) AS rank "
     f"FROM (SELECT state, city, count(*) AS lines FROM {q.parsed()} GROUP BY state, city)"
 )
+
+
+# --- Estimates for very large inputs ------------------------------------------
+
+
+def approx_distinct_customers_by_state(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct ids per parsed state from a HyperLogLog++ sketch per
+    state: fixed memory per state and task, whatever the number of ids."""
+    parsed = parsed_feed(spark, base_dir)
+    return parsed.groupBy("state").agg(F.approx_count_distinct("id", rsd).cast("double").alias("customers_est"))
+
+
+def approx_top_cities(
+    spark: SparkSession, base_dir: str, report_share: float = 0.0075, counters: int = 2000
+) -> DataFrame:
+    """The heaviest (state, city) pairs from Misra-Gries summaries, in one pass
+    with a fixed number of counters per task.
+
+    With ``counters`` = 2000 each count is short by at most N/2001 (0.05% of
+    the lines); reporting pairs whose lower bound reaches 0.75% of N therefore
+    keeps every pair above 1% and none below 0.5%. The estimate is the lower
+    bound plus half the error bound.
+    """
+    from linecut.operators.sketches import frequent_items
+
+    pairs = parsed_feed(spark, base_dir).select("state", "city")
+    found = frequent_items(pairs, ["state", "city"], counters=counters)
+    kept = found.filter(F.col("count") >= F.lit(report_share) * F.col("rows"))
+    return kept.select("state", "city", (F.col("count") + F.col("max_error") / 2).cast("double").alias("lines_est"))

@@ -23,9 +23,6 @@ OVERFLOW_MODES = ("extend", "truncate", "raise")
 
 def _field_text(value: Column, name: str, width: int, align: str, on_overflow: str) -> Column:
     text = F.coalesce(value.cast("string"), F.lit(""))
-    text = F.when(
-        text.rlike("[\\r\\n]"), F.raise_error(F.lit(f"value of {name} contains a line break"))
-    ).otherwise(text)
     if on_overflow == "truncate":
         text = F.substring(text, 1, width)
     elif on_overflow == "raise":
@@ -37,19 +34,29 @@ def _field_text(value: Column, name: str, width: int, align: str, on_overflow: s
     return right_justify(text, width) if align == "right" else left_justify(text, width)
 
 
+def refuse_line_breaks(line: Column) -> Column:
+    """Fail the job on a line that contains CR or LF; one test per line."""
+    return F.when(
+        line.contains("\n") | line.contains("\r"), F.raise_error(F.lit("a value contains a line break"))
+    ).otherwise(line)
+
+
 def format_line(
     layout: Layout,
     values: Mapping[str, Column] | None = None,
     on_overflow: str = "extend",
     sep: str = " ",
+    check_breaks: bool = True,
 ) -> Column:
     """The line (without LF) for one record; ``values`` maps field names to
-    columns and defaults to columns of the same names."""
+    columns and defaults to columns of the same names. ``check_breaks=False``
+    skips the line-break test for values already known to be single-line."""
     parts = []
     for f in layout.fields:
         value = values[f.name] if values is not None and f.name in values else F.col(f.name)
         parts.append(_field_text(value, f.name, f.width, f.align, on_overflow))
-    return F.concat_ws(sep, *parts)
+    line = F.concat_ws(sep, *parts)
+    return refuse_line_breaks(line) if check_breaks else line
 
 
 def write_lines(
