@@ -7,21 +7,34 @@ the first failing one names the reason.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linecut.functions.text import char_at, digits_only, is_blank, slice_chars, strip_ws
+from linecut.functions.text import digits_only, is_blank, slice_chars, strip_ws
 from linecut.layout import STANDARD, Layout
 
 # Reasons a line does not fit, in the order they are tested.
 REASONS = ("blank", "short", "separator", "id")
 
 
+def separator_pattern(positions: list[int]) -> str:
+    """A regular expression matching lines with U+0020 at every listed position.
+
+    ``(?s)`` lets ``.`` match line terminators too, and Java's ``.`` matches one
+    code point, so positions count code points as ``substring`` does.
+    """
+    parts, prev = [], -1
+    for p in sorted(positions):
+        parts.append(f".{{{p - prev - 1}}} ")
+        prev = p
+    return "(?s)^" + "".join(parts)
+
+
 def separators_ok(line: Column, positions: list[int]) -> Column:
-    """True when every listed 0-based position holds U+0020."""
-    return reduce(lambda a, b: a & b, [char_at(line, p) == F.lit(" ") for p in positions])
+    """True when every listed 0-based position holds U+0020 (one regex test per line)."""
+    if not positions:
+        return F.lit(True)
+    return line.rlike(separator_pattern(positions))
 
 
 def shape_ok(line: Column, layout: Layout, min_chars: int) -> Column:

@@ -82,13 +82,15 @@ def export_by_state(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """Write parsed records as standard-layout lines into one folder per state
     (overwriting the root) and report the records each folder received.
 
-    Every task writes its own slice of each state's folder, so a hot state is
-    written by many tasks at once; no shuffle is needed.
+    A rebalance on state gathers each state's rows into few tasks, so a state
+    gets few files, while adaptive execution splits a hot state over several
+    tasks instead of one.
     """
     layout = load_layout(spark, base_dir, "standard")
     out = out_dir or new_run_dir(spark, "by-state")
     parsed = parsed_feed(spark, base_dir)
-    write_lines(parsed.select(format_line(layout).alias("line"), "state"), out, partition_by=["state"])
+    rows = parsed.select(format_line(layout).alias("line"), "state").hint("rebalance", "state")
+    write_lines(rows, out, partition_by=["state"])
     back = spark.read.schema("value string, state string").text(out)
     return back.groupBy(F.coalesce(F.col("state"), F.lit("")).alias("state")).agg(F.count(F.lit(1)).alias("rows"))
 

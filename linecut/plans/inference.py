@@ -7,9 +7,8 @@ the next column starts a field. A run that begins at column 0 is the padding in
 front of a right-aligned first field, not a separator; a run reaching the line
 end is the padding of the last field.
 
-Work per line is the list of its space positions (one exploded row per space,
-counted in code points); everything after that is counted per delivery and
-position, so the windows below only ever see one delivery's columns.
+Spaces are counted per delivery and position with partial aggregation; the
+windows below only ever see one delivery's candidate columns.
 """
 
 from __future__ import annotations
@@ -18,25 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecut.functions.text import clean_line, is_blank
+from linecut.operators.profile import space_counts
 from linecut.sources.tables import read_table
 
 DELIVERY = ["file_name", "received_at"]
 
 
-def space_columns(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """(delivery, pos, spaces): how many lines hold U+0020 at each 0-based position."""
-    line = F.col(line_col)
-    positions = F.filter(
-        F.sequence(F.lit(0), F.char_length(line) - 1), lambda i: F.substring(line, i + 1, F.lit(1)) == F.lit(" ")
-    )
-    nonempty = lines.filter(F.char_length(line) > 0)
-    return (
-        nonempty.select(*DELIVERY, F.explode(positions).alias("pos"))
-        .groupBy(*DELIVERY, "pos")
-        .agg(F.count(F.lit(1)).alias("spaces"))
-    )
-
-
 def infer_boundaries(lines: DataFrame, threshold: float = 0.9, line_col: str = "line") -> DataFrame:
     """Per delivery: non-blank lines, their median width, and the inferred field
     starts (0 first), from columns that are spaces in at least ``threshold`` of lines."""
@@ -44,7 +30,14 @@ def infer_boundaries(lines: DataFrame, threshold: float = 0.9, line_col: str = "
         F.count(F.lit(1)).alias("lines"),
         F.percentile_approx(F.char_length(line_col), 0.5, 10000).alias("line_width"),
     )
-    blanks = space_columns(lines, line_col).join(stats, DELIVERY)
+    # Boundaries lie before a delivery's median width, so positions up to the
+    # widest median are all that can matter; that bound is one small aggregate.
+    widest = stats.agg(F.max("line_width")).first()[0] or 0
+    if widest <= 0:
+        return stats.select(*DELIVERY, "lines", F.col("line_width").cast("bigint").alias("line_width"),
+                            F.array(F.lit(0)).alias("field_starts"))
+    counts = space_counts(lines, line_col, int(widest), keys=DELIVERY).withColumnRenamed("position", "pos")
+    blanks = counts.join(stats, DELIVERY)
     share = F.col("spaces") / F.col("lines")
     padded = blanks.filter((F.col("spaces") >= F.lit(threshold) * F.col("lines")) & (F.col("pos") < F.col("line_width")))
     by_pos = Window.partitionBy(*DELIVERY).orderBy("pos")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from linecut import sqltext as q
 from linecut.functions.checks import misfit_reason, zip_class
-from linecut.functions.text import char_at, clean_line, is_blank, slice_chars, strip_ws, utf8_bytes, zero_fill
+from linecut.functions.text import clean_line, is_blank, slice_chars, strip_ws, utf8_bytes, zero_fill
 from linecut.layout import STANDARD
+from linecut.operators.profile import space_counts
 from linecut.sources.tables import load_layout, read_table
 
 BATCH_SIZE = 20000
@@ -102,19 +103,19 @@ ZIP_QUALITY_SQL = (
 def column_space_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each position of a standard record, how many non-blank lines hold a space there.
 
-    One aggregate with a counter per position: a single pass, partially
-    aggregated in every task, then unpivoted to one row per position.
+    Per-position counters aggregate partially in every task (a handful of rows
+    per task are shuffled); the line total is a one-row aggregate.
     """
     layout = load_layout(spark, base_dir, "standard")
     width = layout.written_chars
     lines = feed(spark, base_dir).select(clean_line("value").alias("line")).filter(~is_blank("line"))
-    counters = [F.count_if(char_at("line", p) == F.lit(" ")).alias(f"p{p}") for p in range(width)]
-    totals = lines.agg(F.count(F.lit(1)).alias("n"), *counters)
-    cells = F.array(
-        *[F.struct(F.lit(p).alias("position"), F.col(f"p{p}").alias("lines_with_space")) for p in range(width)]
-    )
-    return totals.select("n", F.inline(cells)).select(
-        "position", "lines_with_space", F.try_divide(F.col("lines_with_space"), F.col("n")).alias("share")
+    counts = space_counts(lines, "line", width)
+    total = lines.agg(F.count(F.lit(1)).alias("n"))
+    joined = counts.join(F.broadcast(total.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))), "position")
+    return joined.select(
+        F.col("position").cast("int").alias("position"),
+        F.col("spaces").cast("bigint").alias("lines_with_space"),
+        F.try_divide(F.col("spaces"), F.col("n")).alias("share"),
     )
 
 
@@ -130,9 +131,8 @@ COLUMN_SPACE_PROFILE_SQL = (
 def malformed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every line that does not fit the standard layout, with the first reason it fails."""
     layout = load_layout(spark, base_dir, "standard")
-    checked = feed(spark, base_dir).select(
-        "file_name", "received_at", "line_no", misfit_reason(clean_line("value"), layout).alias("reason")
-    )
+    cleaned = feed(spark, base_dir).select("file_name", "received_at", "line_no", clean_line("value").alias("_line"))
+    checked = cleaned.select("file_name", "received_at", "line_no", misfit_reason(F.col("_line"), layout).alias("reason"))
     return checked.filter(F.col("reason").isNotNull())
 
 

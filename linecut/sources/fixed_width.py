@@ -44,8 +44,10 @@ def parse_lines(
     number, arrival time). ``fill=False`` leaves zero-fill fields as found,
     as the bulk-load path does.
     """
-    line = clean_line(F.col(value_col))
-    return df.select(*[F.col(k) for k in keep], *field_columns(line, layout, fill))
+    # The cleaned line is projected once and referenced by every field; passing
+    # the cleaning expression into each field would repeat it per field.
+    cleaned = df.select(*[F.col(k) for k in keep], clean_line(F.col(value_col)).alias("_line"))
+    return cleaned.select(*[F.col(k) for k in keep], *field_columns(F.col("_line"), layout, fill))
 
 
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
