@@ -153,34 +153,50 @@ FIXED_WIDTH_ROUNDTRIP_SQL = (
 
 
 def validate_and_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the feed: lines that fit the standard layout are parsed into a good
-    table; the rest go unchanged, with line number and reason, to a quarantine
-    table. Report per delivery the lines in each, read back from the two tables.
+    """Split the feed: lines that fit the standard layout are parsed into the good
+    table; the rest go unchanged, with line number and reason, to the quarantine.
+    Report per delivery the lines that landed in each.
+
+    One pass writes both: every line is written once, into ``outcome=good`` (the
+    parsed fields) or ``outcome=quarantine`` (the raw line and its reason), so a
+    line lands in exactly one of them. The report reads back only the delivery
+    columns and the outcome folder.
     """
     layout = load_layout(spark, base_dir, "standard")
     out = out_dir or new_run_dir(spark, "validated")
     lines = read_table(spark, base_dir, "feed_lines")
-    checked = lines.select(
-        "file_name", "received_at", "line_no", "value", clean_line("value").alias("_line")
-    ).withColumn("reason", misfit_reason(F.col("_line"), layout))
-    good = checked.filter(F.col("reason").isNull()).select(
-        "file_name", "received_at", "line_no", *field_columns(F.col("_line"), layout, fill=True)
+    cleaned = lines.select("file_name", "received_at", "line_no", "value", clean_line("value").alias("_line"))
+    checked = cleaned.select("file_name", "received_at", "line_no", "value", "_line",
+                             misfit_reason(F.col("_line"), layout).alias("reason"))
+    fits = F.col("reason").isNull()
+    fields = [F.when(fits, c).alias(name) for c, name in zip(field_columns(F.col("_line"), layout, fill=True), layout.names)]
+    split = checked.select(
+        "file_name",
+        "received_at",
+        "line_no",
+        *fields,
+        F.when(~fits, F.col("value")).alias("value"),
+        "reason",
+        F.when(fits, F.lit("good")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
-    bad = checked.filter(F.col("reason").isNotNull()).select("file_name", "received_at", "line_no", "value", "reason")
-    good.write.mode("overwrite").parquet(f"{out}/good")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    delivery = ["file_name", "received_at"]
-    good_n = spark.read.parquet(f"{out}/good").groupBy(*delivery).agg(
-        F.count(F.lit(1)).alias("good"), F.lit(0).cast("bigint").alias("quarantined")
-    )
-    bad_n = spark.read.parquet(f"{out}/quarantine").groupBy(*delivery).agg(
-        F.lit(0).cast("bigint").alias("good"), F.count(F.lit(1)).alias("quarantined")
-    )
-    return good_n.unionByName(bad_n).groupBy(*delivery).agg(
-        F.sum("good").cast("bigint").alias("good"), F.sum("quarantined").cast("bigint").alias("quarantined")
+    split.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    landed = spark.read.parquet(out).select("file_name", "received_at", "outcome")
+    return landed.groupBy("file_name", "received_at").agg(
+        F.count_if(F.col("outcome") == F.lit("good")).alias("good"),
+        F.count_if(F.col("outcome") == F.lit("quarantine")).alias("quarantined"),
     )
 
 
+def good_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The parsed lines that fit, from a validated folder."""
+    return spark.read.parquet(f"{out_dir}/outcome=good").drop("value", "reason")
+
+
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines set aside, unchanged, with file, line number and reason."""
+    return spark.read.parquet(f"{out_dir}/outcome=quarantine").select("file_name", "received_at", "line_no", "value", "reason")
+
+
 VALIDATE_AND_QUARANTINE_SQL = (
     "SELECT file_name, received_at, count(*) FILTER (WHERE reason IS NULL) AS good, "
     "count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined FROM "
