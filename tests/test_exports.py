@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from linecut.plans import customers, exports, lines
+from linecut.functions import clean_line, misfit_reason
+from linecut.layout import STANDARD
+from linecut.plans import exports
+from linecut.sources.fixed_width import parse_lines
 
 
 def test_each_line_lands_in_exactly_one_output(spark, odd_dir, tmp_path):
@@ -17,10 +20,12 @@ def test_each_line_lands_in_exactly_one_output(spark, odd_dir, tmp_path):
     totals = report.agg(F.sum("good"), F.sum("quarantined")).first()
     assert (totals[0], totals[1]) == (good.count(), bad.count())
     keys = ["file_name", "received_at", "line_no"]
-    want_bad = lines.malformed_lines(spark, odd_dir).join(feed, keys).select(*keys, "value", "reason")
+    layout = STANDARD
+    judged = feed.select(*keys, "value", misfit_reason(clean_line("value"), layout).alias("reason"))
+    want_bad = judged.filter(F.col("reason").isNotNull())
     assert sorted(map(tuple, bad.collect()), key=repr) == sorted(map(tuple, want_bad.collect()), key=repr)
-    parsed = customers.parsed_feed(spark, odd_dir, keep=("file_name", "received_at", "line_no"))
-    want_good = parsed.join(bad.select(*keys).distinct(), keys, "left_anti")
+    fitting = judged.filter(F.col("reason").isNull()).drop("reason")
+    want_good = parse_lines(fitting, layout, keep=tuple(keys))
     cols = want_good.columns
     assert sorted(map(tuple, good.select(cols).collect()), key=repr) == sorted(map(tuple, want_good.collect()), key=repr)
 
