@@ -15,7 +15,7 @@ from linecut import sqltext as q
 from linecut.functions.text import clean_line
 from linecut.layout import COMPACT
 from linecut.plans.customers import parsed_feed
-from linecut.plans.target import _latest_committed_batches, first_delivery_lines
+from linecut.plans.target import latest_committed_batches, first_delivery_lines
 from linecut.sources.tables import load_layout, read_table
 
 DELIVERY = ["file_name", "received_at"]
@@ -89,7 +89,7 @@ def committed_batch_mismatch(spark: SparkSession, base_dir: str, size: int = BAT
     log = read_table(spark, base_dir, "load_log")
     copies = log.filter(F.col("method") == F.lit("copy"))
     loads = copies.groupBy("load_id").agg(F.min("file_name").alias("file_name"))
-    batches = _latest_committed_batches(copies).join(loads, "load_id")
+    batches = latest_committed_batches(copies).join(loads, "load_id")
     sized = batches.join(first_delivery_lines(spark, base_dir), "file_name", "left")
     n = F.coalesce(F.col("n"), F.lit(0))
     expected = F.greatest(F.least(F.lit(size).cast("bigint"), n - F.col("batch_id") * F.lit(size)), F.lit(0).cast("bigint"))

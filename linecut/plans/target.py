@@ -221,7 +221,7 @@ UPSERT_TARGET_SQL = (
 # --- Earlier loads ----------------------------------------------------------------
 
 
-def _latest_committed_batches(log: DataFrame) -> DataFrame:
+def latest_committed_batches(log: DataFrame) -> DataFrame:
     """(load_id, batch_id, row_count) of each committed batch, from its latest committed log row."""
     committed = log.filter(F.col("status") == F.lit("committed"))
     return latest_per_key(committed, ["load_id", "batch_id"], ["logged_at"], ["row_count"])
@@ -238,7 +238,7 @@ def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per load: rows its log says it committed, rows the target holds for it, and
     whether the log knows it. Sides are unioned and grouped once by load_id."""
     log = read_table(spark, base_dir, "load_log")
-    logged = _latest_committed_batches(log).groupBy("load_id").agg(F.sum("row_count").alias("logged_rows"))
+    logged = latest_committed_batches(log).groupBy("load_id").agg(F.sum("row_count").alias("logged_rows"))
     known = log.select("load_id").distinct()
     held = target(spark, base_dir).groupBy("load_id").agg(F.count(F.lit(1)).alias("target_count"))
     sides = (
@@ -273,7 +273,7 @@ def load_run_summary(spark: SparkSession, base_dir: str, batch_size: int = BATCH
         F.min("method").alias("method"),
         F.count_if(F.col("status") == F.lit("failed")).alias("failed_attempts"),
     )
-    done = _latest_committed_batches(log).groupBy("load_id").agg(
+    done = latest_committed_batches(log).groupBy("load_id").agg(
         F.count(F.lit(1)).alias("committed"), F.sum("row_count").alias("rows_committed")
     )
     sizes = first_delivery_lines(spark, base_dir)
