@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecut.functions.text import clean_line, slice_chars, strip_ws, zero_fill
@@ -50,16 +50,50 @@ def parse_lines(
     return cleaned.select(*[F.col(k) for k in keep], *field_columns(F.col("_line"), layout, fill))
 
 
-def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths: str | Sequence[str], with_line_no: bool = False) -> DataFrame:
     """Lines of text files with the file each came from.
 
     Blank lines are kept; LF, CRLF and CR line ends are accepted. Columns:
-    ``file_name`` (full path) and ``value``.
+    ``file_name`` (full path), ``value`` and, with ``with_line_no``, the 1-based
+    ``line_no`` of the line in its file.
+
+    Line numbers follow the scan: every row gets a scan-order id, and a table
+    with one row per file split (its line count and first id) gives each split's
+    offset in its file, which is broadcast back. No sort and no single-task
+    window over lines is involved; both passes read the same splits in the same
+    order, so the ids agree.
     """
     if isinstance(paths, str):
         paths = [paths]
-    return spark.read.text(list(paths)).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
+    raw = spark.read.text(list(paths))
+    if not with_line_no:
+        return raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
+    scanned = raw.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    splits = scanned.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    numbered = scanned.join(F.broadcast(offsets), ["file_name", "_block"])
+    line_no = F.col("_offset") + F.col("_id") - F.col("_first") + 1
+    return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "value")
+
+
+def file_sizes(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Size of every input file in bytes and MiB, from the file listing only
+    (contents are not read)."""
+    if isinstance(paths, str):
+        paths = [paths]
+    listing = spark.read.format("binaryFile").load(list(paths)).select("path", "length")
+    return listing.select(
+        F.col("path").alias("file_name"),
+        F.col("length").alias("bytes"),
+        (F.col("length") / F.lit(1048576.0)).alias("mib"),
     )
 
 
