@@ -1,8 +1,8 @@
 """DuckDB expressions that state the parsing rules independently of Spark.
 
-The queries carry reference SQL, written against DuckDB views named like the
-tables, so that tests can compare each Spark job with an independent
-statement of what it must return. These helpers spell out the shared rules
+Each query carries an independent SQL statement of its result, written for
+DuckDB over views named like the tables, so that tests can compare the Spark
+job with a second, separately written answer. These helpers spell out the shared rules
 (line cleaning, Unicode strip, slicing, zero-fill) once.
 """
 

@@ -10,6 +10,7 @@ from linecut.layout import COMPACT, STANDARD, Layout
 from linecut.plans.inference import infer_boundaries
 from linecut.sources import generate
 
+# Template records made up for the tests.
 TEMPLATES = [
     (0, "Ada", "Okafor", "12 Harbor Rd", "Northfield", "NY", "10458"),
     (1, "Zoë", "Marin", "7 Vine Ave", "Westbrook", "CA", "94107"),

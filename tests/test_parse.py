@@ -11,6 +11,7 @@ from linecut.sinks.fixed_width import format_line
 from linecut.sources.fixed_width import parse_lines, read_fixed_width
 from linecut.sources.tables import load_layout
 
+# Names, addresses and ZIP codes below are made up for the tests.
 FIELDS = ["id", "first_name", "last_name", "address", "city", "state", "zip_code"]
 
 

@@ -44,6 +44,7 @@ def test_line_numbers_follow_each_file_across_many_splits(spark, tmp_path):
 
 
 def test_sizes_and_parsing_of_text_files(spark, tmp_path):
+    # A made-up customer record.
     line = "       1 Ada                  Okafor               12 Harbor Rd                   Northfield           NY     501       "
     path = str(tmp_path / "cust.txt")
     write_file(path, "\n".join([line, "", line]), "\r\n")
