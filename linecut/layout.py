@@ -109,14 +109,19 @@ def layout_from_table(table: DataFrame, name: str) -> Layout:
     column expressions, after a check that it really is small. Rows repeated
     for the same field number are copies and collapse to one.
     """
-    rows = (
+    limit = 4 * MAX_LAYOUT_FIELDS
+    collected = (
         table.filter(F.col("layout") == F.lit(name))
         .select("field_no", "field", "start", "width", "read_width", "align", "fill_to")
-        .dropDuplicates(["field_no"])
-        .orderBy("field_no")
-        .limit(MAX_LAYOUT_FIELDS + 1)
+        .limit(limit + 1)
         .collect()
     )
+    if len(collected) > limit:
+        raise ValueError(f"layout {name!r} has too many rows for a layout")
+    by_number = {}
+    for r in collected:
+        by_number.setdefault(int(r["field_no"]), r)
+    rows = [by_number[k] for k in sorted(by_number)]
     if not rows:
         raise ValueError(f"layout {name!r} is not in the layout table")
     if len(rows) > MAX_LAYOUT_FIELDS:
