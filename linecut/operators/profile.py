@@ -1,9 +1,8 @@
 """Counting, per character position, the lines that hold a space there.
 
-One regular-expression pass turns each line into an ASCII mask (every
-non-space code point becomes '.'), encoded as bytes: byte offsets of the mask
-equal code-point offsets of the line, so each position is tested with an O(1)
-byte slice. The per-position counters are plain aggregates, at most ``chunk``
+Each line is encoded once as UTF-32, where every code point takes exactly four
+bytes, so the code point at position p is the byte slice [4p, 4p + 4) and each
+position is tested with an O(1) slice instead of a scan from the line start. The per-position counters are plain aggregates, at most ``chunk``
 per aggregation so that whole-stage code generation stays on (Spark turns it
 off for plans with more than 100 fields); the chunks are unpivoted into one
 row per position.
@@ -16,12 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACE = b" "
+# U+0020 in UTF-32 (big-endian, as Java's "UTF-32" encoder writes it, without a byte-order mark).
+SPACE_UTF32 = b"\x00\x00\x00\x20"
 
 
-def space_mask(line: Column) -> Column:
-    """Bytes with one byte per code point of ``line``: b' ' where it holds U+0020, b'.' elsewhere."""
-    return F.encode(F.regexp_replace(line, "[^ ]", "."), "US-ASCII")
+def code_points(line: Column) -> Column:
+    """The line as UTF-32 bytes: four bytes per code point."""
+    return F.encode(line, "UTF-32")
 
 
 def space_counts(
@@ -30,12 +30,12 @@ def space_counts(
     """Per ``keys`` group and position 0..width-1: how many lines hold U+0020 there
     (columns: keys..., position, spaces). Lines too short count as no space."""
     keys = list(keys)
-    masked = lines.select(*keys, space_mask(F.col(line_col)).alias("_mask"))
+    masked = lines.select(*keys, code_points(F.col(line_col)).alias("_cp"))
     parts = []
     for lo in range(0, width, chunk):
         hi = min(width, lo + chunk)
         counters = [
-            F.count_if(F.substring("_mask", p + 1, 1) == F.lit(SPACE)).alias(f"_p{p}") for p in range(lo, hi)
+            F.count_if(F.substring("_cp", 4 * p + 1, 4) == F.lit(SPACE_UTF32)).alias(f"_p{p}") for p in range(lo, hi)
         ]
         grouped = masked.groupBy(*keys).agg(*counters) if keys else masked.agg(*counters)
         cells = F.array(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from linecut.functions.text import clean_line, is_blank
 from linecut.operators.profile import space_counts
+from linecut.session import shared_dir
 from linecut.sources.tables import read_table
 
 DELIVERY = ["file_name", "received_at"]
@@ -26,10 +27,13 @@ DELIVERY = ["file_name", "received_at"]
 def infer_boundaries(lines: DataFrame, threshold: float = 0.9, line_col: str = "line") -> DataFrame:
     """Per delivery: non-blank lines, their median width, and the inferred field
     starts (0 first), from columns that are spaces in at least ``threshold`` of lines."""
+    # One row per delivery, used three times below: kept once in the shared
+    # checkpoint folder rather than recomputed from the lines each time.
+    shared_dir(lines.sparkSession)
     stats = lines.groupBy(*DELIVERY).agg(
         F.count(F.lit(1)).alias("lines"),
         F.percentile_approx(F.char_length(line_col), 0.5, 10000).alias("line_width"),
-    )
+    ).checkpoint(eager=True)
     # Boundaries lie before a delivery's median width, so positions up to the
     # widest median are all that can matter; that bound is one small aggregate.
     widest = stats.agg(F.max("line_width")).first()[0] or 0

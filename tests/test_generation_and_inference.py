@@ -67,7 +67,7 @@ def test_inference_finds_the_layout_of_clean_and_slightly_dirty_files(spark):
         rows.append(("std", python_line(STANDARD, i)))
         rows.append(("cmp", python_line(COMPACT, i % 99 + 1)))
     rows += [("std", "HDR header line"), ("std", python_line(STANDARD, 5).replace("Ada ", "Adalbertine-Augusta "))]
-    df = spark.createDataFrame(rows, "file_name string, line string").withColumn("received_at", F.current_timestamp())
+    df = spark.createDataFrame(rows, "file_name string, line string").withColumn("received_at", F.lit("2026-03-01 08:00:00").cast("timestamp"))
     got = {r.file_name: r.field_starts for r in infer_boundaries(df).collect()}
     assert got["std"] == [f.start for f in STANDARD.fields]
     assert got["cmp"] == [f.start for f in COMPACT.fields]
