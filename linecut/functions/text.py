@@ -32,8 +32,13 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode whitespace; inner text is kept."""
-    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
+    """Remove leading and trailing Unicode whitespace; inner text is kept.
+
+    Padding is almost always U+0020, which the plain ``trim`` removes cheaply;
+    the full-set ``btrim`` then only walks what is left. U+0020 belongs to the
+    set, so the result equals a single full-set strip.
+    """
+    return F.btrim(F.trim(_col(c)), F.lit(UNICODE_WHITESPACE))
 
 
 def is_blank(c: Column | str) -> Column:
