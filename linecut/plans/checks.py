@@ -108,3 +108,12 @@ COMMITTED_BATCH_MISMATCH_SQL = (
     "FROM b JOIN l USING (load_id) LEFT JOIN n USING (file_name) "
     "WHERE b.rc IS DISTINCT FROM greatest(least(20000, coalesce(n.n, 0) - b.batch_id * 20000), 0)"
 )
+
+
+# Jobs of this module that need only a session and the folder of the tables.
+JOBS = [
+    "id_width_overflow",
+    "compact_id_overflow",
+    "state_case_mismatch",
+    "committed_batch_mismatch",
+]

@@ -362,3 +362,31 @@ def approx_top_cities(
     found = frequent_items(pairs, ["state", "city"], counters=counters)
     kept = found.filter(F.col("count") >= F.lit(report_share) * F.col("rows"))
     return kept.select("state", "city", (F.col("count") + F.col("max_error") / 2).cast("double").alias("lines_est"))
+
+
+# Jobs of this module that need only a session and the folder of the tables.
+JOBS = [
+    "fixed_width_scan",
+    "fixed_width_parse_raw",
+    "compact_layout_scan",
+    "feeds_union",
+    "count_state_customers",
+    "filter_equals",
+    "filtered_count",
+    "select_columns",
+    "record_count",
+    "preview",
+    "typed_customers",
+    "sql_filtered_count",
+    "register_view",
+    "describe_schema",
+    "customer_view_session",
+    "persist_reuse",
+    "partition_count",
+    "repartition_even",
+    "repartition_by_key",
+    "state_counts",
+    "state_city_skew",
+    "approx_distinct_customers_by_state",
+    "approx_top_cities",
+]

@@ -216,3 +216,15 @@ DETECT_FILE_LAYOUT_SQL = (
     "SELECT file_name, received_at, std_share, cmp_share, CASE WHEN std_share >= 0.9 AND std_share >= cmp_share "
     "THEN 'standard' WHEN cmp_share >= 0.9 THEN 'compact' ELSE 'unknown' END AS layout FROM s"
 )
+
+
+# Jobs of this module that need only a session and the folder of the tables.
+JOBS = [
+    "input_size",
+    "file_profile",
+    "daily_line_counts",
+    "late_files",
+    "exact_duplicate_lines",
+    "redelivered_files",
+    "detect_file_layout",
+]

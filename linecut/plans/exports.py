@@ -202,3 +202,15 @@ VALIDATE_AND_QUARANTINE_SQL = (
     "count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined FROM "
     f"(SELECT file_name, received_at, {q.misfit(q.clean('value'))} AS reason FROM feed_lines) GROUP BY file_name, received_at"
 )
+
+
+# Jobs of this module that need only a session and the folder of the tables.
+JOBS = [
+    "fixed_width_write",
+    "csv_export",
+    "coalesce_output",
+    "export_by_state",
+    "convert_compact_to_standard",
+    "fixed_width_roundtrip",
+    "validate_and_quarantine",
+]

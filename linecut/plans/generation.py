@@ -98,3 +98,11 @@ GENERATE_CUSTOMER_FILE_SQL = (
     + " END AS line FROM p, LATERAL (SELECT range FROM range(1, p.rows + 1)) g "
     "JOIN record_templates t ON t.template_no = (g.range - 1) % 5"
 )
+
+
+# Jobs of this module that need only a session and the folder of the tables.
+JOBS = [
+    "generate_records",
+    "generate_to_size",
+    "generate_customer_file",
+]

@@ -80,3 +80,9 @@ def infer_layout(spark: SparkSession, base_dir: str, threshold: float = 0.9) ->
     return matched.select(
         *DELIVERY, "lines", "line_width", "field_starts", F.coalesce(F.col("layout"), F.lit("unknown")).alias("layout")
     )
+
+
+# Jobs of this module that need only a session and the folder of the tables.
+JOBS = [
+    "infer_layout",
+]

@@ -171,3 +171,18 @@ def approx_line_length_quantiles(
     return est.select(F.inline(pairs)).select(
         F.col("q").cast("double").alias("q"), F.col("v").cast("bigint").alias("length_est")
     )
+
+
+# Jobs of this module that need only a session and the folder of the tables.
+JOBS = [
+    "text_scan",
+    "slice_field",
+    "strip_unicode",
+    "zero_fill_zips",
+    "record_byte_length",
+    "zip_quality",
+    "column_space_profile",
+    "malformed_lines",
+    "batch_plan",
+    "approx_line_length_quantiles",
+]

@@ -348,3 +348,20 @@ RESUME_COPY_LOAD_SQL = (
     "FROM p WHERE NOT EXISTS (SELECT 1 FROM load_log g WHERE g.method = 'copy' AND g.status = 'committed' "
     "AND g.load_id = p.load_id AND g.batch_id = p.batch_id)"
 )
+
+
+# Jobs of this module that need only a session and the folder of the tables.
+JOBS = [
+    "right_justify_ids",
+    "left_justify_addresses",
+    "join_target_fields",
+    "target_duplicates",
+    "customer_versions",
+    "latest_feed_records",
+    "reconcile_feed_target",
+    "new_feed_records",
+    "upsert_target",
+    "load_audit",
+    "load_run_summary",
+    "resume_copy_load",
+]
