@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from linecut import sqltext as q
 from linecut.functions.text import clean_line
-from linecut.layout import COMPACT
 from linecut.plans.customers import parsed_feed
 from linecut.plans.target import latest_committed_batches, first_delivery_lines
 from linecut.sources.tables import load_layout, read_table

@@ -4,7 +4,6 @@ the size requests."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linecut.layout import Layout, layout_from_table
 from linecut.session import new_run_dir

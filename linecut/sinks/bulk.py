@@ -7,8 +7,8 @@ such as 20,000 consecutive lines). Two ways to load:
   (``applyInPandas``); the loader inserts and commits.
 * :func:`stage_batches` writes each batch as one CSV file (Spark's CSV writer,
   exact round trip), and :func:`load_staged` has the executors stream each
-  staged file into the database - ``COPY ... FROM STDIN`` for PostgreSQL - commit,
-  and remove the file they loaded.
+  staged file into the database - ``COPY ... FROM STDIN`` for PostgreSQL - and
+  commit; the staging folder is removed once every batch is committed.
 
 Both return a report that is written once and read back, so looking at the
 report twice never loads twice. Loads are at-least-once: a task retried after
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import csv
 import io
-import os
+import shutil
 import sqlite3
 import urllib.parse
 from collections.abc import Iterator, Sequence
@@ -176,17 +176,28 @@ def _local_path(path: str) -> str | None:
     return None
 
 
-def _read_and_remove(path: str) -> tuple[bytes, callable]:
+def _read(path: str) -> bytes:
     local = _local_path(path)
     if local is not None:
         with open(local, "rb") as fh:
-            return fh.read(), lambda: os.remove(local)
+            return fh.read()
     from pyarrow import fs
 
     filesystem, inner = fs.FileSystem.from_uri(path)
     with filesystem.open_input_stream(inner) as fh:
-        data = fh.read()
-    return data, lambda: filesystem.delete_file(inner)
+        return fh.read()
+
+
+def remove_staging(path: str) -> None:
+    """Remove a staging folder that this run created and has finished loading."""
+    local = _local_path(path)
+    if local is not None:
+        shutil.rmtree(local, ignore_errors=True)
+        return
+    from pyarrow import fs
+
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    filesystem.delete_dir(inner)
 
 
 def _partition_values(path: str, names: Sequence[str]) -> dict[str, str]:
@@ -202,8 +213,9 @@ def _partition_values(path: str, names: Sequence[str]) -> dict[str, str]:
 def load_staged(
     spark: SparkSession, staging_dir: str, batch_fields: StructType, loader, report_path: str, tasks: int | None = None
 ) -> DataFrame:
-    """Load every staged batch file in its own transaction, remove it, and return
-    the materialised report (the batch key fields plus ``row_count``).
+    """Load every staged batch file in its own transaction, return the
+    materialised report (the batch key fields plus ``row_count``) and remove
+    the staging folder, which must be one this run created.
 
     Only the file list is distributed; each task opens its files one at a
     time, so memory holds one batch at most.
@@ -225,9 +237,7 @@ def load_staged(
         for batch in batches:
             out = []
             for path in batch["path"]:
-                data, remove = _read_and_remove(path)
-                loaded = loader.load_csv(data)
-                remove()
+                loaded = loader.load_csv(_read(path))
                 values = _partition_values(path, names)
                 out.append({**{n: values.get(n) for n in names}, "row_count": loaded})
             yield pd.DataFrame(out, columns=[*names, "row_count"])
@@ -235,4 +245,7 @@ def load_staged(
     report = files.mapInPandas(load_files, schema)
     typed = report.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in batch_fields.fields], "row_count")
     typed.write.mode("errorifexists").parquet(report_path)
+    # Staged files stay until every batch is committed and the report is
+    # written, so a retried task can always reread its file.
+    remove_staging(staging_dir)
     return spark.read.parquet(report_path)
