@@ -40,9 +40,14 @@ def with_row_index(
     """
     spark = df.sparkSession
     shared_dir(spark)
+    if partitions is None:
+        # At least one range per input split, so no range is larger than the
+        # splits the scan already produced, however small the default is.
+        default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(default, df.rdd.getNumPartitions())
     tagged = df.withColumn("_scan_id", F.monotonically_increasing_id())
     keys = [F.col(c) if isinstance(c, str) else c for c in order] + [F.col("_scan_id")]
-    ordered = tagged.repartitionByRange(partitions, *keys) if partitions else tagged.repartitionByRange(*keys)
+    ordered = tagged.repartitionByRange(partitions, *keys)
     ordered = ordered.sortWithinPartitions(*keys).drop("_scan_id")
     kept = ordered.checkpoint(eager=True)
 

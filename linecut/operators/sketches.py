@@ -9,9 +9,9 @@ Greenwald-Khanna summary). Spark has no heavy-hitter aggregate, so
    its rows in Arrow batches (``mapInPandas``): after each batch the counts are
    added, and when there are more than ``counters`` keys the (counters+1)-th
    largest count is subtracted from all and non-positive counters dropped;
-2. partition summaries are merged the same way in ``buckets`` groups, then in
-   one final group. Every group holds at most (summaries x counters) rows, never
-   raw data.
+2. partition summaries are merged the same way in about sqrt(P) bucket groups,
+   then in one final group, so every group holds about sqrt(P) x counters rows
+   (P partitions) and never raw data.
 
 Each estimate undercounts its key by at most N / (counters + 1), N being the
 number of rows, and any key with more than that many rows survives.
@@ -19,6 +19,7 @@ number of rows, and any key with more than that many rows survives.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -42,7 +43,7 @@ def _summary_frame(counts: dict, total: int, keys: Sequence[str]) -> pd.DataFram
     return pd.DataFrame(rows, columns=[*keys, "count", "is_total"])
 
 
-def frequent_items(df: DataFrame, keys: Sequence[str], counters: int = 2000, buckets: int = 64) -> DataFrame:
+def frequent_items(df: DataFrame, keys: Sequence[str], counters: int = 2000, buckets: int | None = None) -> DataFrame:
     """Misra-Gries heavy hitters of the ``keys`` columns.
 
     Returns one row per surviving key: the key columns, ``count`` (a lower
@@ -50,6 +51,9 @@ def frequent_items(df: DataFrame, keys: Sequence[str], counters: int = 2000, buc
     ``max_error`` (N / (counters + 1)).
     """
     ship_code()
+    if buckets is None:
+        # About sqrt(P) summaries per merge group and sqrt(P) groups, for P input partitions.
+        buckets = max(16, math.isqrt(max(1, df.rdd.getNumPartitions())) + 1)
     keys = list(keys)
     key_fields = [StructField(k, df.schema[k].dataType, True) for k in keys]
     schema = StructType([*key_fields, StructField("count", LongType()), StructField("is_total", BooleanType())])
