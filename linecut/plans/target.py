@@ -153,17 +153,22 @@ RECONCILE_FEED_TARGET_SQL = (
 )
 
 
-def new_feed_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct parsed feed records (non-empty id) equal to no target row on all
-    seven fields, NULL equal to NULL: what a rerun-safe load appends.
+def new_records(feed_records: DataFrame, known_rows: DataFrame) -> DataFrame:
+    """Distinct feed records (non-empty id) equal to no known row on all seven
+    fields, NULL equal to NULL.
 
     Both sides are made distinct before the anti join, so neither carries a
     hot repeated record into the join.
     """
-    feed_records = parsed_feed(spark, base_dir).filter(F.col("id") != F.lit("")).distinct()
-    known = target(spark, base_dir).select(*CUSTOMER_FIELDS).distinct()
-    cond = [feed_records[c].eqNullSafe(known[c]) for c in CUSTOMER_FIELDS]
-    return feed_records.join(known, cond, "left_anti")
+    fresh = feed_records.select(*CUSTOMER_FIELDS).filter(F.col("id") != F.lit("")).distinct()
+    known = known_rows.select(*CUSTOMER_FIELDS).distinct()
+    cond = [fresh[c].eqNullSafe(known[c]) for c in CUSTOMER_FIELDS]
+    return fresh.join(known, cond, "left_anti")
+
+
+def new_feed_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed feed records the target does not hold yet: what a rerun-safe load appends."""
+    return new_records(parsed_feed(spark, base_dir), target(spark, base_dir))
 
 
 NEW_FEED_RECORDS_SQL = (
