@@ -317,14 +317,14 @@ LOAD_RUN_SUMMARY_SQL = (
 )
 
 
-def resume_copy_load(spark: SparkSession, base_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Batches of earlier COPY loads that no attempt committed: what a restart must load.
+def missing_copy_batches(spark: SparkSession, base_dir: str, log: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Batches of the COPY loads in ``log`` that no attempt committed.
 
     Each load's batches are enumerated from its file's line count, and the
     committed (load_id, batch_id) pairs are removed with an anti join.
     """
-    log = read_table(spark, base_dir, "load_log").filter(F.col("method") == F.lit("copy"))
-    loads = log.groupBy("load_id").agg(F.min("file_name").alias("file_name"))
+    copies = log.filter(F.col("method") == F.lit("copy"))
+    loads = copies.groupBy("load_id").agg(F.min("file_name").alias("file_name"))
     sized = loads.join(first_delivery_lines(spark, base_dir), "file_name", "left").withColumn(
         "n", F.coalesce(F.col("n"), F.lit(0))
     )
@@ -332,7 +332,7 @@ def resume_copy_load(spark: SparkSession, base_dir: str, batch_size: int = BATCH
     planned = sized.filter(batches > 0).select(
         "load_id", "file_name", "n", F.explode(F.sequence(F.lit(0).cast("bigint"), batches - 1)).alias("batch_id")
     )
-    committed = log.filter(F.col("status") == F.lit("committed")).select("load_id", "batch_id").distinct()
+    committed = copies.filter(F.col("status") == F.lit("committed")).select("load_id", "batch_id").distinct()
     missing = planned.join(committed, ["load_id", "batch_id"], "left_anti")
     return missing.select(
         "load_id",
@@ -343,6 +343,11 @@ def resume_copy_load(spark: SparkSession, base_dir: str, batch_size: int = BATCH
     )
 
 
+def resume_copy_load(spark: SparkSession, base_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Batches of earlier COPY loads that no attempt committed: what a restart must load."""
+    return missing_copy_batches(spark, base_dir, read_table(spark, base_dir, "load_log"), batch_size)
+
+
 RESUME_COPY_LOAD_SQL = (
     "WITH n AS (SELECT file_name, arg_min(c, received_at) AS n FROM (SELECT file_name, received_at, count(*) AS c "
     "FROM feed_lines GROUP BY 1, 2) GROUP BY file_name), "

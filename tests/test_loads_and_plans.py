@@ -35,8 +35,8 @@ def test_append_new_records_is_rerun_safe(spark, sf_small):
     start = spark.read.parquet(f"{sf_small}/target_rows.parquet").select(*CUSTOMER_FIELDS)
     jdbc_append(start, t)
     expected_new = target.new_feed_records(spark, sf_small).count()
-    assert loads.append_new_records(spark, sf_small, t) == expected_new > 0
-    assert loads.append_new_records(spark, sf_small, t) == 0
+    assert loads.append_new_records(spark, sf_small, t).count() == expected_new > 0
+    assert loads.append_new_records(spark, sf_small, t).count() == 0
     assert jdbc_read(spark, t, push_down_predicate=False).count() == start.count() + expected_new
 
 
@@ -78,3 +78,29 @@ def test_repartition_by_key_groups_without_a_second_shuffle(spark, sf_small):
     df.collect()
     plan = plan_of(df)
     assert plan.count("Exchange hashpartitioning") <= 2
+
+
+def test_resume_loads_exactly_the_missing_ranges_once(spark, odd_dir, tmp_path):
+    from linecut.sinks.bulk import SqliteLoader
+    from linecut.sources.fixed_width import parse_lines
+    from linecut.layout import STANDARD
+
+    loader = SqliteLoader(str(tmp_path / "t.db"), "customer_data", CUSTOMER_FIELDS)
+    loader.create_table()
+    log_dir = str(tmp_path / "log")
+    report = loads.resume_copy_loads(spark, odd_dir, loader, log_dir).collect()
+    assert report and loads.resume_copy_loads(spark, odd_dir, loader, log_dir).isEmpty()
+    feed = spark.read.parquet(f"{odd_dir}/feed_lines.parquet")
+    want = []
+    for r in report:
+        first = feed.filter(F.col("file_name") == r.file_name).agg(F.min("received_at")).first()[0]
+        lines = sorted(
+            (x.line_no, x.value) for x in feed.filter((F.col("file_name") == r.file_name) & (F.col("received_at") == first)).collect()
+        )
+        chunk = lines[r.first_row : r.first_row + r.row_count]
+        assert len(chunk) == r.row_count
+        df = spark.createDataFrame([(v,) for _, v in chunk], "value string")
+        want += [tuple(x) for x in parse_lines(df, STANDARD, fill=False).collect()]
+    assert sorted(loader.rows(), key=repr) == sorted(want, key=repr)
+    logged = spark.read.parquet(log_dir)
+    assert logged.filter(F.col("status") == "committed").count() == len(report)
