@@ -53,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     run.add_argument("--master", help="Spark master, when not given by spark-submit")
+    run.add_argument("--overwrite", action="store_true", help="replace an existing output folder")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -70,12 +71,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     result = available[args.job](spark, args.tables)
     if args.output:
+        mode = "overwrite" if args.overwrite else "errorifexists"
         if args.format == "csv":
             from linecut.sinks.csv import write_csv
 
-            write_csv(result, args.output)
+            write_csv(result, args.output, mode=mode)
         else:
-            result.write.mode("overwrite").parquet(args.output)
+            result.write.mode(mode).parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

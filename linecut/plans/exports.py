@@ -26,13 +26,28 @@ from linecut.sources.tables import load_layout, read_table
 CUSTOMER_SCHEMA = StructType([StructField(c, StringType(), True) for c in CUSTOMER_FIELDS])
 
 
-def fixed_width_write(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every target row as a standard-layout line (LF-terminated, overwriting
-    the folder) and return the lines read back with their size in bytes."""
+def output_folder(spark: SparkSession, name: str, out_dir: str | None, mode: str | None) -> tuple[str, str]:
+    """Where a job writes, and the write mode.
+
+    Without ``out_dir`` the job writes into a fresh folder of its own, written
+    in overwrite mode (nothing is there to remove). A caller's folder is only
+    replaced when the caller asks for ``mode="overwrite"``; by default an
+    existing folder is refused.
+    """
+    if out_dir is None:
+        return new_run_dir(spark, name), "overwrite"
+    return out_dir, mode or "errorifexists"
+
+
+def fixed_width_write(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, mode: str | None = None
+) -> DataFrame:
+    """Write every target row as a standard-layout line (LF-terminated) and
+    return the lines read back with their size in bytes."""
     layout = load_layout(spark, base_dir, "standard")
-    out = out_dir or new_run_dir(spark, "fixed-width")
+    out, mode = output_folder(spark, "fixed-width", out_dir, mode)
     rows = read_table(spark, base_dir, "target_rows")
-    write_lines(rows.select(format_line(layout).alias("line")), out)
+    write_lines(rows.select(format_line(layout).alias("line")), out, mode=mode)
     back = spark.read.text(out)
     return back.select(F.col("value").alias("line"), (utf8_bytes("value") + 1).alias("line_bytes"))
 
@@ -49,27 +64,29 @@ def _formatted_sql(table: str = "target_rows") -> str:
 FIXED_WIDTH_WRITE_SQL = f"SELECT line, strlen(line) + 1 AS line_bytes FROM (SELECT {_formatted_sql()} AS line FROM target_rows)"
 
 
-def csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None, mode: str | None = None) -> DataFrame:
     """Export the seven fields of every target row as headerless CSV and return
     the rows read back: NULL, '', outer spaces, commas, quotes and line breaks survive."""
-    out = out_dir or new_run_dir(spark, "csv-export")
+    out, mode = output_folder(spark, "csv-export", out_dir, mode)
     rows = read_table(spark, base_dir, "target_rows").select(*CUSTOMER_FIELDS)
-    write_csv(rows, out, mode="overwrite")
+    write_csv(rows, out, mode=mode)
     return read_csv(spark, out, CUSTOMER_SCHEMA)
 
 
 CSV_EXPORT_SQL = f"SELECT {', '.join(CUSTOMER_FIELDS)} FROM target_rows"
 
 
-def coalesce_output(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def coalesce_output(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, mode: str | None = None
+) -> DataFrame:
     """Write the parsed records as one headerless CSV file; report files and rows written.
 
     Parsing stays parallel; only the final write runs in one task, fed by a
     shuffle (``repartition(1)``) rather than ``coalesce(1)``, which would pull
     the scan and parse into that single task too.
     """
-    out = out_dir or new_run_dir(spark, "single-file")
-    write_csv(parsed_feed(spark, base_dir).repartition(1), out, mode="overwrite")
+    out, mode = output_folder(spark, "single-file", out_dir, mode)
+    write_csv(parsed_feed(spark, base_dir).repartition(1), out, mode=mode)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(out).select("path").count()
     rows = read_csv(spark, out, CUSTOMER_SCHEMA).count()
     return spark.createDataFrame([(files, rows)], "files int, rows bigint")
@@ -78,19 +95,21 @@ def coalesce_output(spark: SparkSession, base_dir: str, out_dir: str | None = No
 COALESCE_OUTPUT_SQL = "SELECT CAST(1 AS INTEGER) AS files, count(*) AS rows FROM feed_lines"
 
 
-def export_by_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_by_state(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, mode: str | None = None
+) -> DataFrame:
     """Write parsed records as standard-layout lines into one folder per state
-    (overwriting the root) and report the records each folder received.
+    and report the records each folder received.
 
     A rebalance on state gathers each state's rows into few tasks, so a state
     gets few files, while adaptive execution splits a hot state over several
     tasks instead of one.
     """
     layout = load_layout(spark, base_dir, "standard")
-    out = out_dir or new_run_dir(spark, "by-state")
+    out, mode = output_folder(spark, "by-state", out_dir, mode)
     parsed = parsed_feed(spark, base_dir)
     rows = parsed.select(format_line(layout).alias("line"), "state").hint("rebalance", "state")
-    write_lines(rows, out, partition_by=["state"])
+    write_lines(rows, out, partition_by=["state"], mode=mode)
     back = spark.read.schema("value string, state string").text(out)
     return back.groupBy(F.coalesce(F.col("state"), F.lit("")).alias("state")).agg(F.count(F.lit(1)).alias("rows"))
 
@@ -98,7 +117,9 @@ def export_by_state(spark: SparkSession, base_dir: str, out_dir: str | None = No
 EXPORT_BY_STATE_SQL = f"SELECT state, count(*) AS rows FROM {q.parsed()} GROUP BY state"
 
 
-def convert_compact_to_standard(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def convert_compact_to_standard(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, mode: str | None = None
+) -> DataFrame:
     """Rewrite the compact-layout files in the standard layout, one output folder
     per input file, lines in their original order.
 
@@ -107,11 +128,11 @@ def convert_compact_to_standard(spark: SparkSession, base_dir: str, out_dir: str
     follow the line order.
     """
     standard = load_layout(spark, base_dir, "standard")
-    out = out_dir or new_run_dir(spark, "compact-to-standard")
+    out, mode = output_folder(spark, "compact-to-standard", out_dir, mode)
     parsed = parsed_compact(spark, base_dir, keep=("file_name", "line_no"))
     converted = parsed.select("file_name", "line_no", format_line(standard).alias("line"))
     ordered = converted.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-    write_lines(ordered, out, partition_by=["file_name"])
+    write_lines(ordered, out, partition_by=["file_name"], mode=mode)
     return converted
 
 
@@ -152,7 +173,9 @@ FIXED_WIDTH_ROUNDTRIP_SQL = (
 )
 
 
-def validate_and_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def validate_and_quarantine(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, mode: str | None = None
+) -> DataFrame:
     """Split the feed: lines that fit the standard layout are parsed into the good
     table; the rest go unchanged, with line number and reason, to the quarantine.
     Report per delivery the lines that landed in each.
@@ -163,7 +186,7 @@ def validate_and_quarantine(spark: SparkSession, base_dir: str, out_dir: str | N
     columns and the outcome folder.
     """
     layout = load_layout(spark, base_dir, "standard")
-    out = out_dir or new_run_dir(spark, "validated")
+    out, mode = output_folder(spark, "validated", out_dir, mode)
     lines = read_table(spark, base_dir, "feed_lines")
     cleaned = lines.select("file_name", "received_at", "line_no", "value", clean_line("value").alias("_line"))
     checked = cleaned.select("file_name", "received_at", "line_no", "value", "_line",
@@ -179,7 +202,7 @@ def validate_and_quarantine(spark: SparkSession, base_dir: str, out_dir: str | N
         "reason",
         F.when(fits, F.lit("good")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
-    split.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    split.write.mode(mode).partitionBy("outcome").parquet(out)
     landed = spark.read.parquet(out).select("file_name", "received_at", "outcome")
     return landed.groupBy("file_name", "received_at").agg(
         F.count_if(F.col("outcome") == F.lit("good")).alias("good"),

@@ -64,7 +64,9 @@ GENERATE_TO_SIZE_SQL = (
 )
 
 
-def generate_customer_file(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def generate_customer_file(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """For each size request, write a fixed-width file of whole template cycles
     (one text file per request, ids in order, LF line ends) and return its
     records: request_id, id and line.
@@ -79,7 +81,7 @@ def generate_customer_file(spark: SparkSession, base_dir: str, out_dir: str | No
     planned = planned.select("request_id", "layout", "rows")
     out = out_dir or new_run_dir(spark, "generated")
     whole = generate.request_records(planned, templates, layouts, chunk=None)
-    write_lines(whole.select("request_id", "line"), out, partition_by=["request_id"])
+    write_lines(whole.select("request_id", "line"), out, partition_by=["request_id"], mode=mode)
     return generate.request_records(planned, templates, layouts).select("request_id", "id", "line")
 
 

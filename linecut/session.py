@@ -91,3 +91,25 @@ def ship_code() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(linecut)
+
+
+def local_path(path: str) -> str | None:
+    """The filesystem path for a local location (plain or ``file:``), else None."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    if "://" not in path:
+        return path
+    return None
+
+
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists, locally or on any store pyarrow can reach."""
+    import os
+
+    local = local_path(path)
+    if local is not None:
+        return os.path.exists(local)
+    from pyarrow import fs
+
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    return filesystem.get_file_info(inner).type != fs.FileType.NotFound

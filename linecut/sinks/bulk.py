@@ -8,7 +8,7 @@ such as 20,000 consecutive lines). Two ways to load:
 * :func:`stage_batches` writes each batch as one CSV file (Spark's CSV writer,
   exact round trip), and :func:`load_staged` has the executors stream each
   staged file into the database - ``COPY ... FROM STDIN`` for PostgreSQL - and
-  commit; the staging folder is removed once every batch is committed.
+  commit.
 
 Both return a report that is written once and read back, so looking at the
 report twice never loads twice. Loads are at-least-once: a task retried after
@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from linecut.session import ship_code
+from linecut.session import local_path, ship_code
 from linecut.sinks.csv import NULL_MARKER, write_csv
 
 
@@ -167,17 +167,8 @@ def stage_batches(df: DataFrame, batch_cols: Sequence[str], data_cols: Sequence[
     write_csv(staged, staging_dir, mode="errorifexists", partition_by=tuple(batch_cols))
 
 
-def _local_path(path: str) -> str | None:
-    if path.startswith("file:"):
-        rest = path[len("file:"):]
-        return "/" + rest.lstrip("/")
-    if "://" not in path:
-        return path
-    return None
-
-
 def _read(path: str) -> bytes:
-    local = _local_path(path)
+    local = local_path(path)
     if local is not None:
         with open(local, "rb") as fh:
             return fh.read()
@@ -189,8 +180,8 @@ def _read(path: str) -> bytes:
 
 
 def remove_staging(path: str) -> None:
-    """Remove a staging folder that this run created and has finished loading."""
-    local = _local_path(path)
+    """Remove a staging folder; only for folders the caller created in this run."""
+    local = local_path(path)
     if local is not None:
         shutil.rmtree(local, ignore_errors=True)
         return
@@ -213,9 +204,10 @@ def _partition_values(path: str, names: Sequence[str]) -> dict[str, str]:
 def load_staged(
     spark: SparkSession, staging_dir: str, batch_fields: StructType, loader, report_path: str, tasks: int | None = None
 ) -> DataFrame:
-    """Load every staged batch file in its own transaction, return the
-    materialised report (the batch key fields plus ``row_count``) and remove
-    the staging folder, which must be one this run created.
+    """Load every staged batch file in its own transaction and return the
+    materialised report (the batch key fields plus ``row_count``). Staged files
+    are left in place, so a retried task can always reread its file; the caller
+    that staged them removes them once the report is written.
 
     Only the file list is distributed; each task opens its files one at a
     time, so memory holds one batch at most.
@@ -245,7 +237,4 @@ def load_staged(
     report = files.mapInPandas(load_files, schema)
     typed = report.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in batch_fields.fields], "row_count")
     typed.write.mode("errorifexists").parquet(report_path)
-    # Staged files stay until every batch is committed and the report is
-    # written, so a retried task can always reread its file.
-    remove_staging(staging_dir)
     return spark.read.parquet(report_path)

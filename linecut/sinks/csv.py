@@ -48,11 +48,14 @@ def refuse_null_marker(df: DataFrame, null_marker: str = NULL_MARKER) -> DataFra
 def write_csv(
     df: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     null_marker: str = NULL_MARKER,
     partition_by: tuple[str, ...] = (),
 ) -> None:
-    """Write headerless CSV that :func:`read_csv` reads back unchanged."""
+    """Write headerless CSV that :func:`read_csv` reads back unchanged.
+
+    An existing folder is refused unless ``mode="overwrite"`` is asked for.
+    """
     writer = refuse_null_marker(df, null_marker).write.mode(mode).options(**csv_options(null_marker))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

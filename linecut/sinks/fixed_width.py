@@ -64,9 +64,10 @@ def write_lines(
     path: str,
     line_col: str = "line",
     partition_by: Sequence[str] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
-    """Write one line per row as text files with LF line ends."""
+    """Write one line per row as text files with LF line ends; an existing
+    folder is refused unless ``mode="overwrite"`` is asked for."""
     writer = df.select(F.col(line_col).alias("value"), *partition_by).write.mode(mode).option("lineSep", "\n")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -74,7 +75,7 @@ def write_lines(
 
 
 def write_fixed_width(
-    df: DataFrame, path: str, layout: Layout, on_overflow: str = "extend", mode: str = "overwrite"
+    df: DataFrame, path: str, layout: Layout, on_overflow: str = "extend", mode: str = "errorifexists"
 ) -> None:
     """Write records as fixed-width text in the given layout."""
     write_lines(df.select(format_line(layout, on_overflow=on_overflow).alias("line")), path, mode=mode)

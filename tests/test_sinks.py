@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from linecut.layout import STANDARD
-from linecut.sinks.bulk import SqliteLoader, load_batches, load_staged, stage_batches
+from linecut.sinks.bulk import SqliteLoader, load_batches, load_staged, remove_staging, stage_batches
 from linecut.sinks.csv import read_csv, write_csv
 from linecut.sinks.fixed_width import format_line
 from linecut.sinks.jdbc import JdbcTarget, jdbc_append, jdbc_read
@@ -84,7 +84,7 @@ def test_batched_load_commits_each_batch_once(spark, tmp_path):
     assert sorted(loader.rows(), key=repr) == sorted(rows, key=repr)
 
 
-def test_staged_load_round_trips_and_removes_staged_files(spark, tmp_path):
+def test_staged_load_round_trips_and_keeps_files_for_retries(spark, tmp_path):
     loader = SqliteLoader(str(tmp_path / "t.db"), "customer_data", FIELDS)
     loader.create_table()
     rows = [(str(i), "F", "L", AWKWARD[i % len(AWKWARD)], "C", "NY", "1") for i in range(30)]
@@ -95,7 +95,9 @@ def test_staged_load_round_trips_and_removes_staged_files(spark, tmp_path):
     keys = df.select("batch_id").schema
     report = load_staged(spark, staging, keys, loader, str(tmp_path / "report"), tasks=2)
     assert sorted(tuple(r) for r in report.collect()) == [(0, 10), (1, 10), (2, 10)]
-    assert glob.glob(os.path.join(staging, "batch_id=*", "*.csv")) == []
+    assert len(glob.glob(os.path.join(staging, "batch_id=*", "*.csv"))) == 3
+    remove_staging(staging)
+    assert not os.path.exists(staging)
     assert sorted(loader.rows(), key=repr) == sorted(rows, key=repr)
 
 
