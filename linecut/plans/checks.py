@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecut import sqltext as q
+from linecut.functions.checks import misfit_reason
 from linecut.functions.text import clean_line
+from linecut.layout import COMPACT as COMPACT_LAYOUT
 from linecut.plans.customers import parsed_feed
 from linecut.plans.target import latest_committed_batches, first_delivery_lines
 from linecut.sources.tables import load_layout, read_table
@@ -109,10 +111,50 @@ COMMITTED_BATCH_MISMATCH_SQL = (
 )
 
 
+
+def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sender and reason: lines that do not fit the sender's layout, the
+    deliveries they come from, and the first such line (smallest file name,
+    then line number) as an example to look at. Compact lines must cover 104
+    characters (up to the ZIP), standard lines their full read range."""
+    parts = []
+    for source, table, layout_name, min_chars in [
+        ("standard", "feed_lines", "standard", None),
+        ("compact", "compact_lines", "compact", 104),
+    ]:
+        layout = load_layout(spark, base_dir, layout_name)
+        lines = read_table(spark, base_dir, table).select(
+            *DELIVERY, "line_no", clean_line("value").alias("_line")
+        )
+        judged = lines.select(*DELIVERY, "line_no", misfit_reason(F.col("_line"), layout, min_chars).alias("reason"))
+        parts.append(judged.filter(F.col("reason").isNotNull()).withColumn("source", F.lit(source)))
+    bad = parts[0].unionByName(parts[1])
+    per_delivery = bad.groupBy("source", "reason", *DELIVERY).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("file_name", "line_no")).alias("first")
+    )
+    return per_delivery.groupBy("source", "reason").agg(
+        F.sum("n").alias("lines"),
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min("first").alias("first"),
+    ).select("source", "reason", "lines", "deliveries",
+             F.col("first.file_name").alias("first_file_name"), F.col("first.line_no").alias("first_line_no"))
+
+
+QUARANTINE_REPORT_SQL = (
+    "WITH bad AS ("
+    f"SELECT 'standard' AS source, {q.misfit(q.clean('value'))} AS reason, file_name, received_at, line_no FROM feed_lines "
+    f"UNION ALL SELECT 'compact', {q.misfit(q.clean('value'), COMPACT_LAYOUT, 104)}, file_name, received_at, line_no "
+    "FROM compact_lines) "
+    "SELECT source, reason, count(*) AS lines, count(DISTINCT (file_name, received_at)) AS deliveries, "
+    "min({'f': file_name, 'l': line_no}).f AS first_file_name, min({'f': file_name, 'l': line_no}).l AS first_line_no "
+    "FROM bad WHERE reason IS NOT NULL GROUP BY source, reason"
+)
+
 # Jobs of this module that need only a session and the folder of the tables.
 JOBS = [
     "id_width_overflow",
     "compact_id_overflow",
     "state_case_mismatch",
     "committed_batch_mismatch",
+    "quarantine_report",
 ]
