@@ -150,6 +150,31 @@ QUARANTINE_REPORT_SQL = (
     "FROM bad WHERE reason IS NOT NULL GROUP BY source, reason"
 )
 
+
+def name_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standard-feed ids delivered under more than one (first_name, last_name):
+    how many names, their lines, and when the id was first and last seen. An id
+    that changes name is likely reused for a different person. Lines with an
+    empty id are skipped."""
+    parsed = parsed_feed(spark, base_dir, keep=("received_at",)).filter(F.col("id") != F.lit(""))
+    per_name = parsed.groupBy("id", "first_name", "last_name").agg(
+        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("lo"), F.max("received_at").alias("hi")
+    )
+    per_id = per_name.groupBy("id").agg(
+        F.count(F.lit(1)).alias("names"),
+        F.sum("n").alias("lines"),
+        F.min("lo").alias("first_seen"),
+        F.max("hi").alias("last_seen"),
+    )
+    return per_id.filter(F.col("names") > 1)
+
+
+NAME_CHANGES_SQL = (
+    "SELECT id, count(DISTINCT (first_name, last_name)) AS names, count(*) AS lines, "
+    f"min(received_at) AS first_seen, max(received_at) AS last_seen FROM {q.parsed()} WHERE id <> '' "
+    "GROUP BY id HAVING count(DISTINCT (first_name, last_name)) > 1"
+)
+
 # Jobs of this module that need only a session and the folder of the tables.
 JOBS = [
     "id_width_overflow",
@@ -157,4 +182,5 @@ JOBS = [
     "state_case_mismatch",
     "committed_batch_mismatch",
     "quarantine_report",
+    "name_changes",
 ]
