@@ -65,14 +65,20 @@ def infer_boundaries(lines: DataFrame, threshold: float = 0.9, line_col: str = "
     )
 
 
-def infer_layout(spark: SparkSession, base_dir: str, threshold: float = 0.9) -> DataFrame:
+def infer_layout(spark: SparkSession, base_dir: str, threshold: float = 0.9, min_lines: int = 10) -> DataFrame:
     """Inferred field starts of every delivery of both senders, and the known
-    layout (from the layout table) whose field starts they equal, else 'unknown'."""
+    layout (from the layout table) whose field starts they equal, else 'unknown'.
+
+    A delivery with fewer than ``min_lines`` non-blank lines cannot show which
+    columns are padding; its starts are NULL and its layout 'unknown'.
+    """
     both = read_table(spark, base_dir, "feed_lines").select(*DELIVERY, "value").unionByName(
         read_table(spark, base_dir, "compact_lines").select(*DELIVERY, "value")
     )
     lines = both.select(*DELIVERY, clean_line("value").alias("line")).filter(~is_blank("line"))
-    inferred = infer_boundaries(lines, threshold)
+    inferred = infer_boundaries(lines, threshold).withColumn(
+        "field_starts", F.when(F.col("lines") >= F.lit(min_lines), F.col("field_starts"))
+    )
     known = read_table(spark, base_dir, "layout_fields").groupBy("layout").agg(
         F.array_sort(F.collect_set(F.col("start").cast("int"))).alias("field_starts")
     )

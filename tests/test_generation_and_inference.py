@@ -71,3 +71,15 @@ def test_inference_finds_the_layout_of_clean_and_slightly_dirty_files(spark):
     got = {r.file_name: r.field_starts for r in infer_boundaries(df).collect()}
     assert got["std"] == [f.start for f in STANDARD.fields]
     assert got["cmp"] == [f.start for f in COMPACT.fields]
+
+
+def test_inferred_layout_agrees_with_detection_when_there_are_enough_lines(spark, odd_dir):
+    from linecut.plans import deliveries
+    from linecut.plans.inference import infer_layout
+
+    detected = {(r.file_name, r.received_at): r.layout for r in deliveries.detect_file_layout(spark, odd_dir).collect()}
+    for r in infer_layout(spark, odd_dir).collect():
+        if r.lines >= 10:
+            assert r.layout == detected[(r.file_name, r.received_at)]
+        else:
+            assert r.field_starts is None and r.layout == "unknown"
