@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# A layout table is configuration, never data: refuse anything this large.
-MAX_LAYOUT_FIELDS = 1000
 
 
 @dataclass(frozen=True)
@@ -102,39 +100,26 @@ COMPACT = Layout(
 PRESETS = {"standard": STANDARD, "compact": COMPACT}
 
 
-def layout_from_table(table: DataFrame, name: str) -> Layout:
-    """Read one layout from a layout table (columns of ``layout_fields``).
+def layouts_from_table(table: DataFrame, name: str | None = None) -> list[Layout]:
+    """All layouts of a layout table (columns of ``layout_fields``), or the one named, ordered by name.
 
-    The table is small configuration; it is brought to the driver once to build
-    column expressions, after a check that it really is small. Rows repeated
-    for the same field number are copies and collapse to one.
+    Layouts become column expressions, so their fields come to the driver, once
+    each: repeated rows are copies, and of two rows for one field number the least counts.
     """
-    limit = 4 * MAX_LAYOUT_FIELDS
-    collected = (
-        table.filter(F.col("layout") == F.lit(name))
-        .select("field_no", "field", "start", "width", "read_width", "align", "fill_to")
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(collected) > limit:
-        raise ValueError(f"layout {name!r} has too many rows for a layout")
-    by_number = {}
-    for r in collected:
-        by_number.setdefault(int(r["field_no"]), r)
-    rows = [by_number[k] for k in sorted(by_number)]
-    if not rows:
+    if name is not None:
+        table = table.filter(F.col("layout") == F.lit(name))
+    columns = ["layout", "field_no", "start", "width", "read_width", "field", "align", "fill_to"]
+    fields: dict[str, dict[int, Field]] = {}
+    for r in table.select(*columns).distinct().orderBy(*columns).collect():
+        fill = None if r["fill_to"] is None else int(r["fill_to"])
+        field = Field(r["field"], int(r["start"]), int(r["width"]), int(r["read_width"]), r["align"], fill)
+        fields.setdefault(r["layout"], {}).setdefault(int(r["field_no"]), field)
+    return [Layout(layout, tuple(found[k] for k in sorted(found))) for layout, found in sorted(fields.items())]
+
+
+def layout_from_table(table: DataFrame, name: str) -> Layout:
+    """The layout of that name from a layout table."""
+    found = layouts_from_table(table, name)
+    if not found:
         raise ValueError(f"layout {name!r} is not in the layout table")
-    if len(rows) > MAX_LAYOUT_FIELDS:
-        raise ValueError(f"layout {name!r} has more than {MAX_LAYOUT_FIELDS} fields")
-    fields = tuple(
-        Field(
-            r["field"],
-            int(r["start"]),
-            int(r["width"]),
-            int(r["read_width"]),
-            r["align"],
-            None if r["fill_to"] is None else int(r["fill_to"]),
-        )
-        for r in rows
-    )
-    return Layout(name, fields)
+    return found[0]

@@ -1 +1 @@
-"""Operators Spark lacks as one call: gap-free ordinals, latest-per-key, sketches and profiles."""
+"""Operators Spark lacks as one call: gap-free ordinals, latest-per-key and profiles."""

@@ -1,11 +1,10 @@
 """Counting, per character position, the lines that hold a space there.
 
 Each line is encoded once as UTF-32, where every code point takes exactly four
-bytes, so the code point at position p is the byte slice [4p, 4p + 4) and each
-position is tested with an O(1) slice instead of a scan from the line start. The per-position counters are plain aggregates, at most ``chunk``
-per aggregation so that whole-stage code generation stays on (Spark turns it
-off for plans with more than 100 fields); the chunks are unpivoted into one
-row per position.
+bytes, and cut into pieces of ``chunk`` characters. The pieces are grouped by their
+number, with one plain counter for each position in a piece. So the input is read
+once however wide its lines are, and the aggregate is small enough for whole-stage
+code generation (Spark turns it off for plans with more than 100 fields).
 """
 
 from __future__ import annotations
@@ -25,24 +24,21 @@ def code_points(line: Column) -> Column:
 
 
 def space_counts(
-    lines: DataFrame, line_col: str, width: int, keys: Sequence[str] = (), chunk: int = 60
+    lines: DataFrame, line_col: str, width: int | None = None, keys: Sequence[str] = (), chunk: int = 60
 ) -> DataFrame:
-    """Per ``keys`` group and position 0..width-1: how many lines hold U+0020 there
-    (columns: keys..., position, spaces). Lines too short count as no space."""
+    """Per ``keys`` group and position: how many lines hold U+0020 there.
+
+    Columns: keys..., ``position``, ``spaces`` and ``lines``, the lines looked at. With
+    ``width``, positions 0 to ``width`` - 1 of every line; a line too short has no space
+    there. Without it, each line counts as far as it goes.
+    """
     keys = list(keys)
-    masked = lines.select(*keys, code_points(F.col(line_col)).alias("_cp"))
-    parts = []
-    for lo in range(0, width, chunk):
-        hi = min(width, lo + chunk)
-        counters = [
-            F.count_if(F.substring("_cp", 4 * p + 1, 4) == F.lit(SPACE_UTF32)).alias(f"_p{p}") for p in range(lo, hi)
-        ]
-        grouped = masked.groupBy(*keys).agg(*counters) if keys else masked.agg(*counters)
-        cells = F.array(
-            *[F.struct(F.lit(p).alias("position"), F.col(f"_p{p}").alias("spaces")) for p in range(lo, hi)]
-        )
-        parts.append(grouped.select(*keys, F.inline(cells)))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    length = F.char_length(line_col) if width is None else F.lit(width)
+    last = F.floor((F.greatest(length, F.lit(1)) - 1) / F.lit(chunk)).cast("int")
+    coded = lines.select(*keys, code_points(F.col(line_col)).alias("_cp"), F.explode(F.sequence(F.lit(0), last)).alias("_part"))
+    pieces = coded.select(*keys, "_part", F.substring(F.col("_cp"), F.col("_part") * F.lit(4 * chunk) + 1, F.lit(4 * chunk)).alias("_cp"))
+    counters = [F.count_if(F.substring("_cp", 4 * p + 1, 4) == F.lit(SPACE_UTF32)).alias(f"_p{p}") for p in range(chunk)]
+    grouped = pieces.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("lines"), *counters)
+    cells = [F.struct((F.col("_part") * chunk + p).alias("position"), F.col(f"_p{p}").alias("spaces")) for p in range(chunk)]
+    found = grouped.select(*keys, "lines", F.inline(F.array(*cells))).select(*keys, "position", "spaces", "lines")
+    return found if width is None else found.where(F.col("position") < width)

@@ -126,7 +126,9 @@ def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
         lines = read_table(spark, base_dir, table).select(
             *DELIVERY, "line_no", clean_line("value").alias("_line")
         )
-        judged = lines.select(*DELIVERY, "line_no", misfit_reason(F.col("_line"), layout, min_chars).alias("reason"))
+        # A generator keeps the filter above it, so that each line is judged once.
+        reason = F.inline(F.array(F.struct(misfit_reason(F.col("_line"), layout, min_chars).alias("reason"))))
+        judged = lines.select(*DELIVERY, "line_no", reason)
         parts.append(judged.filter(F.col("reason").isNotNull()).withColumn("source", F.lit(source)))
     bad = parts[0].unionByName(parts[1])
     per_delivery = bad.groupBy("source", "reason", *DELIVERY).agg(

@@ -256,8 +256,7 @@ def partition_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def repartition_even(spark: SparkSession, base_dir: str, n: int = 16) -> DataFrame:
     """Spread parsed records round-robin over exactly ``n`` partitions; rows unchanged."""
     spread = parsed_feed(spark, base_dir).repartition(n)
-    parts = spread.rdd.getNumPartitions()
-    return spread.agg(F.count(F.lit(1)).alias("rows"), F.lit(parts).cast("int").alias("partitions"))
+    return spread.agg(F.count(F.lit(1)).alias("rows"), F.lit(n).cast("int").alias("partitions"))
 
 
 REPARTITION_EVEN_SQL = "SELECT count(*) AS rows, CAST(16 AS INTEGER) AS partitions FROM feed_lines"
@@ -345,23 +344,24 @@ def approx_distinct_customers_by_state(spark: SparkSession, base_dir: str, rsd:
     return parsed.groupBy("state").agg(F.approx_count_distinct("id", rsd).cast("double").alias("customers_est"))
 
 
-def approx_top_cities(
-    spark: SparkSession, base_dir: str, report_share: float = 0.0075, counters: int = 2000
-) -> DataFrame:
-    """The heaviest (state, city) pairs from Misra-Gries summaries, in one pass
-    with a fixed number of counters per task.
+def approx_top_cities(spark: SparkSession, base_dir: str, report_share: float = 0.0075, tracked: int = 8192) -> DataFrame:
+    """The heaviest (state, city) pairs in one pass with a bounded sketch per task.
 
-    With ``counters`` = 2000 each count is short by at most N/2001 (0.05% of
-    the lines); reporting pairs whose lower bound reaches 0.75% of N therefore
-    keeps every pair above 1% and none below 0.5%. The estimate is the lower
-    bound plus half the error bound.
+    The sketch errs by less than 0.05% of the lines, so reporting estimates from
+    0.75% keeps every pair above 1% and none below 0.5%. The length of the state in
+    front of each item keeps two pairs from ever reading the same.
     """
-    from linecut.operators.sketches import frequent_items
-
-    pairs = parsed_feed(spark, base_dir).select("state", "city")
-    found = frequent_items(pairs, ["state", "city"], counters=counters)
-    kept = found.filter(F.col("count") >= F.lit(report_share) * F.col("rows"))
-    return kept.select("state", "city", (F.col("count") + F.col("max_error") / 2).cast("double").alias("lines_est"))
+    item = F.concat(F.char_length("state").cast("string"), F.lit(":"), "state", "city")
+    most = int(1 / report_share) + 1
+    found = parsed_feed(spark, base_dir).agg(F.count(F.lit(1)).alias("n"), F.call_function("approx_top_k", item, F.lit(most), F.lit(tracked)).alias("top"))
+    pairs = found.select("n", F.inline("top")).where(F.col("count") >= report_share * F.col("n"))
+    rest = F.substring_index("item", ":", 1)
+    text = F.substring(F.col("item"), F.char_length(rest) + 2, F.char_length("item"))
+    return pairs.select(
+        F.substring(text, F.lit(1), rest.cast("int")).alias("state"),
+        F.substring(text, rest.cast("int") + 1, F.char_length("item")).alias("city"),
+        F.col("count").cast("double").alias("lines_est"),
+    )
 
 
 # Jobs of this module that need only a session and the folder of the tables.

@@ -156,7 +156,7 @@ def fixed_width_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     whose parsed fields equal the originals (NULL taken as '')."""
     layout = load_layout(spark, base_dir, "standard")
     rows = read_table(spark, base_dir, "target_rows")
-    lined = rows.select(*CUSTOMER_FIELDS, format_line(layout).alias("_line"))
+    lined = rows.select(*CUSTOMER_FIELDS, format_line(layout, check_breaks=False).alias("_line"))
     parsed = field_columns(F.col("_line"), layout, fill=True)
     back = lined.select(*[F.coalesce(F.col(c), F.lit("")).alias(f"_{c}") for c in CUSTOMER_FIELDS], *parsed)
     equal = F.lit(True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linecut.layout import Layout, layout_from_table
+from linecut.layout import Layout, layouts_from_table
 from linecut.session import new_run_dir
 from linecut.sinks.fixed_width import write_lines
 from linecut.sources import generate
@@ -15,9 +15,7 @@ TEMPLATE_FIELDS = ["first_name", "last_name", "address", "city", "state", "zip_c
 
 
 def _layouts(spark: SparkSession, base_dir: str) -> list[Layout]:
-    table = read_table(spark, base_dir, "layout_fields")
-    names = [r["layout"] for r in table.select("layout").distinct().limit(100).collect()]
-    return [layout_from_table(table, n) for n in sorted(names)]
+    return layouts_from_table(read_table(spark, base_dir, "layout_fields"))
 
 
 def generate_records(spark: SparkSession, base_dir: str, n: int = 1_000_003) -> DataFrame:
@@ -71,8 +69,8 @@ def generate_customer_file(
     (one text file per request, ids in order, LF line ends) and return its
     records: request_id, id and line.
 
-    Each file is generated and written by one task, ids in order with no
-    shuffle or sort; the returned records are generated in parallel chunks.
+    Records are generated in parallel chunks. Those of a request then meet in the
+    task that writes its file, sorted by id, so order holds when the sort spills.
     """
     layouts = _layouts(spark, base_dir)
     templates = read_table(spark, base_dir, "record_templates")
@@ -80,9 +78,10 @@ def generate_customer_file(
     planned = generate.plan_sizes(read_table(spark, base_dir, "size_requests"), sizes)
     planned = planned.select("request_id", "layout", "rows")
     out = out_dir or new_run_dir(spark, "generated")
-    whole = generate.request_records(planned, templates, layouts, chunk=None)
-    write_lines(whole.select("request_id", "line"), out, partition_by=["request_id"], mode=mode)
-    return generate.request_records(planned, templates, layouts).select("request_id", "id", "line")
+    records = generate.request_records(planned, templates, layouts).select("request_id", "id", "line")
+    ordered = records.repartition("request_id").sortWithinPartitions("request_id", "id")
+    write_lines(ordered, out, partition_by=["request_id"], mode=mode)
+    return records
 
 
 GENERATE_CUSTOMER_FILE_SQL = (

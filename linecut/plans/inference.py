@@ -34,13 +34,7 @@ def infer_boundaries(lines: DataFrame, threshold: float = 0.9, line_col: str = "
         F.count(F.lit(1)).alias("lines"),
         F.percentile_approx(F.char_length(line_col), 0.5, 10000).alias("line_width"),
     ).checkpoint(eager=True)
-    # Boundaries lie before a delivery's median width, so positions up to the
-    # widest median are all that can matter; that bound is one small aggregate.
-    widest = stats.agg(F.max("line_width")).first()[0] or 0
-    if widest <= 0:
-        return stats.select(*DELIVERY, "lines", F.col("line_width").cast("bigint").alias("line_width"),
-                            F.array(F.lit(0)).alias("field_starts"))
-    counts = space_counts(lines, line_col, int(widest), keys=DELIVERY).withColumnRenamed("position", "pos")
+    counts = space_counts(lines, line_col, keys=DELIVERY).drop("lines").withColumnRenamed("position", "pos")
     blanks = counts.join(stats, DELIVERY)
     share = F.col("spaces") / F.col("lines")
     padded = blanks.filter((F.col("spaces") >= F.lit(threshold) * F.col("lines")) & (F.col("pos") < F.col("line_width")))
@@ -65,20 +59,18 @@ def infer_boundaries(lines: DataFrame, threshold: float = 0.9, line_col: str = "
     )
 
 
-def infer_layout(spark: SparkSession, base_dir: str, threshold: float = 0.9, min_lines: int = 10) -> DataFrame:
+def infer_layout(spark: SparkSession, base_dir: str, threshold: float = 0.9) -> DataFrame:
     """Inferred field starts of every delivery of both senders, and the known
     layout (from the layout table) whose field starts they equal, else 'unknown'.
 
-    A delivery with fewer than ``min_lines`` non-blank lines cannot show which
-    columns are padding; its starts are NULL and its layout 'unknown'.
+    ``lines`` says how many non-blank lines the starts rest on: in a delivery of a
+    few lines, a space that all of them happen to share looks like padding.
     """
     both = read_table(spark, base_dir, "feed_lines").select(*DELIVERY, "value").unionByName(
         read_table(spark, base_dir, "compact_lines").select(*DELIVERY, "value")
     )
     lines = both.select(*DELIVERY, clean_line("value").alias("line")).filter(~is_blank("line"))
-    inferred = infer_boundaries(lines, threshold).withColumn(
-        "field_starts", F.when(F.col("lines") >= F.lit(min_lines), F.col("field_starts"))
-    )
+    inferred = infer_boundaries(lines, threshold)
     known = read_table(spark, base_dir, "layout_fields").groupBy("layout").agg(
         F.array_sort(F.collect_set(F.col("start").cast("int"))).alias("field_starts")
     )

@@ -103,19 +103,16 @@ ZIP_QUALITY_SQL = (
 def column_space_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each position of a standard record, how many non-blank lines hold a space there.
 
-    Per-position counters aggregate partially in every task (a handful of rows
-    per task are shuffled); the line total is a one-row aggregate.
+    Counters aggregate partially in every task, so a handful of rows per task are shuffled.
     """
     layout = load_layout(spark, base_dir, "standard")
     width = layout.written_chars
     lines = feed(spark, base_dir).select(clean_line("value").alias("line")).filter(~is_blank("line"))
     counts = space_counts(lines, "line", width)
-    total = lines.agg(F.count(F.lit(1)).alias("n"))
-    joined = counts.join(F.broadcast(total.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))), "position")
-    return joined.select(
+    return counts.select(
         F.col("position").cast("int").alias("position"),
         F.col("spaces").cast("bigint").alias("lines_with_space"),
-        F.try_divide(F.col("spaces"), F.col("n")).alias("share"),
+        F.try_divide(F.col("spaces"), F.col("lines")).alias("share"),
     )
 
 
@@ -132,8 +129,9 @@ def malformed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every line that does not fit the standard layout, with the first reason it fails."""
     layout = load_layout(spark, base_dir, "standard")
     cleaned = feed(spark, base_dir).select("file_name", "received_at", "line_no", clean_line("value").alias("_line"))
-    checked = cleaned.select("file_name", "received_at", "line_no", misfit_reason(F.col("_line"), layout).alias("reason"))
-    return checked.filter(F.col("reason").isNotNull())
+    # A generator keeps the filter above it, so that each line is judged once.
+    judged = F.inline(F.array(F.struct(misfit_reason(F.col("_line"), layout).alias("reason"))))
+    return cleaned.select("file_name", "received_at", "line_no", judged).filter(F.col("reason").isNotNull())
 
 
 MALFORMED_LINES_SQL = (

@@ -83,8 +83,8 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def ship_code() -> None:
     """Send this package's Python functions to executors by value.
 
-    The jobs that run Python on executors (batched loads, the heavy-hitter
-    sketch) then work whether or not the package is installed on the worker
+    The jobs that run Python on executors (batched loads and text
+    operators) then work whether or not the package is installed on the worker
     machines; only pandas and pyarrow need to be there.
     """
     import linecut

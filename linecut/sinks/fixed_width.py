@@ -35,10 +35,8 @@ def _field_text(value: Column, name: str, width: int, align: str, on_overflow: s
 
 
 def refuse_line_breaks(line: Column) -> Column:
-    """Fail the job on a line that contains CR or LF; one test per line."""
-    return F.when(
-        line.contains("\n") | line.contains("\r"), F.raise_error(F.lit("a value contains a line break"))
-    ).otherwise(line)
+    """Fail the job on a line that contains LF, the only line end that is written; one test per line."""
+    return F.when(line.contains("\n"), F.raise_error(F.lit("a value contains a line break"))).otherwise(line)
 
 
 def format_line(

@@ -53,19 +53,20 @@ def parse_lines(
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str], with_line_no: bool = False) -> DataFrame:
     """Lines of text files with the file each came from.
 
-    Blank lines are kept; LF, CRLF and CR line ends are accepted. Columns:
+    Blank lines are kept, and bytes that aren't UTF-8 become one U+FFFD each, so that
+    later fields keep their places; LF, CRLF and CR line ends are accepted. Columns:
     ``file_name`` (full path), ``value`` and, with ``with_line_no``, the 1-based
     ``line_no`` of the line in its file.
 
     Line numbers follow the scan: every row gets a scan-order id, and a table
     with one row per file split (its line count and first id) gives each split's
-    offset in its file, which is broadcast back. No sort and no single-task
+    offset in its file. No sort and no single-task
     window over lines is involved; both passes read the same splits in the same
     order, so the ids agree.
     """
     if isinstance(paths, str):
         paths = [paths]
-    raw = spark.read.text(list(paths))
+    raw = spark.read.text(list(paths)).withColumn("value", F.make_valid_utf8("value"))
     if not with_line_no:
         return raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     scanned = raw.select(
@@ -79,7 +80,7 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str], with_line_n
     offsets = splits.select(
         "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    numbered = scanned.join(F.broadcast(offsets), ["file_name", "_block"])
+    numbered = scanned.join(offsets, ["file_name", "_block"])
     line_no = F.col("_offset") + F.col("_id") - F.col("_first") + 1
     return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "value")
 

@@ -2,8 +2,8 @@
 
 Record ``i`` (1-based) uses template ``(i - 1) mod k``. Ids come from
 ``spark.range`` or from id ranges cut into fixed-size chunks, so generation is
-spread over many tasks however large the request; the template table is small
-configuration, broadcast after a check of its size.
+spread over many tasks however large the request; Spark chooses the join with the
+template table by its size.
 
 Sizes are computed, not measured: a record is the id right-aligned to the id
 width plus the template fields left-aligned to theirs, one space between and
@@ -21,29 +21,26 @@ from linecut.functions.text import utf8_bytes
 from linecut.layout import Layout
 from linecut.sinks.fixed_width import format_line
 
-MAX_TEMPLATES = 10_000
 DEFAULT_CHUNK = 250_000
 
 
-def checked_templates(templates: DataFrame) -> tuple[DataFrame, int]:
-    """The template table and its row count, refusing a table too large to broadcast."""
-    k = templates.limit(MAX_TEMPLATES + 1).count()
+def template_count(templates: DataFrame) -> int:
+    """Number of templates; records can't be made from an empty table."""
+    k = templates.count()
     if k == 0:
         raise ValueError("the template table is empty")
-    if k > MAX_TEMPLATES:
-        raise ValueError(f"more than {MAX_TEMPLATES} templates")
-    return templates, k
+    return k
 
 
 def cycle_records(ids: DataFrame, templates: DataFrame, k: int, id_col: str = "id") -> DataFrame:
     """Attach to each id the fields of template ``(id - 1) mod k``."""
     tagged = ids.withColumn("template_no", ((F.col(id_col) - 1) % F.lit(k)).cast("bigint"))
-    return tagged.join(F.broadcast(templates), "template_no").drop("template_no")
+    return tagged.join(templates, "template_no").drop("template_no")
 
 
 def generate_records(spark: SparkSession, templates: DataFrame, n: int, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Records with ids 1..n cycling through the templates; n = 0 gives none."""
-    templates, k = checked_templates(templates)
+    k = template_count(templates)
     parts = max(1, -(-n // chunk))
     ids = spark.range(1, n + 1, numPartitions=parts)
     return cycle_records(ids, templates, k)
@@ -76,22 +73,22 @@ def layout_sizes(templates: DataFrame, layouts: list[Layout]) -> DataFrame:
     """Per layout: the id width, the bytes of the record for id 1 and template 0,
     and the bytes of one full cycle of templates without ids (layout, id_width,
     record_bytes, cycle_rest, k)."""
-    templates, k = checked_templates(templates)
+    k = template_count(templates)
     aggs = []
-    for lay in layouts:
+    for i, lay in enumerate(layouts):
         rest = rest_bytes(lay)
-        aggs.append(F.max(F.when(F.col("template_no") == 0, rest)).alias(f"r0_{lay.name}"))
-        aggs.append(F.sum(rest).alias(f"cyc_{lay.name}"))
+        aggs.append(F.max(F.when(F.col("template_no") == 0, rest)).alias(f"r0_{i}"))
+        aggs.append(F.sum(rest).alias(f"cyc_{i}"))
     one = templates.agg(*aggs)
     rows = F.array(
         *[
             F.struct(
                 F.lit(lay.name).alias("layout"),
                 F.lit(lay.fields[0].width).cast("bigint").alias("id_width"),
-                (F.col(f"r0_{lay.name}") + F.greatest(F.lit(1), F.lit(lay.fields[0].width))).cast("bigint").alias("record_bytes"),
-                F.col(f"cyc_{lay.name}").cast("bigint").alias("cycle_rest"),
+                (F.col(f"r0_{i}") + F.greatest(F.lit(1), F.lit(lay.fields[0].width))).cast("bigint").alias("record_bytes"),
+                F.col(f"cyc_{i}").cast("bigint").alias("cycle_rest"),
             )
-            for lay in layouts
+            for i, lay in enumerate(layouts)
         ]
     )
     return one.select(F.inline(rows)).withColumn("k", F.lit(k).cast("bigint"))
@@ -110,19 +107,18 @@ def plan_sizes(requests: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def request_records(
-    planned: DataFrame, templates: DataFrame, layouts: list[Layout], chunk: int | None = DEFAULT_CHUNK
+    planned: DataFrame, templates: DataFrame, layouts: list[Layout], chunk: int = DEFAULT_CHUNK
 ) -> DataFrame:
     """The records of every planned request (request_id, layout, rows): id 1..rows
     with its template fields and its line in the request's layout.
 
     Each request's id range is cut into chunks of ``chunk`` ids and every chunk
     gets its own partition, so a request of a billion rows is generated by many
-    tasks. ``chunk=None`` keeps each request whole in one partition, ids in
-    order, which is what writing one file per request needs.
+    tasks.
     """
-    templates, k = checked_templates(templates)
-    size = F.col("rows") if chunk is None else F.lit(chunk).cast("bigint")
-    last = F.lit(0).cast("bigint") if chunk is None else F.floor((F.col("rows") - 1) / F.lit(chunk)).cast("bigint")
+    k = template_count(templates)
+    size = F.lit(chunk).cast("bigint")
+    last = F.floor((F.col("rows") - 1) / F.lit(chunk)).cast("bigint")
     chunks = planned.filter(F.col("rows") > 0).select(
         "request_id", "layout", "rows", size.alias("size"), F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("c")
     )
@@ -141,17 +137,16 @@ def request_records(
     # Pad the template fields once per template and layout; per record only the
     # id is right-justified and prefixed.
     tails = templates
-    for lay in layouts:
+    for i, lay in enumerate(layouts):
         rest = format_line(Layout(lay.name, lay.fields[1:]), on_overflow="extend")
-        tails = tails.withColumn(f"_tail_{lay.name}", rest)
-    tails, _ = checked_templates(tails)
+        tails = tails.withColumn(f"_tail_{i}", rest)
     records = cycle_records(ids, tails, k)
     line = None
-    for lay in layouts:
+    for i, lay in enumerate(layouts):
         id_field = lay.fields[0]
         id_text = format_line(Layout(lay.name, (id_field,)), values={id_field.name: F.col("id")}, check_breaks=False)
-        text = F.concat(id_text, F.lit(" "), F.col(f"_tail_{lay.name}"))
+        text = F.concat(id_text, F.lit(" "), F.col(f"_tail_{i}"))
         line = F.when(F.col("layout") == F.lit(lay.name), text) if line is None else line.when(
             F.col("layout") == F.lit(lay.name), text
         )
-    return records.withColumn("line", line).drop(*[f"_tail_{lay.name}" for lay in layouts])
+    return records.withColumn("line", line).drop(*[f"_tail_{i}" for i in range(len(layouts))])

@@ -81,5 +81,33 @@ def test_inferred_layout_agrees_with_detection_when_there_are_enough_lines(spark
     for r in infer_layout(spark, odd_dir).collect():
         if r.lines >= 10:
             assert r.layout == detected[(r.file_name, r.received_at)]
-        else:
-            assert r.field_starts is None and r.layout == "unknown"
+        assert r.field_starts[0] == 0
+
+
+def test_three_lines_are_enough_for_field_starts(spark):
+    # Made-up records whose values fill different widths.
+    rows = [("7", "Ada", "Okafor"), ("12345678", "Maximiliana-Theodora", "Vogt-von-Hohenstein"), ("42", "Jo", "Li")]
+    lines = [("f", f"{i:>8} {a:<20} {b:<20}") for i, a, b in rows]
+    df = spark.createDataFrame(lines, "file_name string, line string").withColumn("received_at", F.lit("2026-03-01 08:00:00").cast("timestamp"))
+    assert infer_boundaries(df).first().field_starts == [0, 9, 30]
+
+
+def test_every_layout_gets_its_requests(spark):
+    from linecut.layout import layouts_from_table
+    from linecut.sources.generate import layout_sizes, plan_sizes
+
+    fields = [(f"l{i:03}", n, name, 5 * n, 4, 5, "left", None) for i in range(104) for n, name in enumerate(["id", "city"])]
+    table = spark.createDataFrame(fields * 2, "layout string, field_no bigint, field string, start bigint, width bigint, read_width bigint, align string, fill_to bigint")
+    templates = spark.createDataFrame([(0, "Rome")], "template_no bigint, city string")
+    requests = spark.createDataFrame([(i, f"l{i:03}", 1000) for i in range(104)], "request_id bigint, layout string, target_bytes bigint")
+    planned = plan_sizes(requests, layout_sizes(templates, layouts_from_table(table))).collect()
+    assert sorted((r.request_id, r.rows, r.file_bytes) for r in planned) == [(i, 100, 1000) for i in range(104)]
+
+
+def test_one_wide_line_costs_no_further_scan(spark, tmp_path):
+    from linecut.operators.profile import space_counts
+
+    spark.createDataFrame([("a b",), ("x" * 5000 + " y",)], "line string").write.parquet(str(tmp_path / "lines"))
+    counts = space_counts(spark.read.parquet(str(tmp_path / "lines")), "line")
+    assert counts._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert {r.position for r in counts.where("spaces > 0").collect()} == {1, 5000}

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 
 from pyspark.sql import functions as F
 
 from linecut.operators.latest import latest_per_key
 from linecut.operators.ordinal import with_row_index
 from linecut.operators.profile import space_counts
-from linecut.operators.sketches import frequent_items
 
 
 def test_row_index_is_gap_free_and_follows_the_order(spark):
@@ -36,27 +34,10 @@ def test_latest_per_key_picks_greatest_order_and_breaks_ties_by_value(spark):
     assert got == [("a", "z"), ("b", None), ("c", "q")]
 
 
-def test_frequent_items_bounds_hold_on_skewed_keys(spark):
-    rng = random.Random(3)
-    keys = ["hot"] * 3000 + [f"warm{i}" for i in range(5) for _ in range(400)] + [f"k{rng.randint(0, 5000)}" for _ in range(8000)]
-    rng.shuffle(keys)
-    df = spark.createDataFrame([(k, "c") for k in keys], "a string, b string").repartition(6)
-    counters = 50
-    found = {(r["a"], r["b"]): (r["count"], r["rows"], r["max_error"]) for r in frequent_items(df, ["a", "b"], counters=counters).collect()}
-    exact = Counter(keys)
-    n = len(keys)
-    for (a, _), (est, rows, err) in found.items():
-        assert rows == n
-        assert exact[a] - err <= est <= exact[a]
-    for k, c in exact.items():
-        if c > n / (counters + 1):
-            assert (k, "c") in found
-
-
 def test_space_counts_per_group_count_code_points(spark):
     lines = [("g1", "a b"), ("g1", "😀 b"), ("g2", "  x"), ("g2", "")]
     df = spark.createDataFrame(lines, "g string, line string")
-    got = sorted(tuple(r) for r in space_counts(df, "line", 4, keys=["g"], chunk=3).collect())
+    got = sorted(tuple(r) for r in space_counts(df, "line", 4, keys=["g"], chunk=3).drop("lines").collect())
     want = []
     for g in ["g1", "g2"]:
         for p in range(4):

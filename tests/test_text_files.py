@@ -56,3 +56,14 @@ def test_sizes_and_parsing_of_text_files(spark, tmp_path):
         ("", "", "", "", "", "", "00000"),
         ("1", "Ada", "Okafor", "12 Harbor Rd", "Northfield", "NY", "00501"),
     ]
+
+
+def test_latin1_file_keeps_its_fields_in_place(spark, tmp_path):
+    # A made-up record whose accented letter is one byte that isn't UTF-8.
+    line = f"{7:>8} {'José':<20} {'Vega':<20} {'8 Quarry Lane':<30} {'Westmere':<20} {'NY':<6} {'10931':<10}"
+    (tmp_path / "a.txt").write_bytes(line.encode("latin-1") + b"\n")
+    from linecut.layout import STANDARD
+    from linecut.sources.fixed_width import read_fixed_width
+
+    row = read_fixed_width(spark, str(tmp_path), STANDARD).first()
+    assert (row.state, row.zip_code, row.last_name) == ("NY", "10931", "Vega")
