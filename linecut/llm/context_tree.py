@@ -29,6 +29,8 @@ DEPTH = 5
 CONTEXTS = 65_536
 #: Words with at least this share of all tokens are looked up in the tasks; the others are joined.
 FREQUENT = 1 << 17
+#: Contexts whose estimates are worked out at once.
+BLOCK = 1024
 #: Distinct items a task gathers before it hands them on.
 GATHERED = 4_000_000
 
@@ -107,7 +109,7 @@ def _kt_code(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones of the 255 binary decisions (from 1; the bits so far after a leading 1), from counts of bytes."""
-    total = np.concatenate([np.zeros_like(counts), counts], 1)
+    total = np.concatenate([np.zeros(counts.shape), counts], 1)
     for node in range(255, 0, -1):
         total[:, node] = total[:, 2 * node] + total[:, 2 * node + 1]
     return total[:, 0:512:2], total[:, 1:512:2]
@@ -139,47 +141,54 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]], depth: i
     names[0] = np.zeros(1, np.uint64)
     counts = []
     for level, (context, byte, n) in enumerate(levels):
-        table = np.zeros((len(names[level]), 256))
+        table = np.zeros((len(names[level]), 256), np.float32 if n.max(initial=0) < 1 << 24 else float)
         table[np.searchsorted(names[level], context), byte.astype(np.int64)] = n
         counts.append(table)
     parents = [np.zeros(0, np.int64)]
     for level in range(1, len(levels)):
         parents.append(np.searchsorted(names[level - 1], names[level] & np.uint64((1 << (8 * (level - 1))) - 1)))
 
+    # Bottom up: how well each depth codes what it has seen, against all that lies below it.
     stop, own, rest, below = {}, {}, {}, None
     for level in range(len(levels) - 1, -1, -1):
-        zeros, ones = _decisions(counts[level])
-        code = _kt_code(zeros, ones)
-        own[level] = (ones + 0.5) / (zeros + ones + 1)
-        if below is None:
-            stop[level], rest[level], total = np.ones_like(code), own[level], code
-        else:
-            deeper, left = np.zeros_like(code), counts[level].copy()
+        size = (len(names[level]), 256)
+        stop[level], own[level], rest[level], total = (np.ones(size, np.float32) for _ in range(4))
+        if below is not None:
+            deeper, left = np.zeros(size, np.float32), counts[level].copy()
             np.add.at(deeper, parents[level + 1], below)
             np.add.at(left, parents[level + 1], -counts[level + 1])
-            zeros, ones = _decisions(np.maximum(left, 0))  # contexts that weren't kept count as one more branch
-            deeper += _kt_code(zeros, ones)
-            rest[level] = (ones + 0.5) / (zeros + ones + 1)
-            total = np.logaddexp(code, deeper) - np.log(2)
-            stop[level] = np.exp(code - np.log(2) - total)
+        for at in range(0, size[0], BLOCK):
+            rows = slice(at, at + BLOCK)
+            zeros, ones = _decisions(counts[level][rows])
+            code = _kt_code(zeros, ones)
+            own[level][rows] = rest[level][rows] = (ones + 0.5) / (zeros + ones + 1)
+            total[rows] = code
+            if below is not None:
+                zeros, ones = _decisions(np.maximum(left[rows], 0))  # contexts that weren't kept count as one more branch
+                rest[level][rows] = (ones + 0.5) / (zeros + ones + 1)
+                both = np.logaddexp(code, deeper[rows] + _kt_code(zeros, ones)) - np.log(2)
+                stop[level][rows] = np.exp(code - np.log(2) - both)
+                total[rows] = both
         below = total
+    del below, total
 
     begin = np.concatenate([[0], np.cumsum([len(x) for x in names])])
     longer, codes = np.zeros((begin[-1], 256), np.int32), np.zeros((begin[-1], 256), np.float32)
     byte = np.arange(256)
-    sure, open_ = np.zeros((1, 256)), np.ones((1, 256))
+    sure, open_ = np.zeros((1, 256), np.float32), np.ones((1, 256), np.float32)
     for level in range(len(levels)):
         if level:
             sure, open_ = sure[parents[level]], open_[parents[level]]
             longer[begin[level - 1] + parents[level], (names[level] >> np.uint64(8 * (level - 1))).astype(np.int64)] = begin[level] + np.arange(len(names[level]))
         sure = sure + open_ * stop[level] * own[level]
         open_ = open_ * (1 - stop[level])
-        one = np.clip(sure + open_ * rest[level], 1e-12, 1 - 1e-12)
-        out = np.zeros((len(one), 256))
-        for bit in range(8):
-            node = (1 << bit) | (byte >> (8 - bit))
-            out += np.log10(np.where((byte >> (7 - bit)) & 1, one[:, node], 1 - one[:, node]))
-        codes[begin[level] : begin[level + 1]] = out
+        for at in range(0, len(sure), BLOCK):
+            rows = slice(at, at + BLOCK)
+            one = np.clip(sure[rows].astype(float) + open_[rows] * rest[level][rows], 1e-7, 1 - 1e-7)
+            out = codes[begin[level] : begin[level + 1]][rows]
+            for bit in range(8):
+                node = (1 << bit) | (byte >> (8 - bit))
+                out += np.log10(np.where((byte >> (7 - bit)) & 1, one[:, node], 1 - one[:, node]))
     return ContextTree(longer, codes, depth)
 
 
