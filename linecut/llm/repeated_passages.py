@@ -136,18 +136,26 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         return first, last, anchor, own, _has(many, anchor)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Distinct texts around repeated anchors, with their number in this batch."""
+        """Distinct texts around repeated anchors, with their number in this batch.
+
+        Of anchors with very many occurrences come the hashes of single strings, filed under themselves.
+        """
+        names = ["anchor", "piece", "n", "bytes"]
         for batch in batches:
             for _, data, offsets in chunks(batch):
                 first, last, anchor, own, many = suspects(data, offsets)
+                at = _ranges(first[many], last[many])
+                string, times = np.unique(SpanHasher(data)(at, at + length), return_counts=True) if len(at) else (at, at)
                 first, last, anchor, own = first[~many], last[~many], anchor[~many], own[~many]
                 own, index, n = np.unique(own, return_index=True, return_counts=True)
                 raw = data.tobytes()
                 found = [raw[a : b + length] for a, b in zip(first[index].tolist(), last[index].tolist(), strict=True)]
                 yield pa.record_batch(
                     [pa.array(anchor[index].view(np.int64)), pa.array(own.view(np.int64)), pa.array(n), pa.array(found, pa.binary())],
-                    ["anchor", "piece", "n", "bytes"],
+                    names,
                 )
+                string = pa.array(string.view(np.int64))
+                yield pa.record_batch([string, string, pa.array(times), pa.nulls(len(string), pa.binary())], names)
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Repeated starts of every piece; rows come sorted by anchor and piece."""
@@ -155,12 +163,13 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         size, current = 0, None
 
         def done() -> pa.RecordBatch:
-            parts = list(held.values())
-            found = repeated_starts([p[0] for p in parts], np.array([len(p[0]) - length + 1 for p in parts]), np.array([p[1] for p in parts]), length) if parts else []
-            runs = [_runs(f) for f in found]
-            keep = [i for i, r in enumerate(runs) if r]
-            ids = np.array(list(held), np.int64)[keep] if keep else np.zeros(0, np.int64)
-            return pa.record_batch([pa.array(ids, pa.int64()), pa.array([runs[i] for i in keep], pa.list_(pa.int64()))], ["piece", "runs"])
+            texts = {piece: part for piece, part in held.items() if part[0] is not None}
+            runs = {piece: [0, 0] for piece, (text, n) in held.items() if text is None and n > 1}
+            if texts:
+                firsts = np.array([len(text) - length + 1 for text, _ in texts.values()])
+                found = repeated_starts([text for text, _ in texts.values()], firsts, np.array([n for _, n in texts.values()]), length)
+                runs |= {piece: _runs(flags) for piece, flags in zip(texts, found, strict=True) if flags.any()}
+            return pa.record_batch([pa.array(list(runs), pa.int64()), pa.array(list(runs.values()), pa.list_(pa.int64()))], ["piece", "runs"])
 
         for batch in batches:
             for anchor, piece, n, text in zip(*(batch.column(c).to_pylist() for c in ("anchor", "piece", "n", "bytes")), strict=True):
@@ -172,24 +181,12 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                     held[piece][1] += n
                 else:
                     held[piece] = [text, n]
-                    size += len(text)
+                    size += len(text or b"") + 100
         yield done()
 
     sent = texts.mapInArrow(pieces, "anchor bigint, piece bigint, n bigint, bytes binary")
     marks = sent.repartition("anchor").sortWithinPartitions("anchor", "piece").mapInArrow(shard, "piece bigint, runs array<bigint>")
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Hashes of the single strings of anchors with very many occurrences."""
-        for batch in batches:
-            for _, data, offsets in chunks(batch):
-                first, last, _, _, many = suspects(data, offsets)
-                at = _ranges(first[many], last[many])
-                own, n = np.unique(SpanHasher(data)(at, at + length), return_counts=True)
-                yield pa.record_batch([pa.array(own.view(np.int64)), pa.array(n)], ["piece", "n"])
-
-    crowded = texts.mapInArrow(strings, "piece bigint, n bigint").groupBy("piece").agg(F.sum("n").alias("n")).where("n > 1")
-    marks = marks.union(crowded.select("piece", F.array(F.lit(0).cast("bigint"), F.lit(0).cast("bigint")).alias("runs")))
-
     others = [c for c in docs.columns if c != "text"]
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*others).schema)
 

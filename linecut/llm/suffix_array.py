@@ -67,7 +67,7 @@ def _order_of_names(names: np.ndarray) -> np.ndarray:
         nxt = np.zeros(len(rank), np.int64)
         nxt[:-width] = rank[width:] + 1
         key = rank * (len(rank) + 2) + nxt
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.concatenate([[0], np.cumsum(key[order][1:] != key[order][:-1])])
         rank = np.empty(len(rank), np.int64)
         rank[order] = new
@@ -109,11 +109,18 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     fresh[1:] |= (text[:-1] != text[previous[1:] - 1]) | (text[:-1] < 2)
     shared = np.zeros(n, np.int64)
     open_ = np.flatnonzero(fresh & (previous >= 0))
-    while len(open_):
-        a, b = open_ + shared[open_], previous[open_] + shared[open_]
-        same = (a < n) & (b < n)
-        same &= (text[np.minimum(a, n - 1)] == text[np.minimum(b, n - 1)]) & (text[np.minimum(a, n - 1)] > 1)
-        open_ = open_[same]
-        shared[open_] += 1
+    stops = np.flatnonzero(text < 2)
+    eight = np.lib.stride_tricks.as_strided(np.concatenate([text, np.zeros(8, np.uint8)]).view(np.uint8), (n, 8), (1, 1))
+    eight = np.ascontiguousarray(eight).view(np.uint64).ravel()
+    for width, words in ((8, eight), (1, text)):
+        left = open_
+        while len(left):
+            a, b = left + shared[left], previous[left] + shared[left]
+            same = words[np.minimum(a, n - 1)] == words[np.minimum(b, n - 1)]
+            same &= (a < n) & (b < n)
+            left, a = left[same], a[same]
+            inside = stops[np.searchsorted(stops, np.minimum(a, n - 1))] >= a + width
+            left = left[inside]
+            shared[left] += width
     last = np.maximum.accumulate(np.where(fresh, at, 0))
     return np.where(fresh, shared, shared[last] - (at - last))
