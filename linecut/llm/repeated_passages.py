@@ -217,9 +217,15 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         for batch in batches:
             sizes, removed, spans, left = [], [], [], []
             for text, marks in zip(batch.column("bytes"), batch.column("_found"), strict=True):
+                if not marks.is_valid:  # nothing in it repeats
+                    left.append(text.as_py())
+                    sizes.append(len(left[-1]))
+                    removed.append(0)
+                    spans.append(0)
+                    continue
                 data = np.frombuffer(text.as_py(), np.uint8)
                 edge = np.zeros(len(data) + 1, np.int64)
-                for mark in marks.as_py() or ():
+                for mark in marks.as_py():
                     runs = np.array(mark["runs"]) + mark["place"]
                     np.add.at(edge, runs[::2], 1)
                     np.add.at(edge, runs[1::2] + length, -1)
