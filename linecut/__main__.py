@@ -25,6 +25,7 @@ from linecut.plans import (
     deliveries,
     exports,
     generation,
+    history,
     inference,
     lines,
     streams,
@@ -34,7 +35,7 @@ from linecut.plans import (
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that needs only a session and the folder of the tables."""
-    modules = [customers, lines, deliveries, inference, target, batches, exports, generation, streams, checks]
+    modules = [customers, lines, deliveries, inference, target, batches, exports, generation, streams, checks, history]
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):

@@ -15,8 +15,10 @@ from linecut import sqltext as q
 from linecut.functions.checks import misfit_reason
 from linecut.functions.text import clean_line
 from linecut.layout import COMPACT as COMPACT_LAYOUT
-from linecut.plans.customers import parsed_feed
+from linecut.layout import STANDARD as STANDARD_LAYOUT
+from linecut.plans.customers import CUSTOMER_FIELDS, parsed_feed
 from linecut.plans.target import latest_committed_batches, first_delivery_lines
+from linecut.sources.fixed_width import field_columns
 from linecut.sources.tables import load_layout, read_table
 
 DELIVERY = ["file_name", "received_at"]
@@ -177,6 +179,71 @@ NAME_CHANGES_SQL = (
     "GROUP BY id HAVING count(DISTINCT (first_name, last_name)) > 1"
 )
 
+def recover_shifted_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of both senders whose id outgrew its field, with the right values.
+
+    The surplus digits pushed every later field to the right, so the line is read
+    from as many characters further on.
+    """
+
+    def recovered(table: str, source: str) -> DataFrame:
+        layout = load_layout(spark, base_dir, source)
+        place = [F.lit(source).alias("source"), *DELIVERY, "line_no"]
+        lines = read_table(spark, base_dir, table).select(*place, clean_line("value").alias("_line"))
+        wide = lines.where(F.col("_line").rlike(f"^[0-9]{{{layout.fields[0].width + 1},}} "))
+        wide = wide.withColumn("_id", F.regexp_extract("_line", "^[0-9]+", 0))
+        moved = wide.withColumn("_line", F.substr("_line", F.length("_id") - layout.fields[0].width + 1))
+        fields = moved.select("source", *DELIVERY, "line_no", "_id", *field_columns(F.col("_line"), layout, True))
+        return fields.withColumn("id", F.col("_id")).drop("_id")
+
+    return recovered("feed_lines", "standard").unionByName(recovered("compact_lines", "compact"))
+
+
+RECOVER_SHIFTED_RECORDS_SQL = " UNION ALL ".join(
+    f"SELECT '{source}' AS source, file_name, received_at, line_no, digits AS id, {', '.join(CUSTOMER_FIELDS[1:])} FROM ("
+    f"SELECT file_name, received_at, line_no, digits, {q.fields('moved', layout)} FROM ("
+    f"SELECT *, substr(line, length(digits) - {layout.fields[0].width} + 1) AS moved FROM ("
+    f"SELECT *, regexp_extract(line, '^([0-9]+) ', 1) AS digits FROM (SELECT *, {q.clean('value')} AS line FROM {table})) "
+    f"WHERE length(digits) > {layout.fields[0].width}))"
+    for source, table, layout in (("standard", "feed_lines", STANDARD_LAYOUT), ("compact", "compact_lines", COMPACT_LAYOUT))
+)
+
+
+def verify_committed_batches(spark: SparkSession, base_dir: str, block: int = BATCH_SIZE) -> DataFrame:
+    """Whether each committed batch of earlier loads still holds the lines it was loaded from.
+
+    Compared are the number of lines in the batch's range of the newest delivery and
+    the sum of their CRC-32. Lines and batches meet by file and block of line
+    numbers, so a line is only compared with batches near it.
+    """
+    batches = read_table(spark, base_dir, "batch_checksums")
+    lines = read_table(spark, base_dir, "feed_lines").join(batches.select("file_name").distinct(), "file_name", "left_semi")
+    newest = lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+    now = lines.join(newest, DELIVERY, "left_semi").select("file_name", "line_no", "value").distinct()
+    now = now.select(
+        "file_name",
+        "line_no",
+        F.floor((F.col("line_no") - 1) / block).alias("_block"),
+        F.crc32(F.concat_ws(":", F.col("line_no").cast("string"), "value").cast("binary")).alias("_crc"),
+    )
+    last = F.col("first_row") + F.greatest(F.col("line_count"), F.lit(1)) - 1
+    spread = batches.select(
+        "load_id", "batch_id", "file_name", "first_row", "line_count",
+        F.explode(F.sequence(F.floor(F.col("first_row") / block), F.floor(last / block))).alias("_block"),
+    )
+    inside = (F.col("line_no") > F.col("first_row")) & (F.col("line_no") <= F.col("first_row") + F.col("line_count"))
+    found = spread.join(now, ["file_name", "_block"]).where(inside)
+    sums = found.groupBy("load_id", "batch_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("_crc").alias("_sum"))
+    lines_now, checksum = F.coalesce("_n", F.lit(0)), F.coalesce("_sum", F.lit(0))
+    return batches.join(sums, ["load_id", "batch_id"], "left").select(
+        "load_id",
+        "batch_id",
+        "file_name",
+        lines_now.alias("lines_now"),
+        ((lines_now == F.col("line_count")) & (checksum == F.col("checksum"))).alias("unchanged"),
+    )
+
+
 # Jobs of this module that need only a session and the folder of the tables.
 JOBS = [
     "id_width_overflow",
@@ -185,4 +252,6 @@ JOBS = [
     "committed_batch_mismatch",
     "quarantine_report",
     "name_changes",
+    "recover_shifted_records",
+    "verify_committed_batches",
 ]

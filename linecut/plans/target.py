@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecut import sqltext as q
-from linecut.functions.text import join_fields, left_justify, right_justify
+from linecut.functions.text import join_fields, left_justify, right_justify, zero_fill
 from linecut.operators.latest import latest_per_key
 from linecut.plans.customers import CUSTOMER_FIELDS, parsed_feed
 from linecut.sources.tables import read_table
@@ -223,6 +223,28 @@ UPSERT_TARGET_SQL = (
 )
 
 
+def distinct_records(target_rows: DataFrame) -> DataFrame:
+    """One row per customer record, with ``first_loaded``, ``copies`` and the ``load_id`` that first brought it.
+
+    ZIPs are zero-filled before the comparison, as only one of the load paths fills them.
+    """
+    filled = target_rows.withColumn("zip_code", zero_fill("zip_code", 5))
+    return filled.groupBy(*CUSTOMER_FIELDS).agg(
+        F.min("loaded_at").alias("first_loaded"), F.count(F.lit(1)).alias("copies"), F.min_by("load_id", F.struct("loaded_at", "load_id")).alias("load_id")
+    )
+
+
+def deduplicate_target(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The records of the target without the copies that repeated batches and reruns left."""
+    return distinct_records(target(spark, base_dir)).drop("load_id")
+
+
+DEDUPLICATE_TARGET_SQL = (
+    f"SELECT {', '.join(CUSTOMER_FIELDS[:-1])}, zip AS zip_code, min(loaded_at) AS first_loaded, count(*) AS copies "
+    f"FROM (SELECT *, {q.zfill('zip_code', 5)} AS zip FROM target_rows) GROUP BY {', '.join(CUSTOMER_FIELDS[:-1])}, zip"
+)
+
+
 # --- Earlier loads ----------------------------------------------------------------
 
 
@@ -371,6 +393,7 @@ JOBS = [
     "reconcile_feed_target",
     "new_feed_records",
     "upsert_target",
+    "deduplicate_target",
     "load_audit",
     "load_run_summary",
     "resume_copy_load",

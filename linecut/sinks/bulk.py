@@ -11,11 +11,13 @@ such as 20,000 consecutive lines). Two ways to load:
   commit.
 
 Both return a report that is written once and read back, so looking at the
-report twice never loads twice. Loads are at-least-once: a task retried after
-its commit loads its batch again.
+report twice never loads twice. Every batch is recorded in a table beside the
+target, in the transaction of its rows. A batch on record is not loaded again, so
+retried tasks and a load started again under the same ``run`` name load every
+batch once; another name appends the rows anew.
 
-Loaders are small picklable objects with ``load_frame(pandas.DataFrame) -> int``
-and ``load_csv(bytes) -> int``. :class:`SqliteLoader` targets a SQLite file
+Loaders are small picklable objects with ``load_frame(pandas.DataFrame, batch) -> int``
+and ``load_csv(bytes, batch) -> int``, where ``batch`` is the batch's name on record. :class:`SqliteLoader` targets a SQLite file
 (local runs and tests); :class:`PostgresCopyLoader` uses psycopg2's COPY when
 that driver is installed.
 """
@@ -24,9 +26,11 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import shutil
 import sqlite3
 import urllib.parse
+import uuid
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -65,30 +69,36 @@ class SqliteLoader:
         self.null_marker = null_marker
 
     def _connect(self) -> sqlite3.Connection:
-        return sqlite3.connect(self.path, timeout=300)
+        return sqlite3.connect(self.path, timeout=300, isolation_level=None)
 
     def create_table(self) -> None:
         cols = ", ".join(f'"{c}" TEXT' for c in self.columns)
         with self._connect() as con:
             con.execute(f'CREATE TABLE IF NOT EXISTS "{self.table}" ({cols})')
+            con.execute(f'CREATE TABLE IF NOT EXISTS "{self.table}_batches" (batch TEXT PRIMARY KEY, row_count INTEGER)')
 
-    def _insert(self, records: list[tuple]) -> int:
+    def _insert(self, records: list[tuple], batch: str) -> int:
         marks = ", ".join("?" for _ in self.columns)
         names = ", ".join(f'"{c}"' for c in self.columns)
         con = self._connect()
         try:
+            con.execute("BEGIN IMMEDIATE")
+            known = con.execute(f'SELECT row_count FROM "{self.table}_batches" WHERE batch = ?', [batch]).fetchone()
+            if known:
+                return known[0]
             con.executemany(f'INSERT INTO "{self.table}" ({names}) VALUES ({marks})', records)
+            con.execute(f'INSERT INTO "{self.table}_batches" VALUES (?, ?)', [batch, len(records)])
             con.commit()
         finally:
             con.close()
         return len(records)
 
-    def load_frame(self, rows: pd.DataFrame) -> int:
+    def load_frame(self, rows: pd.DataFrame, batch: str) -> int:
         records = [tuple(None if pd.isna(v) else v for v in r) for r in rows[self.columns].itertuples(index=False, name=None)]
-        return self._insert(records)
+        return self._insert(records, batch)
 
-    def load_csv(self, data: bytes) -> int:
-        return self._insert(_csv_to_records(data, self.null_marker))
+    def load_csv(self, data: bytes, batch: str) -> int:
+        return self._insert(_csv_to_records(data, self.null_marker), batch)
 
     def rows(self) -> list[tuple]:
         names = ", ".join(f'"{c}"' for c in self.columns)
@@ -102,7 +112,8 @@ class SqliteLoader:
 class PostgresCopyLoader:
     """Loads batches with PostgreSQL's ``COPY ... FROM STDIN (FORMAT csv)``.
 
-    Needs the psycopg2 driver on the executors. Each call is one transaction.
+    Needs the psycopg2 driver on the executors. Each call is one transaction. The
+    table ``<table>_batches`` (``batch`` text primary key, ``row_count`` bigint) must exist.
     """
 
     def __init__(self, dsn: str, table: str = "customer_data", columns: Sequence[str] = (), null_marker: str = NULL_MARKER):
@@ -111,7 +122,7 @@ class PostgresCopyLoader:
         self.columns = list(columns)
         self.null_marker = null_marker
 
-    def load_csv(self, data: bytes) -> int:
+    def load_csv(self, data: bytes, batch: str) -> int:
         import psycopg2
 
         cols = ", ".join(f'"{c}"' for c in self.columns)
@@ -120,19 +131,30 @@ class PostgresCopyLoader:
         con = psycopg2.connect(self.dsn)
         try:
             with con.cursor() as cur:
+                # Another attempt at the same batch waits here until this one has ended.
+                cur.execute(f'INSERT INTO "{self.table}_batches" (batch) VALUES (%s) ON CONFLICT DO NOTHING', [batch])
+                if cur.rowcount == 0:
+                    cur.execute(f'SELECT row_count FROM "{self.table}_batches" WHERE batch = %s', [batch])
+                    return cur.fetchone()[0]
                 cur.copy_expert(sql, io.BytesIO(data))
                 loaded = cur.rowcount
+                cur.execute(f'UPDATE "{self.table}_batches" SET row_count = %s WHERE batch = %s', [loaded, batch])
             con.commit()
         finally:
             con.close()
         return loaded
 
-    def load_frame(self, rows: pd.DataFrame) -> int:
-        return self.load_csv(_frame_to_csv(rows[self.columns], self.null_marker))
+    def load_frame(self, rows: pd.DataFrame, batch: str) -> int:
+        return self.load_csv(_frame_to_csv(rows[self.columns], self.null_marker), batch)
+
+
+def batch_name(run: str, values: Sequence) -> str:
+    """The name under which a batch is on record."""
+    return json.dumps([run, *map(str, values)])
 
 
 def load_batches(
-    df: DataFrame, batch_cols: Sequence[str], data_cols: Sequence[str], loader, report_path: str
+    df: DataFrame, batch_cols: Sequence[str], data_cols: Sequence[str], loader, report_path: str, run: str | None = None
 ) -> DataFrame:
     """Load each batch group in one transaction; return the report ``batch_cols + row_count``.
 
@@ -145,9 +167,10 @@ def load_batches(
     schema = StructType([*key_fields, StructField("row_count", LongType(), False)])
     keys = list(batch_cols)
     cols = list(data_cols)
+    run = run or uuid.uuid4().hex
 
     def load_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        loaded = loader.load_frame(rows[cols])
+        loaded = loader.load_frame(rows[cols], batch_name(run, key))
         out = {k: [v] for k, v in zip(keys, key)}
         out["row_count"] = [loaded]
         return pd.DataFrame(out)
@@ -202,7 +225,7 @@ def _partition_values(path: str, names: Sequence[str]) -> dict[str, str]:
 
 
 def load_staged(
-    spark: SparkSession, staging_dir: str, batch_fields: StructType, loader, report_path: str, tasks: int | None = None
+    spark: SparkSession, staging_dir: str, batch_fields: StructType, loader, report_path: str, tasks: int | None = None, run: str | None = None
 ) -> DataFrame:
     """Load every staged batch file in its own transaction and return the
     materialised report (the batch key fields plus ``row_count``). Staged files
@@ -223,14 +246,15 @@ def load_staged(
     if tasks:
         files = files.repartition(tasks)
     names = [f.name for f in batch_fields.fields]
+    run = run or uuid.uuid4().hex
     schema = StructType([*[StructField(n, StringType(), True) for n in names], StructField("row_count", LongType(), False)])
 
     def load_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for path in batch["path"]:
-                loaded = loader.load_csv(_read(path))
                 values = _partition_values(path, names)
+                loaded = loader.load_csv(_read(path), batch_name(run, [values.get(n) for n in names]))
                 out.append({**{n: values.get(n) for n in names}, "row_count": loaded})
             yield pd.DataFrame(out, columns=[*names, "row_count"])
 

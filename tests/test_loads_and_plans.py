@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from linecut.plans import batches, customers, loads, target
@@ -104,3 +105,58 @@ def test_resume_loads_exactly_the_missing_ranges_once(spark, odd_dir, tmp_path):
     assert sorted(loader.rows(), key=repr) == sorted(want, key=repr)
     logged = spark.read.parquet(log_dir)
     assert logged.filter(F.col("status") == "committed").count() == len(report)
+
+
+def test_a_stopped_load_started_again_loads_every_row_once(spark, sf_small, tmp_path):
+    from linecut.sinks.bulk import SqliteLoader
+
+    class Stops(SqliteLoader):
+        def load_frame(self, rows, batch):
+            if batch.endswith('"2"]'):
+                raise RuntimeError("stopped on purpose")
+            return super().load_frame(rows, batch)
+
+    path = str(tmp_path / "t.db")
+    SqliteLoader(path, "customer_data", CUSTOMER_FIELDS).create_table()
+    with pytest.raises(Exception, match="stopped on purpose"):
+        loads.bulk_load(spark, sf_small, Stops(path, "customer_data", CUSTOMER_FIELDS), size=500, run="nightly")
+    loader = SqliteLoader(path, "customer_data", CUSTOMER_FIELDS)
+    report = loads.bulk_load(spark, sf_small, loader, size=500, run="nightly")
+    want = sorted(map(tuple, customers.fixed_width_parse_raw(spark, sf_small).collect()), key=repr)
+    assert sorted(loader.rows(), key=repr) == want
+    assert report.agg(F.sum("row_count")).first()[0] == len(want)
+    loads.bulk_load(spark, sf_small, loader, size=500, run="another night")
+    assert len(loader.rows()) == 2 * len(want)
+
+
+def test_a_failed_replacement_keeps_the_old_rows(spark, monkeypatch):
+    from linecut.sinks import jdbc
+
+    t = jdbc.JdbcTarget("jdbc:derby:memory:kept;create=true", driver="org.apache.derby.jdbc.EmbeddedDriver")
+    jdbc.jdbc_append(spark.range(5), t)
+    run = jdbc.run_in_transaction
+    monkeypatch.setattr(jdbc, "run_in_transaction", lambda s, t, *sql: run(s, t, *sql, *(["no SQL"] if len(sql) > 1 else [])))
+    with pytest.raises(Exception):
+        jdbc.jdbc_replace(spark.range(7), t)
+    assert jdbc.jdbc_read(spark, t).count() == 5
+    monkeypatch.undo()
+    jdbc.jdbc_replace(spark.range(7), t)
+    assert jdbc.jdbc_read(spark, t).count() == 7
+
+
+def test_committed_batches_are_compared_with_the_newest_delivery(spark, sf_small):
+    from collections import defaultdict
+    from zlib import crc32
+
+    from linecut.plans import checks
+
+    held = defaultdict(set)
+    for r in spark.read.parquet(f"{sf_small}/feed_lines.parquet").collect():
+        held[r.file_name, r.received_at].add((r.line_no, r.value))
+    newest = {name: held[name, at] for name, at in sorted(held)}
+    want = set()
+    for b in spark.read.parquet(f"{sf_small}/batch_checksums.parquet").collect():
+        now = [x for x in newest.get(b.file_name, ()) if b.first_row < x[0] <= b.first_row + b.line_count]
+        same = len(now) == b.line_count and sum(crc32(f"{n}:{v}".encode()) for n, v in now) == b.checksum
+        want.add((b.load_id, b.batch_id, b.file_name, len(now), same))
+    assert {tuple(r) for r in checks.verify_committed_batches(spark, sf_small, block=700).collect()} == want

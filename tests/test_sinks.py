@@ -103,7 +103,7 @@ def test_staged_load_round_trips_and_keeps_files_for_retries(spark, tmp_path):
 
 def test_failing_loader_fails_the_job(spark, tmp_path):
     class Broken:
-        def load_frame(self, rows):
+        def load_frame(self, rows, batch):
             raise RuntimeError("target unavailable")
 
     df = spark.createDataFrame([("1", 0)], "id string, batch_id bigint")
