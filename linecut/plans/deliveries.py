@@ -144,9 +144,6 @@ def redelivered_files(spark: SparkSession, base_dir: str) -> DataFrame:
     ever gathered in one place.
     """
     lines = read_table(spark, base_dir, "feed_lines")
-    held = lines.select("file_name", "received_at", "line_no", "value").distinct()
-    coverage = held.groupBy("file_name", "line_no", "value").agg(F.count(F.lit(1)).alias("held_by"))
-    per_file_cover = coverage.groupBy("file_name").agg(F.min("held_by").alias("min_held_by"))
     per_delivery = lines.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("n"))
     per_file = per_delivery.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("deliveries"),
@@ -154,6 +151,11 @@ def redelivered_files(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("received_at").alias("last_received"),
     )
     repeated = per_file.filter(F.col("deliveries") >= 2)
+    # Lines of files that came once drop out before the comparison.
+    again = lines.join(repeated.select("file_name"), "file_name", "left_semi")
+    held = again.select("file_name", "received_at", "line_no", "value").distinct()
+    coverage = held.groupBy("file_name", "line_no", "value").agg(F.count(F.lit(1)).alias("held_by"))
+    per_file_cover = coverage.groupBy("file_name").agg(F.min("held_by").alias("min_held_by"))
     return repeated.join(per_file_cover, "file_name").select(
         "file_name",
         "deliveries",

@@ -102,14 +102,8 @@ def local_path(path: str) -> str | None:
     return None
 
 
-def path_exists(path: str) -> bool:
-    """Whether a file or folder exists, locally or on any store pyarrow can reach."""
-    import os
-
-    local = local_path(path)
-    if local is not None:
-        return os.path.exists(local)
-    from pyarrow import fs
-
-    filesystem, inner = fs.FileSystem.from_uri(path)
-    return filesystem.get_file_info(inner).type != fs.FileType.NotFound
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any store that Spark can reach."""
+    sc = spark.sparkContext
+    place = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(sc._jsc.hadoopConfiguration()).exists(place)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from linecut.__main__ import jobs, main
+from linecut.sinks.jdbc import JdbcTarget, jdbc_append, jdbc_read
 
 
 def test_every_job_listed_takes_session_and_folder():
@@ -18,3 +21,28 @@ def test_run_writes_the_result(spark, sf_small, tmp_path, capsys):
     assert written.columns == ["state", "lines", "customers"] and written.count() > 0
     assert main(["list"]) == 0
     assert "malformed_lines" in capsys.readouterr().out
+
+
+def test_text_files_are_counted_reported_and_loaded(spark, tmp_path, monkeypatch):
+    # Made-up records; the accented letter is one byte that isn't UTF-8.
+    people = [(1, "José", "NY"), (2, "Ida", "OH"), (3, "Tom", "NY")]
+    lines = [f"{i:>8} {name:<20} {'Vega':<20} {'8 Quarry Lane':<30} {'Westmere':<20} {state:<6} {'10931':<10}" for i, name, state in people]
+    (tmp_path / "a.txt").write_bytes("".join(line + "\n" for line in lines).encode("latin-1"))
+    source, out = str(tmp_path / "a.txt"), str(tmp_path / "out")
+    assert main(["text", source, "--where", "state=NY", "--count", "--output", f"{out}/count"]) == 0
+    assert spark.read.parquet(f"{out}/count").first().records == 2
+    assert main(["text", source, "--report", "--output", f"{out}/report"]) == 0
+    row = spark.read.parquet(f"{out}/report").first()
+    assert (row.bytes, row.records, row.ny_count) == (sum(len(line) + 1 for line in lines), 3, 2)
+    monkeypatch.setenv("CUSTOMER_DB_URL", f"jdbc:derby:memory:c{uuid.uuid4().hex};create=true")
+    monkeypatch.setenv("CUSTOMER_DB_DRIVER", "org.apache.derby.jdbc.EmbeddedDriver")
+    assert main(["text", source, "--load"]) == 0
+    assert jdbc_read(spark, JdbcTarget.from_env()).count() == 3
+
+
+def test_database_reads_are_split_over_connections(spark):
+    table = JdbcTarget(url=f"jdbc:derby:memory:r{uuid.uuid4().hex};create=true", driver="org.apache.derby.jdbc.EmbeddedDriver")
+    jdbc_append(spark.range(1000).selectExpr("id", "timestamp_seconds(id * 1000) AS loaded_at"), table)
+    for column in ("id", "loaded_at"):
+        rows = jdbc_read(spark, table, split_by=column, connections=4)
+        assert rows.count() == 1000 and rows.rdd.getNumPartitions() == 4
