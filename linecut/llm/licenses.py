@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from linecut.session import ship_code
 
-#: Known sentences by identifier, as published in the licences.
+#: Known sentences by identifier, as published in the licences. A colon or semicolon ends a sentence here as in the texts.
 SENTENCES = {
     "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions',
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
@@ -27,9 +27,11 @@ SENTENCES = {
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "apache-2-by": "Licensed under the Apache License, Version 2.0",
-    "apache-2-header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License',
+    "apache-2-header": 'Licensed under the Apache License, Version 2.0 (the "License")',
+    "apache-2-use": "you may not use this file except in compliance with the License",
     "apache-copy": "You may obtain a copy of the License at",
-    "gpl-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "gpl-header": "This program is free software",
+    "gpl-3-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl-3-by": "This work is licensed under the GNU General Public License, version 3",
     "mit-by": "Released under the MIT License",
     "mit-by-2": "Licensed under the MIT License",
@@ -45,10 +47,10 @@ RULES = (
     ("ISC", ("isc-grant",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("Apache-2.0", ("apache-2-header", "apache-copy")),
-    ("Apache-2.0", ("apache-2-header",)),
+    ("Apache-2.0", ("apache-2-header", "apache-2-use", "apache-copy")),
+    ("Apache-2.0", ("apache-2-header", "apache-2-use")),
     ("Apache-2.0", ("apache-2-by",)),
-    ("GPL-3.0-or-later", ("gpl-header",)),
+    ("GPL-3.0-or-later", ("gpl-header", "gpl-3-later")),
     ("GPL-3.0-only", ("gpl-3-by",)),
     ("MIT", ("mit-by",)),
     ("MIT", ("mit-by-2",)),
@@ -60,8 +62,10 @@ RULES = (
 #: A text without any of these words holds no known sentence.
 HINT = r"(?i)licen[sc]e|permission|redistribut|rights reserved|without warranty"
 
-_HINT = re.compile(HINT)
+#: A sentence without any of these words isn't a known one.
+_HINT = re.compile(HINT + "|copy|free software")
 _STOP = re.compile(r"[.!?:;](?=\s|$)")
+_URL = re.compile(r"(?i)(?<!\S)\W*https?://\S+")
 
 
 def normalised(sentence: str) -> str:
@@ -78,18 +82,20 @@ def sentence_ids(text: str) -> list[tuple[int, str]]:
 
     A sentence may begin in the middle of a line or run over several. Where the
     line before doesn't end in a full stop, the sentence is also tried without it.
+    What stands before a URL and after it is looked up by itself.
     """
     out, start = [], 0
     stops = [m.start() for m in _STOP.finditer(text)]
     for number, stop in enumerate([*stops, len(text)]):
-        sentence, start = text[start:stop], stop + 1
-        if not _HINT.search(sentence) and "copy" not in sentence:
+        whole, start = text[start:stop], stop + 1
+        if not _HINT.search(whole):
             continue
-        while sentence:
-            if name := _KNOWN.get(normalised(sentence)):
-                out.append((number, name))
-                break
-            sentence = sentence.partition("\n")[2]
+        for sentence in _URL.split(whole):
+            while sentence:
+                if name := _KNOWN.get(normalised(sentence)):
+                    out.append((number, name))
+                    break
+                sentence = sentence.partition("\n")[2]
     return out
 
 

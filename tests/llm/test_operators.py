@@ -190,6 +190,83 @@ def test_licences_by_sentence_order(spark):
     assert sorted((r.doc_id, r.license, r.n_sentences) for r in found) == [(1, "MIT", 3), (2, "MIT", 1)]
 
 
+NOTICES = {
+    "Apache-2.0": """
+   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at
+
+       http://www.apache.org/licenses/LICENSE-2.0
+
+   Unless required by applicable law or agreed to in writing, software
+   distributed under the License is distributed on an "AS IS" BASIS,
+   WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+""",
+    "GPL-3.0-or-later": """
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+""",
+    "MIT": """
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+""",
+    "ISC": """
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+""",
+    "BSD-2-Clause": """
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+""",
+}
+NOTICES["BSD-3-Clause"] = NOTICES["BSD-2-Clause"] + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_licences_are_found_in_their_published_notices():
+    for licence, notice in NOTICES.items():
+        longest = max(len(names) for name, names in licenses.RULES if name == licence)
+        for text in (notice, notice.replace("\n", "\n# "), notice.replace("\n", "\r\n")):
+            assert [(name, n) for name, _, n in licenses.match_rules(licenses.sentence_ids(text))] == [(licence, longest)]
+
+
+def test_every_licence_rule_can_match():
+    for licence, names in licenses.RULES:
+        for end in (".", " https://example.org/terms."):
+            text = ". ".join(licenses.SENTENCES[n] for n in names) + end
+            assert re.search(licenses.HINT, text)
+            assert [(name, n) for name, _, n in licenses.match_rules(licenses.sentence_ids(text))] == [(licence, len(names))]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [
         (1, "response", "http://www.a.org/x?b=2&a=1", 10, {"etag": '"u"', "content-length": "9", "date": "d1"}),
