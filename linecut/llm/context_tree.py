@@ -5,15 +5,15 @@ A byte is eight binary decisions. For each decision and each context of 0 to
 a Krichevsky-Trofimov estimate. Context-tree weighting mixes the estimates of all
 depths, by how well each would have coded the corpus.
 
-Spark counts byte sequences over the whole corpus. Contexts that hold less than a
-fixed share of it are left to their shorter suffix, which bounds the tree by
-arithmetic whatever the corpus size, so every task can hold it.
+Spark counts byte sequences over the whole corpus, and the tree stays a table of
+them that grows with it. All sequences with the same ``NEAR`` bytes before the coded
+one lie in one partition, which weighs its branches by itself. Only the shorter
+contexts, at most 256**(NEAR - 1) whatever the corpus size, are weighed in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linecut.llm.components import saved
-from linecut.llm.textbytes import LOWER, SpanHasher, chunks, word_spans
+from linecut.llm.textbytes import LOWER, SpanHasher, chunks, mix, word_spans
 from linecut.session import ship_code
 
 DEPTH = 5
-#: A context needs this share of all bytes, so there are at most CONTEXTS for each depth.
-CONTEXTS = 65_536
+#: Branches of the tree are dealt out by so many bytes before the coded one.
+NEAR = 3
+#: A decision made less often in a context counts as one more branch of the shorter context, with all others like it.
+LEAST = 2
+#: Bytes of text for each partition of the tree.
+PART_BYTES = 1 << 25
+#: So many of the most frequent byte sequences at most are looked up in the tasks; the others are joined.
+FREQUENT_BYTES = 500_000
 #: Words with at least this share of all tokens are looked up in the tasks; the others are joined.
 FREQUENT = 1 << 17
-#: Contexts whose estimates are worked out at once.
-BLOCK = 1024
 #: Distinct items a task gathers before it hands them on.
 GATHERED = 4_000_000
 
@@ -107,109 +111,146 @@ def _kt_code(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones of the 255 binary decisions (from 1; the bits so far after a leading 1), from counts of bytes."""
-    total = np.concatenate([np.zeros(counts.shape), counts], 1)
-    for node in range(255, 0, -1):
-        total[:, node] = total[:, 2 * node] + total[:, 2 * node + 1]
-    return total[:, 0:512:2], total[:, 1:512:2]
-
-
-@dataclass
-class ContextTree:
-    """``longer[c, b]`` is the context c with byte b before it (0: not kept); ``code[c, b]`` is log10 of the probability of byte b after c."""
-
-    longer: np.ndarray
-    code: np.ndarray
-    depth: int
-
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """log10 probability of each text and its end."""
-        text, place, first = padded(data, offsets, self.depth)
-        context = np.zeros(len(place), np.int32)
-        open_, longer = np.arange(len(place)), self.longer.ravel()
-        for k in range(1, self.depth + 1):
-            further = longer[context[open_] * 256 + text[place[open_] - k]]
-            open_, further = open_[further > 0], further[further > 0]
-            context[open_] = further
-        return np.add.reduceat(self.code.ravel()[context * 256 + text[place]].astype(np.float64), first[:-1]) if len(place) else np.zeros(0)
-
-
-def build_tree(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]], depth: int) -> ContextTree:
-    """The tree from (context, byte, count) arrays of each depth; contexts as in ``byte_keys`` without the lowest byte."""
-    names = [np.unique(context) for context, _, _ in levels]
-    names[0] = np.zeros(1, np.uint64)
-    counts = []
-    for level, (context, byte, n) in enumerate(levels):
-        table = np.zeros((len(names[level]), 256), np.float32 if n.max(initial=0) < 1 << 24 else float)
-        table[np.searchsorted(names[level], context), byte.astype(np.int64)] = n
-        counts.append(table)
-    parents = [np.zeros(0, np.int64)]
-    for level in range(1, len(levels)):
-        parents.append(np.searchsorted(names[level - 1], names[level] & np.uint64((1 << (8 * (level - 1))) - 1)))
-
-    # Bottom up: how well each depth codes what it has seen, against all that lies below it.
-    stop, own, rest, below = {}, {}, {}, None
-    for level in range(len(levels) - 1, -1, -1):
-        size = (len(names[level]), 256)
-        stop[level], own[level], rest[level], total = (np.ones(size, np.float32) for _ in range(4))
+def _firsts(ids: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+
+
+def _weigh(ids: np.ndarray, zeros: np.ndarray, ones: np.ndarray, levels: int, below: tuple[np.ndarray, ...] | None = None) -> tuple[list, tuple]:
+    """Bottom up through ``levels`` depths: how well each codes what it has seen, against all that lies below it.
+
+    ``ids`` are sorted: the decision (the bits so far after a leading 1), then the
+    bytes before, nearest first, so that a shift by 8 gives the next shorter context.
+    ``below`` has, for each, the code and counts of the longer contexts that are kept.
+    Gives the estimates of each depth, and ids, counts and ``below`` of the next one.
+    """
+    out = []
+    for _ in range(levels):
+        total = _kt_code(zeros, ones)
+        own = rest = (ones + 0.5) / (zeros + ones + 1)
+        stop = np.ones(len(ids))
         if below is not None:
-            deeper, left = np.zeros(size, np.float32), counts[level].copy()
-            np.add.at(deeper, parents[level + 1], below)
-            np.add.at(left, parents[level + 1], -counts[level + 1])
-        for at in range(0, size[0], BLOCK):
-            rows = slice(at, at + BLOCK)
-            zeros, ones = _decisions(counts[level][rows])
-            code = _kt_code(zeros, ones)
-            own[level][rows] = rest[level][rows] = (ones + 0.5) / (zeros + ones + 1)
-            total[rows] = code
-            if below is not None:
-                zeros, ones = _decisions(np.maximum(left[rows], 0))  # contexts that weren't kept count as one more branch
-                rest[level][rows] = (ones + 0.5) / (zeros + ones + 1)
-                both = np.logaddexp(code, deeper[rows] + _kt_code(zeros, ones)) - np.log(2)
-                stop[level][rows] = np.exp(code - np.log(2) - both)
-                total[rows] = both
-        below = total
-    del below, total
-
-    begin = np.concatenate([[0], np.cumsum([len(x) for x in names])])
-    longer, codes = np.zeros((begin[-1], 256), np.int32), np.zeros((begin[-1], 256), np.float32)
-    byte = np.arange(256)
-    sure, open_ = np.zeros((1, 256), np.float32), np.ones((1, 256), np.float32)
-    for level in range(len(levels)):
-        if level:
-            sure, open_ = sure[parents[level]], open_[parents[level]]
-            longer[begin[level - 1] + parents[level], (names[level] >> np.uint64(8 * (level - 1))).astype(np.int64)] = begin[level] + np.arange(len(names[level]))
-        sure = sure + open_ * stop[level] * own[level]
-        open_ = open_ * (1 - stop[level])
-        for at in range(0, len(sure), BLOCK):
-            rows = slice(at, at + BLOCK)
-            one = np.clip(sure[rows].astype(float) + open_[rows] * rest[level][rows], 1e-7, 1 - 1e-7)
-            out = codes[begin[level] : begin[level + 1]][rows]
-            for bit in range(8):
-                node = (1 << bit) | (byte >> (8 - bit))
-                out += np.log10(np.where((byte >> (7 - bit)) & 1, one[:, node], 1 - one[:, node]))
-    return ContextTree(longer, codes, depth)
-
-
-def learn_tree(training: DataFrame, depth: int = DEPTH, contexts: int = CONTEXTS) -> ContextTree:
-    """The context tree of all texts in ``training``. Null texts count as empty; without rows all bytes are equally likely."""
+            deeper, kept_zeros, kept_ones = below
+            left_zeros, left_ones = zeros - kept_zeros, ones - kept_ones
+            rest = (left_ones + own) / (left_zeros + left_ones + 1)
+            both = np.logaddexp(total, deeper + _kt_code(left_zeros, left_ones)) - np.log(2)
+            stop = np.exp(total - np.log(2) - both)
+            total = both
+        kept = zeros + ones >= LEAST
+        shorter = ids >> np.uint64(8)
+        first = _firsts(shorter)
+        out.append((own, stop, rest, kept, np.repeat(np.arange(len(first)), np.diff(first, append=len(ids)))))
+        below = tuple(np.add.reduceat(np.where(kept, x, 0.0), first) for x in (total, zeros, ones))
+        ids, zeros, ones = shorter[first], np.add.reduceat(zeros, first), np.add.reduceat(ones, first)
+    return out, (ids, zeros, ones, *below)
+
+
+def _blend(estimates: list, sure: np.ndarray, open_: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Top down: what the depths so far give to a one, the weight left to longer contexts, and the probability of a one."""
+    for own, stop, rest, kept, parent in reversed(estimates):
+        sure, open_, shorter = sure[parent] + open_[parent] * stop * own, open_[parent] * (1 - stop), one[parent]
+        one = np.where(kept, sure + open_ * rest, shorter)
+    return sure, open_, one
+
+
+def _bits(keys: np.ndarray, n: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each of a byte's eight bits: sorted ids as in ``_weigh``, their zeros and ones, and for each key its id's index and its bit."""
+    path = np.zeros(len(keys), np.uint64)
+    for k in range(1, depth + 1):
+        path = path << np.uint64(8) | (keys >> np.uint64(8 * k)) & np.uint64(255)
+    for bit in range(8):
+        node = np.uint64(1 << bit) | (keys & np.uint64(255)) >> np.uint64(8 - bit)
+        ids = node << np.uint64(8 * depth) | path
+        order = np.argsort(ids, kind="stable")
+        first = _firsts(ids[order])
+        index = np.empty(len(keys), np.int64)
+        index[order] = np.repeat(np.arange(len(first)), np.diff(first, append=len(keys)))
+        is_one = (keys >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+        zeros, ones = (np.add.reduceat(np.where(is_one == b, n, 0.0)[order], first) for b in (False, True))
+        yield ids[order][first], zeros, ones, index, is_one
+
+
+def _part(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``key``, ``n`` and ``used`` of a whole partition."""
+    rows = [[b.column(c).to_numpy() for c in ("key", "n", "used")] for b in batches if b.num_rows]
+    key, n, used = (np.concatenate(x) for x in zip(*rows, strict=True)) if rows else (np.zeros(0, np.int64),) * 3
+    return key.view(np.uint64), n.astype(float), used
+
+
+def code_bytes(counts: DataFrame, depth: int = DEPTH, parts: int = 1) -> DataFrame:
+    """``key``, ``used`` and ``code``, log10 of the probability of a byte after the bytes before it, for each distinct key.
+
+    ``counts`` has keys as in ``byte_keys`` with ``n``, how often each occurs in the
+    corpus (0 for one that is only looked up), and ``used``; rows of a key are summed.
+    """
     ship_code()
-    found = training.select("text").mapInArrow(lambda it: _counted(it, lambda d, o: byte_keys(d, o, depth)), "key bigint, n bigint")
-    grams = saved(found.groupBy("key").agg(F.sum("n").alias("n")))
-    total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    each = F.explode(F.array(*(F.struct(F.lit(k).alias("level"), F.col("key").bitwiseAND(F.lit((1 << (8 * k + 8)) - 1)).alias("key")) for k in range(depth + 1))))
-    levels = saved(grams.select(each.alias("g"), "n").groupBy("g.level", "g.key").agg(F.sum("n").alias("n")))
-    levels = levels.withColumn("context", F.shiftright("key", 8))
-    enough = levels.groupBy("level", "context").agg(F.sum("n").alias("all")).where(F.col("all") * contexts >= total)
-    table = levels.join(enough, ["level", "context"]).select("level", "context", "key", "n").toPandas()
-    parts = []
-    for level in range(depth + 1):
-        own = table[table["level"] == level]
-        if level and own.empty:
-            break
-        parts.append((own["context"].to_numpy(np.uint64), (own["key"].to_numpy(np.int64) & 255), own["n"].to_numpy(float)))
-    return build_tree(parts, depth)
+    near = min(NEAR, depth)
+    context = F.shiftright("key", 8).bitwiseAND((1 << (8 * near)) - 1)
+    table = counts.withColumn("near", context).repartition(parts, "near").groupBy("near", "key")
+    table = saved(table.agg(F.sum("n").alias("n"), F.sum("used").alias("used")).select("key", "n", "used"))
+    names = ["id", "zeros", "ones", "code", "kept_zeros", "kept_ones"]
+
+    def up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n, _ = _part(batches)
+        for ids, zeros, ones, _, _ in _bits(keys, n, depth) if len(keys) else ():
+            _, (ids, *sums) = _weigh(ids, zeros, ones, depth - near + 1)
+            yield pa.record_batch([pa.array(x) for x in (ids.view(np.int64), *sums)], names)
+
+    sums = table.mapInArrow(up, "id bigint, " + ", ".join(f"{c} double" for c in names[1:]))
+    short = sums.groupBy("id").agg(*(F.sum(c).alias(c) for c in names[1:])).toArrow().sort_by("id")
+    short_ids, zeros, ones, *below = (short[c].to_numpy() for c in names)
+    short_ids = short_ids.astype(np.uint64)
+    state = (np.zeros(0),) * 3
+    if len(short_ids):
+        state = _blend(_weigh(short_ids, zeros, ones, near, tuple(below))[0], np.zeros(1), np.ones(1), np.full(1, 0.5))
+    shared = counts.sparkSession.sparkContext.broadcast((short_ids, *state))
+
+    def down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n, used = _part(batches)
+        if not len(keys):
+            return
+        short_ids, *state = shared.value
+        code = np.zeros(len(keys))
+        for ids, zeros, ones, index, is_one in _bits(keys, n, depth):
+            estimates, (ids, *_) = _weigh(ids, zeros, ones, depth - near + 1)
+            at = np.searchsorted(short_ids, ids)
+            one = _blend(estimates, *(x[at] for x in state))[2][index]
+            code += np.log10(np.where(is_one, one, 1 - one))
+        yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(used), pa.array(code)], ["key", "used", "code"])
+
+    return saved(table.mapInArrow(down, "key bigint, used bigint, code double"))
+
+
+class Lookup:
+    """Values of non-negative keys in a table at most half full; a key whose place is taken has the next free one."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.bits = max(1, int(2 * len(keys)).bit_length())
+        self.keys, self.values = np.full(1 << self.bits, -1, np.int64), np.zeros(1 << self.bits)
+        at = self._place(keys)
+        while len(keys):
+            free = self.keys[at] < 0
+            self.keys[at[free]] = keys[free]
+            put = self.keys[at] == keys
+            self.values[at[put]] = values[put]
+            keys, values, at = keys[~put], values[~put], self._next(at[~put])
+
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        return (mix(keys.view(np.uint64)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def _next(self, at: np.ndarray) -> np.ndarray:
+        return (at + 1) & ((1 << self.bits) - 1)
+
+    def __call__(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are known, and their values (0 for the others)."""
+        at = self._place(keys)
+        found = self.keys[at]
+        todo = np.flatnonzero((found != keys) & (found >= 0))
+        while len(todo):
+            at[todo] = self._next(at[todo])
+            found = self.keys[at[todo]]
+            todo = todo[(found != keys[todo]) & (found >= 0)]
+        known = self.keys[at] == keys
+        return known, np.where(known, self.values[at], 0.0)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH) -> DataFrame:
@@ -224,21 +265,31 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH) -> Dat
     """
     ship_code()
     sc = docs.sparkSession.sparkContext
-    tree = learn_tree(training, depth)
-    ends = training.count()
+    ends, size = training.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    size += docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+
+    def sequences(df: DataFrame) -> DataFrame:
+        return df.select("text").mapInArrow(lambda it: _counted(it, lambda d, o: byte_keys(d, o, depth)), "key bigint, n bigint")
+
+    none = F.lit(0).cast("bigint")
+    counts = sequences(training).select("key", "n", none.alias("used")).union(sequences(docs).select("key", none, "n"))
+    codes = code_bytes(counts, depth, 1 + size // PART_BYTES)
+    grade = F.floor(F.log2("used") * 16)
+    grades = sorted(codes.where("used > 0").groupBy(grade.alias("grade")).count().collect(), reverse=True)
+    room = np.cumsum([g["count"] for g in grades]) <= FREQUENT_BYTES
+    common = codes.where((F.col("used") > 0) & grade.isin([g["grade"] for g, fits in zip(grades, room, strict=True) if fits])).select("key", "code").toArrow()
     words = saved(training.select("text").mapInArrow(lambda it: _counted(it, word_keys), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")))
     distinct, total = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     distinct, total = distinct + (ends > 0), total + ends
     often = words.where(F.col("n") * FREQUENT >= total).orderBy("key").toPandas()
-    shared = sc.broadcast((tree.longer, tree.code, often["key"].to_numpy(np.int64), often["n"].to_numpy(np.int64)))
+    shared = sc.broadcast((Lookup(common["key"].to_numpy(), common["code"].to_numpy()), often["key"].to_numpy(np.int64), often["n"].to_numpy(np.int64)))
 
     others = [c for c in docs.columns if c != "text"]
-    measures = "n_bytes bigint, score double, n_tokens bigint, often_known bigint, often_score double, rare array<bigint>"
+    measures = "n_bytes bigint, often_code double, n_tokens bigint, often_known bigint, often_score double, rare array<bigint>, rare_bytes array<bigint>"
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*others).schema), measures])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        longer, code, keys, counts = shared.value
-        model = ContextTree(longer, code, depth)
+        lookup, keys, counts = shared.value
         value = np.log10(counts + 0.1)
         for batch in batches:
             for part, data, offsets in chunks(batch):
@@ -250,21 +301,29 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH) -> Dat
                 sums = np.concatenate([[0], np.cumsum(np.where(known, value[at], 0.0) if len(keys) else np.zeros(len(own)))])
                 so_far = np.concatenate([[0], np.cumsum(known)])
                 left = (first - so_far[first]).astype(np.int32)
+                coded = byte_keys(data, offsets, depth).view(np.int64)
+                begin = offsets + np.arange(len(offsets))  # each text is followed by its end
+                common, code = lookup(coded)
+                missing = np.concatenate([[0], np.cumsum(~common)])[begin].astype(np.int32)
                 columns = [
                     *(part.column(c) for c in others),
                     pa.array(np.diff(offsets)),
-                    pa.array(model.score(data, offsets)),
+                    pa.array(np.add.reduceat(code, begin[:-1])),
                     pa.array(np.diff(first) + 1),
                     pa.array(so_far[first[1:]] - so_far[first[:-1]]),
                     pa.array(sums[first[1:]] - sums[first[:-1]]),
                     pa.ListArray.from_arrays(pa.array(left), pa.array(own[~known])),
+                    pa.ListArray.from_arrays(pa.array(missing), pa.array(coded[~common])),
                 ]
-                yield pa.record_batch(columns, [*others, "n_bytes", "score", "n_tokens", "often_known", "often_score", "rare"])
+                yield pa.record_batch(columns, [*others, "n_bytes", "often_code", "n_tokens", "often_known", "often_score", "rare", "rare_bytes"])
 
     rows = saved(docs.select(*others, "text").mapInArrow(run, schema)).withColumn("_row", F.monotonically_increasing_id())
-    rare = rows.select("_row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("_row").agg(
-        F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("_sum")
+    rare = rows.select("_row", F.explode("rare").alias("key")).join(words, "key", "left").select(
+        "_row", F.col("n").isNotNull().cast("int").alias("known"), F.log10(F.coalesce("n", F.lit(0)) + 0.1).alias("value"), F.lit(0.0).alias("code")
     )
+    rare_bytes = rows.select("_row", F.explode("rare_bytes").alias("key")).join(codes, "key").select("_row", F.lit(0), F.lit(0.0), "code")
+    rare = rare.union(rare_bytes).groupBy("_row").agg(F.sum("known").alias("_known"), F.sum("value").alias("_sum"), F.sum("code").alias("_code"))
+    score = F.col("often_code") + F.coalesce("_code", F.lit(0.0))
     known = F.col("often_known") + F.coalesce("_known", F.lit(0)) + int(ends > 0)
     base = F.col("often_score") + F.coalesce("_sum", F.lit(0.0)) + float(np.log10(ends + 0.1)) - F.col("n_tokens") * float(np.log10(total + 0.1 * (distinct + 1)))
     return rows.join(rare, "_row", "left").select(
@@ -274,6 +333,6 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH) -> Dat
         known.cast("bigint").alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
-        (-F.col("score") / np.log10(2) / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
+        score.alias("score"),
+        (-score / np.log10(2) / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
     )

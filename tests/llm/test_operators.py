@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -148,10 +149,81 @@ def test_leaks_survive_replaced_words(spark, docs):
     assert decontamination.without_leaks(leaked, items).count() == leaked.count() - 1
 
 
-def test_context_tree_is_a_distribution_and_the_word_model_is_exact(docs, texts):
+def weighted_codes(counts, depth):
+    """log10 of each key's probability by the definition: every binary decision has a tree of contexts."""
+    seen = defaultdict(lambda: [0, 0])
+    children = defaultdict(set)
+    for key, n in counts.items():
+        byte, before = key & 255, tuple(key >> (8 * k) & 255 for k in range(1, depth + 1))
+        for bit in range(8):
+            for k in range(depth + 1):
+                seen[bit, byte >> (8 - bit), before[:k]][byte >> (7 - bit) & 1] += n
+                if k:
+                    children[bit, byte >> (8 - bit), before[: k - 1]].add(before[:k])
+
+    def kt(z, o):
+        return math.lgamma(z + 0.5) + math.lgamma(o + 0.5) - math.lgamma(z + o + 1) - math.log(math.pi)
+
+    @functools.cache
+    def node(bit, prefix, context):
+        """Code of all that was seen, weight of this depth, its estimate and that of the branches left out."""
+        z, o = seen[bit, prefix, context]
+        own = (o + 0.5) / (z + o + 1)
+        if len(context) == depth:
+            return kt(z, o), 1.0, own, own
+        kept = [c for c in children[bit, prefix, context] if sum(seen[bit, prefix, c]) >= 2]
+        left = [x - sum(seen[bit, prefix, c][b] for c in kept) for b, x in enumerate((z, o))]
+        other = sum(node(bit, prefix, c)[0] for c in kept) + kt(*left)
+        total = np.logaddexp(kt(z, o), other) - math.log(2)
+        return total, math.exp(kt(z, o) - math.log(2) - total), own, (left[1] + own) / (sum(left) + 1)
+
+    out = {}
+    for key in counts:
+        byte, before, code = key & 255, tuple(key >> (8 * k) & 255 for k in range(1, depth + 1)), 0
+        for bit in range(8):
+            one, sure, left = 0.5, 0.0, 1.0
+            for k in range(depth + 1):
+                if sum(seen[bit, byte >> (8 - bit), before[:k]]) < 2:
+                    break
+                _, stop, own, rest = node(bit, byte >> (8 - bit), before[:k])
+                sure, left = sure + left * stop * own, left * (1 - stop)
+                one = sure + left * rest
+            code += math.log10(one if byte >> (7 - bit) & 1 else 1 - one)
+        out[key] = code
+    return out
+
+
+@pytest.mark.parametrize("depth", [2, 5])
+def test_byte_codes_follow_the_definition_and_are_distributions(spark, depth):
+    data = np.frombuffer((prose(6, 60) + " " + prose(6, 25)).encode(), np.uint8)
+    counts = Counter(context_tree.byte_keys(data, np.array([0, len(data)]), depth).tolist())
+    contexts = [*{k >> 8 for k in counts}][:6] + [0x0102030405 & ((1 << 8 * depth) - 1)]
+    for context in contexts:
+        for byte in range(256):
+            counts[context << 8 | byte] += 0
+    table = spark.createDataFrame([(k, n, 1) for k, n in counts.items()], "key bigint, n bigint, used bigint")
+    got = {r.key: r.code for r in context_tree.code_bytes(table, depth, 5).collect()}
+    assert got == pytest.approx(weighted_codes(counts, depth))
+    for context in contexts:
+        assert sum(10 ** got[context << 8 | byte] for byte in range(256)) == pytest.approx(1)
+
+
+def test_what_a_large_corpus_holds_a_few_times_is_learned(spark):
+    rows = [(k, "the same common words again and again " * 800) for k in range(30)] + [(k, prose(k % 20, 40)) for k in range(40, 100)]
+    training = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert all(r.bits_per_byte < 1.5 for r in context_tree.score_texts(training.where("doc_id >= 80"), training).collect())
+
+
+@pytest.mark.parametrize("most", [500, 0])
+def test_joined_and_looked_up_sequences_give_the_same_scores(docs, monkeypatch, most):
+    few = docs.select("doc_id", "text")
+    want = {r.doc_id: r.score for r in context_tree.score_texts(few, few).collect()}
+    monkeypatch.setattr(context_tree, "FREQUENT_BYTES", most)
+    assert {r.doc_id: r.score for r in context_tree.score_texts(few, few).collect()} == pytest.approx(want)
+
+
+def test_context_tree_scores_and_the_word_model_is_exact(docs, texts):
     training = docs.where("doc_id % 4 > 0")
-    tree = context_tree.learn_tree(training, 3)
-    assert np.allclose((10.0 ** tree.code.astype(float)).sum(1), 1, atol=1e-4)
     tokens = {k: [*WORD.findall(t or ""), 0] for k, t in texts.items()}
     count = Counter(w for k, ws in tokens.items() if k % 4 for w in ws)
     total, distinct = sum(count.values()), len(count)
