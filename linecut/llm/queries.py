@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from linecut.llm import (
     context_tree,
     decontamination,
+    filter_audit,
     licenses,
+    line_dedup,
     line_quality,
     mixing,
     near_duplicates,
     repeated_passages,
     sharding,
+    source_divergence,
     toxicity,
 )
 from linecut.sources.tables import read_table
@@ -70,3 +73,19 @@ def text_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, sf_dir, "documents"), percent=85)
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five filters remove from each source, alone and in every order."""
+    return filter_audit.audit_filters(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def common_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without lines that three or more documents share."""
+    kept = line_dedup.drop_common_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("clean_text", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return source_divergence.source_divergence(read_table(spark, sf_dir, "documents"))
