@@ -37,6 +37,7 @@ FREQUENT_BYTES = 500_000
 FREQUENT = 1 << 17
 #: Distinct items a task gathers before it hands them on.
 GATHERED = 4_000_000
+RESULTS = ("n_bytes", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 
 
 def padded(data: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,8 +186,8 @@ def code_bytes(counts: DataFrame, depth: int = DEPTH, parts: int = 1) -> DataFra
     ship_code()
     near = min(NEAR, depth)
     context = F.shiftright("key", 8).bitwiseAND((1 << (8 * near)) - 1)
-    table = counts.withColumn("near", context).repartition(parts, "near").groupBy("near", "key")
-    table = saved(table.agg(F.sum("n").alias("n"), F.sum("used").alias("used")).select("key", "n", "used"))
+    table = counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("used").alias("used"))
+    table = saved(table.repartition(parts, context).select("key", "n", "used"))
     names = ["id", "zeros", "ones", "code", "kept_zeros", "kept_ones"]
 
     def up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,37 +221,42 @@ def code_bytes(counts: DataFrame, depth: int = DEPTH, parts: int = 1) -> DataFra
     return saved(table.mapInArrow(down, "key bigint, used bigint, code double"))
 
 
-class Lookup:
-    """Values of non-negative keys in a table at most half full; a key whose place is taken has the next free one."""
+def _next(at: np.ndarray, size: int) -> np.ndarray:
+    return (at + 1) & (size - 1)
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.bits = max(1, int(2 * len(keys)).bit_length())
-        self.keys, self.values = np.full(1 << self.bits, -1, np.int64), np.zeros(1 << self.bits)
-        at = self._place(keys)
-        while len(keys):
-            free = self.keys[at] < 0
-            self.keys[at[free]] = keys[free]
-            put = self.keys[at] == keys
-            self.values[at[put]] = values[put]
-            keys, values, at = keys[~put], values[~put], self._next(at[~put])
 
-    def _place(self, keys: np.ndarray) -> np.ndarray:
-        return (mix(keys.view(np.uint64)) >> np.uint64(64 - self.bits)).astype(np.int64)
+def _place(keys: np.ndarray, size: int) -> np.ndarray:
+    return (mix(keys.view(np.uint64)) >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
-    def _next(self, at: np.ndarray) -> np.ndarray:
-        return (at + 1) & ((1 << self.bits) - 1)
 
-    def __call__(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys are known, and their values (0 for the others)."""
-        at = self._place(keys)
-        found = self.keys[at]
-        todo = np.flatnonzero((found != keys) & (found >= 0))
-        while len(todo):
-            at[todo] = self._next(at[todo])
-            found = self.keys[at[todo]]
-            todo = todo[(found != keys[todo]) & (found >= 0)]
-        known = self.keys[at] == keys
-        return known, np.where(known, self.values[at], 0.0)
+def lookup_table(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative keys and their values in a table at most half full; a key whose place is taken has the next free one.
+
+    The table is two plain arrays, so tasks can read it wherever they run.
+    """
+    size = 1 << max(1, int(2 * len(keys)).bit_length())
+    table, held = np.full(size, -1, np.int64), np.zeros(size)
+    at = _place(keys, size)
+    while len(keys):
+        free = table[at] < 0
+        table[at[free]] = keys[free]
+        put = table[at] == keys
+        held[at[put]] = values[put]
+        keys, values, at = keys[~put], values[~put], _next(at[~put], size)
+    return table, held
+
+
+def look_up(table: np.ndarray, held: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys are known, and their values (0 for the others)."""
+    at = _place(keys, len(table))
+    found = table[at]
+    todo = np.flatnonzero((found != keys) & (found >= 0))
+    while len(todo):
+        at[todo] = _next(at[todo], len(table))
+        found = table[at[todo]]
+        todo = todo[(found != keys[todo]) & (found >= 0)]
+    known = table[at] == keys
+    return known, np.where(known, held[at], 0.0)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH) -> DataFrame:
@@ -262,6 +268,7 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH) -> Dat
     probability (c + 0.1) / (N + 0.1 (V + 1)), c being its count, N all tokens and V
     distinct ones in ``training``: ``n_tokens``, ``n_known`` (c > 0), ``train_tokens``
     (N) and ``base_score`` (sum of log10). Every row gives one row; null texts are empty.
+    Columns of ``docs`` named like a result are replaced.
     """
     ship_code()
     sc = docs.sparkSession.sparkContext
@@ -282,14 +289,14 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH) -> Dat
     distinct, total = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     distinct, total = distinct + (ends > 0), total + ends
     often = words.where(F.col("n") * FREQUENT >= total).orderBy("key").toPandas()
-    shared = sc.broadcast((Lookup(common["key"].to_numpy(), common["code"].to_numpy()), often["key"].to_numpy(np.int64), often["n"].to_numpy(np.int64)))
+    shared = sc.broadcast((lookup_table(common["key"].to_numpy(), common["code"].to_numpy()), often["key"].to_numpy(np.int64), often["n"].to_numpy(np.int64)))
 
-    others = [c for c in docs.columns if c != "text"]
+    others = [c for c in docs.columns if c.lower() not in {"text", *RESULTS}]
     measures = "n_bytes bigint, often_code double, n_tokens bigint, often_known bigint, often_score double, rare array<bigint>, rare_bytes array<bigint>"
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*others).schema), measures])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, keys, counts = shared.value
+        table, keys, counts = shared.value
         value = np.log10(counts + 0.1)
         for batch in batches:
             for part, data, offsets in chunks(batch):
@@ -303,7 +310,7 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH) -> Dat
                 left = (first - so_far[first]).astype(np.int32)
                 coded = byte_keys(data, offsets, depth).view(np.int64)
                 begin = offsets + np.arange(len(offsets))  # each text is followed by its end
-                common, code = lookup(coded)
+                common, code = look_up(*table, coded)
                 missing = np.concatenate([[0], np.cumsum(~common)])[begin].astype(np.int32)
                 columns = [
                     *(part.column(c) for c in others),

@@ -25,7 +25,7 @@ from linecut.session import ship_code
 #: Cyrillic and Greek letters that look like Latin ones.
 HOMOGLYPHS = {"а": "a", "в": "b", "е": "e", "ё": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "т": "t", "у": "y",
               "х": "x", "і": "i", "ї": "i", "ј": "j", "ѕ": "s", "ԁ": "d", "α": "a", "β": "b", "ε": "e", "η": "n", "ι": "i", "κ": "k",
-              "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x", "ı": "i"}
+              "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x", "ı": "i"}
 #: Digits and signs used for letters. The letter l joins 1 and i, which are used for each other.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "l": "i"}
 #: Characters that split words invisibly.
@@ -34,7 +34,9 @@ INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "circus clown", "pathetic fallacy", "worthless cheque", "pond scum")
 #: At most so many labelled documents are read to learn from, chosen by hash.
 MOST_LABELLED = 20_000
+#: Lengths of word beginnings that an entry may have. Shorter words are entries only as a whole.
 PREFIXES = range(4, 9)
+SHORT_WORDS = range(2, 4)
 
 _TABLE = {i: " " for i in range(128) if not chr(i).isalnum()}
 _TABLE |= {ord(c): " " for c in "«»“”„‘’…–—·•\u0085\u00a0\u2028\u2029"}
@@ -49,7 +51,10 @@ def fold(text: str | None) -> str:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Folded word beginnings with their weights, and how a normalised sum becomes a probability."""
+    """Folded word beginnings with their weights, and how a normalised sum becomes a probability.
+
+    A whole word ends with a space. The offset is negative, so that a text without any of them is not toxic.
+    """
 
     weights: dict[str, float]
     slope: float = 1.0
@@ -94,7 +99,7 @@ def is_held_out(folds: int, doc_id: str = "doc_id") -> Column:
 
 def _beginnings(text: str) -> set[str]:
     words = set(fold(text).split())
-    return {w[:k] for w in words for k in PREFIXES if len(w) >= k}
+    return {w[:k] for w in words for k in PREFIXES if len(w) >= k} | {f"{w} " for w in words if len(w) in SHORT_WORDS}
 
 
 def choose_entries(toxic: list[set[str]], weights: dict[str, float], least: int) -> dict[str, float]:
@@ -122,16 +127,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED
     """A model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most about ``most`` labelled documents are read. Rows without an id, text or
-    label don't count, and equal texts count once. Without toxic examples the
-    lexicon is empty and nothing is toxic.
+    label don't count. Equal texts count once, as toxic if one of their labels says so.
+    Without toxic examples, or words that tell them from others, the lexicon is empty
+    and nothing is toxic.
     """
     ship_code()
     marks = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     share = min(1.0, most / max(1, marks.count()))
     chosen = marks.where(F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = saved(
-        docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("text", "toxic").dropDuplicates(["text"])
-    )
+    labelled = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+    sample = saved(labelled.groupBy("text").agg(F.max((F.col("toxic") == 1).cast("int")).alias("toxic")))
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     if not bad:
@@ -150,14 +155,17 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED
     totals = sample.mapInArrow(count, "p string, bad bigint, good bigint").groupBy("p").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     weight = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
     least = max(3, bad // 100)
-    telling = totals.where(F.col("bad") >= least).select("p", weight.alias("w")).where("w > 2.5").orderBy(F.desc("w"), "p").limit(20_000)
+    telling = totals.where(F.col("bad") >= least).select("p", weight.alias("w")).where("w > 2.5")
     weights = {r["p"]: r["w"] for r in telling.collect()}
     toxic = [{p for p in _beginnings(r["text"]) if p in weights} for r in sample.where("toxic = 1").select("text").toLocalIterator()]
     lexicon = choose_entries(toxic, weights, max(3, bad // 200))
+    if not lexicon:
+        return ToxicityModel({})
 
-    points = score_texts(sample, ToxicityModel(lexicon), ["toxic"]).select("evidence", "toxic").collect()
-    slope, offset = _logistic(np.array([r["evidence"] for r in points]), np.array([r["toxic"] == 1 for r in points], float))
-    return ToxicityModel(lexicon, slope, offset)
+    points = score_texts(sample, ToxicityModel(lexicon), ["toxic"]).select("evidence", "toxic").toPandas()
+    points = points.sort_values(["evidence", "toxic"])  # sums then come out the same in any partitioning
+    slope, offset = _logistic(points["evidence"].to_numpy(), points["toxic"].to_numpy(float))
+    return ToxicityModel(lexicon, slope, min(offset, -0.1)) if slope > 0 else ToxicityModel({})
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
