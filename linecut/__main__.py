@@ -3,14 +3,15 @@
     python -m linecut list
     python -m linecut run count_state_customers --tables /data/feed
     python -m linecut text /data/landing/*.txt --layout standard --where state=NY --count
-    python -m linecut text /data/landing --layout standard --load
+    python -m linecut text /data/landing --layout standard --load   # again after a stop: every line once
     python -m linecut run malformed_lines --tables /data/feed --output /data/reports/malformed --format parquet
 
 Without ``--output`` the first rows are shown; with it the whole result is
 written (Parquet or headerless exact-round-trip CSV). Spark settings come from
 the usual places (``spark-submit --conf``, ``spark-defaults.conf``); jobs that
 write intermediate files use ``spark.checkpoint.dir``. Loads take their database from
-the environment (``CUSTOMER_DB_URL``, ``_USER``, ``_PASSWORD``, ``_DRIVER``).
+the environment (``CUSTOMER_DB_URL``, ``_USER``, ``_PASSWORD``, ``_DRIVER``). ``--load`` needs
+PostgreSQL or SQLite (``sqlite:PATH``); ``--append`` works with any JDBC database.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ from linecut.plans import (
     streams,
     target,
 )
-from linecut.plans.text_files import text_file_report
+from linecut.plans.text_files import load_text_files, text_file_report
+from linecut.sinks.bulk import loader_from_env
 from linecut.sinks.jdbc import JdbcTarget, jdbc_append
 from linecut.sources.fixed_width import read_fixed_width
 
@@ -57,13 +59,17 @@ def text_records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     layout = PRESETS[args.layout]
     if args.report:
         return text_file_report(spark, args.paths, layout)
+    if args.load:
+        loader = loader_from_env(layout.names)
+        loader.create_table()
+        return load_text_files(spark, args.paths, layout, loader, args.run)
     records = read_fixed_width(spark, args.paths, layout)
     for condition in args.where:
         field, value = condition.split("=", 1)
         records = records.where(F.col(field) == F.lit(value))
-    if args.load:
+    if args.append:
         jdbc_append(records, JdbcTarget.from_env(), max_connections=8)
-    return records.agg(F.count(F.lit(1)).alias("records")) if args.count or args.load else records
+    return records.agg(F.count(F.lit(1)).alias("records")) if args.count or args.append else records
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -78,7 +84,9 @@ def main(argv: list[str] | None = None) -> int:
     text.add_argument("--layout", choices=sorted(PRESETS), default="standard")
     text.add_argument("--where", action="append", default=[], metavar="FIELD=VALUE", help="keep records with this value")
     text.add_argument("--count", action="store_true", help="only count the records")
-    text.add_argument("--load", action="store_true", help="append the records to the database table")
+    text.add_argument("--load", action="store_true", help="load every line into the database table once, in batches; a stopped load can be started again")
+    text.add_argument("--run", default="text files", help="name of the load; under another name the same files are loaded again")
+    text.add_argument("--append", action="store_true", help="append the records to the database table, each time anew")
     text.add_argument("--report", action="store_true", help="size, records and NY customers of each file")
     for command in (run, text):
         command.add_argument("--output", help="write the whole result here instead of showing rows")

@@ -1,4 +1,4 @@
-"""Reports on customer text files as they were delivered, before anything is loaded."""
+"""Jobs that start from customer text files as they were delivered: a report, and a load that can be started again."""
 
 from __future__ import annotations
 
@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecut.layout import Layout
-from linecut.sources.fixed_width import parse_lines
+from linecut.session import new_run_dir
+from linecut.sinks.bulk import load_batches
+from linecut.sources.fixed_width import parse_lines, read_text_lines, same_splits, text_lines
+
+BATCH_SIZE = 20_000
 
 
 def text_file_report(
@@ -20,8 +24,7 @@ def text_file_report(
     ends a line. ``labels`` names columns that Spark takes from folders like
     ``sender=a``; they are kept. A file without any line has no row.
     """
-    lines = spark.read.option("lineSep", "\n").text([paths] if isinstance(paths, str) else list(paths))
-    lines = lines.withColumn("value", F.make_valid_utf8("value")).select(
+    lines = text_lines(spark, paths).select(
         *labels, F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"), "value"
     )
     records = parse_lines(lines, layout, keep=(*labels, "path", "bytes"))
@@ -30,3 +33,33 @@ def text_file_report(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("state") == F.lit(state)).alias("ny_count"),
     )
+
+
+def load_text_files(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    layout: Layout,
+    loader,
+    run: str = "text files",
+    size: int = BATCH_SIZE,
+    connections: int = 32,
+) -> DataFrame:
+    """Load every line of text files into the loader's table once, however often the load is stopped and started again.
+
+    A batch is ``size`` consecutive lines of one file, parsed by ``layout`` without
+    zero-fill, blank and malformed lines included. Its rows and the record that it is
+    loaded are committed together. A load that is started again reads the files anew and
+    skips the batches on record, so it also takes in files that have arrived since. A file is
+    known by its path: to load it a second time, name another ``run``. If a loaded
+    file has changed, the load fails and says in which batch.
+
+    Lines are shuffled once, to bring each batch together. Returns a row for each batch
+    of the files: ``file_name``, ``batch_id``, ``first_row`` and ``row_count``.
+    """
+    report = f"{new_run_dir(spark, 'text-load')}/report"
+    with same_splits(spark):
+        lines = read_text_lines(spark, paths, with_line_no=True)
+        batched = lines.withColumn("batch_id", F.floor((F.col("line_no") - 1) / size).cast("bigint"))
+        rows = parse_lines(batched, layout, fill=False, keep=("file_name", "batch_id"))
+        batches = load_batches(rows, ["file_name", "batch_id"], layout.names, loader, report, run, connections)
+    return batches.select("file_name", "batch_id", (F.col("batch_id") * size).alias("first_row"), "row_count")

@@ -93,15 +93,6 @@ def ship_code() -> None:
     cloudpickle.register_pickle_by_value(linecut)
 
 
-def local_path(path: str) -> str | None:
-    """The filesystem path for a local location (plain or ``file:``), else None."""
-    if path.startswith("file:"):
-        return "/" + path[len("file:"):].lstrip("/")
-    if "://" not in path:
-        return path
-    return None
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any store that Spark can reach."""
     sc = spark.sparkContext

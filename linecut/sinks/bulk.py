@@ -14,12 +14,14 @@ Both return a report that is written once and read back, so looking at the
 report twice never loads twice. Every batch is recorded in a table beside the
 target, in the transaction of its rows. A batch on record is not loaded again, so
 retried tasks and a load started again under the same ``run`` name load every
-batch once; another name appends the rows anew.
+batch once; another name appends the rows anew. The record holds a checksum, so a
+batch that has other rows by then fails the load instead of being skipped.
 
 Loaders are small picklable objects with ``load_frame(pandas.DataFrame, batch) -> int``
-and ``load_csv(bytes, batch) -> int``, where ``batch`` is the batch's name on record. :class:`SqliteLoader` targets a SQLite file
-(local runs and tests); :class:`PostgresCopyLoader` uses psycopg2's COPY when
-that driver is installed.
+and ``load_csv(bytes, batch) -> int``, where ``batch`` is the batch's name on record,
+and ``claim(name, version) -> version``, which lets one of several loads at once decide
+something for all. :class:`SqliteLoader` targets a SQLite file (local runs and tests);
+:class:`PostgresCopyLoader` uses psycopg2's COPY when that driver is installed.
 """
 
 from __future__ import annotations
@@ -27,10 +29,11 @@ from __future__ import annotations
 import csv
 import io
 import json
-import shutil
+import os
 import sqlite3
 import urllib.parse
 import uuid
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -38,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from linecut.session import local_path, ship_code
+from linecut.session import ship_code
 from linecut.sinks.csv import NULL_MARKER, write_csv
 
 
@@ -55,6 +58,20 @@ def _csv_to_records(data: bytes, null_marker: str) -> list[tuple]:
     return [tuple(None if v == null_marker else v for v in row) for row in reader]
 
 
+def rows_checksum(records: list[tuple]) -> int:
+    """A number that depends on the rows of a batch, whatever their order."""
+    texts = ("\x1f".join("\x00" if v is None else str(v) for v in r) for r in records)
+    return sum(zlib.crc32(t.encode("utf-8")) for t in texts)
+
+
+def _same_rows(batch: str, known: tuple[int, int], checksum: int) -> int:
+    """The row count on record, if the record is about these rows."""
+    row_count, recorded = known
+    if recorded != checksum:
+        raise ValueError(f"batch {batch} is on record with other rows; load changed input under another run name")
+    return row_count
+
+
 class SqliteLoader:
     """Loads batches into a table of a SQLite database file.
 
@@ -75,19 +92,21 @@ class SqliteLoader:
         cols = ", ".join(f'"{c}" TEXT' for c in self.columns)
         with self._connect() as con:
             con.execute(f'CREATE TABLE IF NOT EXISTS "{self.table}" ({cols})')
-            con.execute(f'CREATE TABLE IF NOT EXISTS "{self.table}_batches" (batch TEXT PRIMARY KEY, row_count INTEGER)')
+            con.execute(f'CREATE TABLE IF NOT EXISTS "{self.table}_batches" (batch TEXT PRIMARY KEY, row_count INTEGER, checksum INTEGER)')
+            con.execute(f'CREATE TABLE IF NOT EXISTS "{self.table}_claims" (name TEXT PRIMARY KEY, version TEXT)')
 
     def _insert(self, records: list[tuple], batch: str) -> int:
         marks = ", ".join("?" for _ in self.columns)
         names = ", ".join(f'"{c}"' for c in self.columns)
+        checksum = rows_checksum(records)
         con = self._connect()
         try:
             con.execute("BEGIN IMMEDIATE")
-            known = con.execute(f'SELECT row_count FROM "{self.table}_batches" WHERE batch = ?', [batch]).fetchone()
+            known = con.execute(f'SELECT row_count, checksum FROM "{self.table}_batches" WHERE batch = ?', [batch]).fetchone()
             if known:
-                return known[0]
+                return _same_rows(batch, known, checksum)
             con.executemany(f'INSERT INTO "{self.table}" ({names}) VALUES ({marks})', records)
-            con.execute(f'INSERT INTO "{self.table}_batches" VALUES (?, ?)', [batch, len(records)])
+            con.execute(f'INSERT INTO "{self.table}_batches" VALUES (?, ?, ?)', [batch, len(records), checksum])
             con.commit()
         finally:
             con.close()
@@ -100,6 +119,15 @@ class SqliteLoader:
     def load_csv(self, data: bytes, batch: str) -> int:
         return self._insert(_csv_to_records(data, self.null_marker), batch)
 
+    def claim(self, name: str, version: str) -> str:
+        """The version on record for ``name``: the one given, unless another load was first."""
+        con = self._connect()
+        try:
+            con.execute(f'INSERT OR IGNORE INTO "{self.table}_claims" VALUES (?, ?)', [name, version])
+            return con.execute(f'SELECT version FROM "{self.table}_claims" WHERE name = ?', [name]).fetchone()[0]
+        finally:
+            con.close()
+
     def rows(self) -> list[tuple]:
         names = ", ".join(f'"{c}"' for c in self.columns)
         con = self._connect()
@@ -112,30 +140,61 @@ class SqliteLoader:
 class PostgresCopyLoader:
     """Loads batches with PostgreSQL's ``COPY ... FROM STDIN (FORMAT csv)``.
 
-    Needs the psycopg2 driver on the executors. Each call is one transaction. The
-    table ``<table>_batches`` (``batch`` text primary key, ``row_count`` bigint) must exist.
+    Needs the psycopg2 driver on the executors. Each call is one transaction.
     """
 
-    def __init__(self, dsn: str, table: str = "customer_data", columns: Sequence[str] = (), null_marker: str = NULL_MARKER):
+    def __init__(
+        self, dsn: str, table: str = "customer_data", columns: Sequence[str] = (), null_marker: str = NULL_MARKER, user: str | None = None, password: str | None = None
+    ):
         self.dsn = dsn
+        self.login = {k: v for k, v in (("user", user), ("password", password)) if v is not None}
         self.table = table
         self.columns = list(columns)
         self.null_marker = null_marker
 
-    def load_csv(self, data: bytes, batch: str) -> int:
+    def _connect(self):
         import psycopg2
 
+        return psycopg2.connect(self.dsn, **self.login)
+
+    def create_table(self) -> None:
+        """The table, its record of batches and its claims, where they are missing."""
+        cols = ", ".join(f'"{c}" text' for c in self.columns)
+        con = self._connect()
+        try:
+            with con.cursor() as cur:
+                cur.execute(f'CREATE TABLE IF NOT EXISTS "{self.table}" ({cols})')
+                cur.execute(f'CREATE TABLE IF NOT EXISTS "{self.table}_batches" (batch text PRIMARY KEY, row_count bigint, checksum bigint)')
+                cur.execute(f'CREATE TABLE IF NOT EXISTS "{self.table}_claims" (name text PRIMARY KEY, version text)')
+            con.commit()
+        finally:
+            con.close()
+
+    def claim(self, name: str, version: str) -> str:
+        """The version on record for ``name``: the one given, unless another load was first."""
+        con = self._connect()
+        try:
+            with con.cursor() as cur:
+                cur.execute(f'INSERT INTO "{self.table}_claims" VALUES (%s, %s) ON CONFLICT DO NOTHING', [name, version])
+                con.commit()
+                cur.execute(f'SELECT version FROM "{self.table}_claims" WHERE name = %s', [name])
+                return cur.fetchone()[0]
+        finally:
+            con.close()
+
+    def load_csv(self, data: bytes, batch: str) -> int:
         cols = ", ".join(f'"{c}"' for c in self.columns)
         marker = self.null_marker.replace("'", "''")
         sql = f'COPY "{self.table}" ({cols}) FROM STDIN WITH (FORMAT csv, NULL \'{marker}\')'
-        con = psycopg2.connect(self.dsn)
+        checksum = rows_checksum(_csv_to_records(data, self.null_marker))
+        con = self._connect()
         try:
             with con.cursor() as cur:
                 # Another attempt at the same batch waits here until this one has ended.
-                cur.execute(f'INSERT INTO "{self.table}_batches" (batch) VALUES (%s) ON CONFLICT DO NOTHING', [batch])
+                cur.execute(f'INSERT INTO "{self.table}_batches" (batch, checksum) VALUES (%s, %s) ON CONFLICT DO NOTHING', [batch, checksum])
                 if cur.rowcount == 0:
-                    cur.execute(f'SELECT row_count FROM "{self.table}_batches" WHERE batch = %s', [batch])
-                    return cur.fetchone()[0]
+                    cur.execute(f'SELECT row_count, checksum FROM "{self.table}_batches" WHERE batch = %s', [batch])
+                    return _same_rows(batch, cur.fetchone(), checksum)
                 cur.copy_expert(sql, io.BytesIO(data))
                 loaded = cur.rowcount
                 cur.execute(f'UPDATE "{self.table}_batches" SET row_count = %s WHERE batch = %s', [loaded, batch])
@@ -148,18 +207,39 @@ class PostgresCopyLoader:
         return self.load_csv(_frame_to_csv(rows[self.columns], self.null_marker), batch)
 
 
+def loader_from_env(columns: Sequence[str], prefix: str = "CUSTOMER_DB_", table: str = "customer_data"):
+    """A loader for the database that ``<prefix>URL`` names, with ``USER``, ``PASSWORD`` and ``TABLE`` where set.
+
+    The URL is ``postgresql://...``, also with ``jdbc:`` in front, or ``sqlite:PATH``.
+    """
+    url = os.environ.get(f"{prefix}URL", "")
+    table = os.environ.get(f"{prefix}TABLE", table)
+    if url.startswith("sqlite:"):
+        return SqliteLoader(url.removeprefix("sqlite:"), table, columns)
+    if url.removeprefix("jdbc:").startswith("postgresql:"):
+        login = {"user": os.environ.get(f"{prefix}USER"), "password": os.environ.get(f"{prefix}PASSWORD")}
+        return PostgresCopyLoader(url.removeprefix("jdbc:"), table, columns, **login)
+    raise RuntimeError(f"{prefix}URL must name a PostgreSQL or SQLite database for a load in batches")
+
+
 def batch_name(run: str, values: Sequence) -> str:
     """The name under which a batch is on record."""
     return json.dumps([run, *map(str, values)])
 
 
 def load_batches(
-    df: DataFrame, batch_cols: Sequence[str], data_cols: Sequence[str], loader, report_path: str, run: str | None = None
+    df: DataFrame,
+    batch_cols: Sequence[str],
+    data_cols: Sequence[str],
+    loader,
+    report_path: str,
+    run: str | None = None,
+    connections: int | None = None,
 ) -> DataFrame:
     """Load each batch group in one transaction; return the report ``batch_cols + row_count``.
 
     A batch group is bounded by the batch size, so one group never holds an
-    unbounded share of the data.
+    unbounded share of the data. At most ``connections`` are open at a time.
     """
     ship_code()
     spark = df.sparkSession
@@ -175,7 +255,10 @@ def load_batches(
         out["row_count"] = [loaded]
         return pd.DataFrame(out)
 
-    report = df.select(*keys, *cols).groupBy(*keys).applyInPandas(load_group, schema)
+    rows = df.select(*keys, *cols)
+    if connections:
+        rows = rows.repartition(connections, *keys)  # the grouping below needs no other shuffle
+    report = rows.groupBy(*keys).applyInPandas(load_group, schema)
     report.write.mode("errorifexists").parquet(report_path)
     return spark.read.parquet(report_path)
 
@@ -190,28 +273,11 @@ def stage_batches(df: DataFrame, batch_cols: Sequence[str], data_cols: Sequence[
     write_csv(staged, staging_dir, mode="errorifexists", partition_by=tuple(batch_cols))
 
 
-def _read(path: str) -> bytes:
-    local = local_path(path)
-    if local is not None:
-        with open(local, "rb") as fh:
-            return fh.read()
-    from pyarrow import fs
-
-    filesystem, inner = fs.FileSystem.from_uri(path)
-    with filesystem.open_input_stream(inner) as fh:
-        return fh.read()
-
-
-def remove_staging(path: str) -> None:
+def remove_staging(spark: SparkSession, path: str) -> None:
     """Remove a staging folder; only for folders the caller created in this run."""
-    local = local_path(path)
-    if local is not None:
-        shutil.rmtree(local, ignore_errors=True)
-        return
-    from pyarrow import fs
-
-    filesystem, inner = fs.FileSystem.from_uri(path)
-    filesystem.delete_dir(inner)
+    sc = spark.sparkContext
+    place = sc._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(sc._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def _partition_values(path: str, names: Sequence[str]) -> dict[str, str]:
@@ -225,15 +291,15 @@ def _partition_values(path: str, names: Sequence[str]) -> dict[str, str]:
 
 
 def load_staged(
-    spark: SparkSession, staging_dir: str, batch_fields: StructType, loader, report_path: str, tasks: int | None = None, run: str | None = None
+    spark: SparkSession, staging_dir: str, batch_fields: StructType, loader, report_path: str, run: str | None = None
 ) -> DataFrame:
     """Load every staged batch file in its own transaction and return the
     materialised report (the batch key fields plus ``row_count``). Staged files
     are left in place, so a retried task can always reread its file; the caller
     that staged them removes them once the report is written.
 
-    Only the file list is distributed; each task opens its files one at a
-    time, so memory holds one batch at most.
+    Spark reads the files, so they can lie on any store that it knows. A task gets a
+    few of them at a time (``spark.sql.execution.arrow.maxBytesPerBatch``).
     """
     ship_code()
     files = (
@@ -241,10 +307,8 @@ def load_staged(
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .load(staging_dir)
-        .select("path")
+        .select("path", "content")
     )
-    if tasks:
-        files = files.repartition(tasks)
     names = [f.name for f in batch_fields.fields]
     run = run or uuid.uuid4().hex
     schema = StructType([*[StructField(n, StringType(), True) for n in names], StructField("row_count", LongType(), False)])
@@ -252,9 +316,9 @@ def load_staged(
     def load_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for path in batch["path"]:
+            for path, content in zip(batch["path"], batch["content"], strict=True):
                 values = _partition_values(path, names)
-                loaded = loader.load_csv(_read(path), batch_name(run, [values.get(n) for n in names]))
+                loaded = loader.load_csv(bytes(content), batch_name(run, [values.get(n) for n in names]))
                 out.append({**{n: values.get(n) for n in names}, "row_count": loaded})
             yield pd.DataFrame(out, columns=[*names, "row_count"])
 

@@ -10,13 +10,15 @@ not use and pushes filters on them next to the scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecut.functions.text import clean_line, slice_chars, strip_ws, zero_fill
 from linecut.layout import Layout
+from linecut.operators.small_join import join_counted
 
 
 def field_columns(line: Column, layout: Layout, fill: bool = True) -> list[Column]:
@@ -50,38 +52,58 @@ def parse_lines(
     return cleaned.select(*[F.col(k) for k in keep], *field_columns(F.col("_line"), layout, fill))
 
 
+@contextmanager
+def same_splits(spark: SparkSession) -> Iterator[None]:
+    """Files are split alike by all jobs inside, even if executors come or go in between."""
+    key = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(key, None)
+    if before is None:
+        spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+
+
+def text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Lines of text files in the column ``value``. Only a line feed ends a line."""
+    lines = spark.read.option("lineSep", "\n").text([paths] if isinstance(paths, str) else list(paths))
+    return lines.withColumn("value", F.make_valid_utf8("value"))
+
+
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str], with_line_no: bool = False) -> DataFrame:
     """Lines of text files with the file each came from.
 
     Blank lines are kept, and bytes that aren't UTF-8 become one U+FFFD each, so that
-    later fields keep their places; LF, CRLF and CR line ends are accepted. Columns:
+    later fields keep their places. Only a line feed ends a line; a carriage return
+    before it stays in ``value`` and is dropped by :func:`parse_lines`. Columns:
     ``file_name`` (full path), ``value`` and, with ``with_line_no``, the 1-based
     ``line_no`` of the line in its file.
 
     Line numbers follow the scan: every row gets a scan-order id, and a table
     with one row per file split (its line count and first id) gives each split's
-    offset in its file. No sort and no single-task
-    window over lines is involved; both passes read the same splits in the same
-    order, so the ids agree.
+    offset in its file. No line is sorted or shuffled. The files are read once for that
+    table here and again by whoever uses the result; run both inside :func:`same_splits`
+    where executors may come or go. A file that was split otherwise the second time fails the job.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    raw = spark.read.text(list(paths)).withColumn("value", F.make_valid_utf8("value"))
+    raw = text_lines(spark, paths)
     if not with_line_no:
         return raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
+    split = ["file_name", "_block", "_length", "_part"]
     scanned = raw.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_block_length").alias("_length"),
+        F.spark_partition_id().alias("_part"),
         F.col("value"),
         F.monotonically_increasing_id().alias("_id"),
     )
-    splits = scanned.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    splits = scanned.groupBy(*split).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
-    )
-    numbered = scanned.join(offsets, ["file_name", "_block"])
-    line_no = F.col("_offset") + F.col("_id") - F.col("_first") + 1
+    offsets = splits.select(*split, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = join_counted(scanned, offsets, split, "left")
+    line_no = F.coalesce(F.col("_offset") + F.col("_id") - F.col("_first") + 1, F.raise_error(F.lit("the files were split in another way")).cast("bigint"))
     return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "value")
 
 

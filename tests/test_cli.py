@@ -5,6 +5,8 @@ from __future__ import annotations
 import uuid
 
 from linecut.__main__ import jobs, main
+from linecut.layout import STANDARD
+from linecut.sinks.bulk import loader_from_env
 from linecut.sinks.jdbc import JdbcTarget, jdbc_append, jdbc_read
 
 
@@ -36,8 +38,12 @@ def test_text_files_are_counted_reported_and_loaded(spark, tmp_path, monkeypatch
     assert (row.bytes, row.records, row.ny_count) == (sum(len(line) + 1 for line in lines), 3, 2)
     monkeypatch.setenv("CUSTOMER_DB_URL", f"jdbc:derby:memory:c{uuid.uuid4().hex};create=true")
     monkeypatch.setenv("CUSTOMER_DB_DRIVER", "org.apache.derby.jdbc.EmbeddedDriver")
-    assert main(["text", source, "--load"]) == 0
+    assert main(["text", source, "--append"]) == 0
     assert jdbc_read(spark, JdbcTarget.from_env()).count() == 3
+    monkeypatch.setenv("CUSTOMER_DB_URL", f"sqlite:{tmp_path}/customers.db")
+    for run, rows in (("first", 3), ("first", 3), ("second", 6)):
+        assert main(["text", source, "--load", "--run", run]) == 0
+        assert len(loader_from_env(STANDARD.names).rows()) == rows
 
 
 def test_database_reads_are_split_over_connections(spark):
@@ -46,3 +52,12 @@ def test_database_reads_are_split_over_connections(spark):
     for column in ("id", "loaded_at"):
         rows = jdbc_read(spark, table, split_by=column, connections=4)
         assert rows.count() == 1000 and rows.rdd.getNumPartitions() == 4
+
+
+def test_a_table_of_customers_is_read_over_several_connections(spark):
+    table = JdbcTarget(url=f"jdbc:derby:memory:i{uuid.uuid4().hex};create=true", driver="org.apache.derby.jdbc.EmbeddedDriver")
+    ids = [(str(k),) for k in range(95)] + [("",), (None,), ("x",), ("7 ",), ("é",)]
+    jdbc_append(spark.createDataFrame(ids, "id string"), table)
+    rows = jdbc_read(spark, table, push_down_predicate=False, split_text="id")
+    assert rows.rdd.getNumPartitions() == 11
+    assert sorted(map(tuple, rows.collect()), key=repr) == sorted(ids, key=repr)

@@ -93,10 +93,10 @@ def test_staged_load_round_trips_and_keeps_files_for_retries(spark, tmp_path):
     stage_batches(df, ["batch_id"], FIELDS, staging)
     assert len(glob.glob(os.path.join(staging, "batch_id=*", "*.csv"))) == 3
     keys = df.select("batch_id").schema
-    report = load_staged(spark, staging, keys, loader, str(tmp_path / "report"), tasks=2)
+    report = load_staged(spark, staging, keys, loader, str(tmp_path / "report"))
     assert sorted(tuple(r) for r in report.collect()) == [(0, 10), (1, 10), (2, 10)]
     assert len(glob.glob(os.path.join(staging, "batch_id=*", "*.csv"))) == 3
-    remove_staging(staging)
+    remove_staging(spark, staging)
     assert not os.path.exists(staging)
     assert sorted(loader.rows(), key=repr) == sorted(rows, key=repr)
 

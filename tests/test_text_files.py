@@ -23,7 +23,8 @@ def test_line_numbers_follow_each_file_across_many_splits(spark, tmp_path):
     for k, newline in enumerate(["\n", "\r\n", "\n"]):
         rows = [f"{k}-{i:05d} " + ("é" * (i % 7)) if i % 11 != 5 else "" for i in range(1, 3001 + k * 777)]
         path = str(folder / f"f{k}.txt")
-        expected[path] = write_file(path, "\n".join(rows), newline, bom=(k == 1), final_newline=(k != 2))
+        write_file(path, "\n".join(rows), newline, bom=(k == 1), final_newline=(k != 2))
+        expected[path] = [row + newline[:-1] for row in rows]  # only a line feed ends a line
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
@@ -67,3 +68,13 @@ def test_latin1_file_keeps_its_fields_in_place(spark, tmp_path):
 
     row = read_fixed_width(spark, str(tmp_path), STANDARD).first()
     assert (row.state, row.zip_code, row.last_name) == ("NY", "10931", "Vega")
+
+
+def test_a_carriage_return_inside_a_line_ends_it_nowhere(spark, tmp_path):
+    from linecut.plans.text_files import text_file_report
+    from linecut.sources.fixed_width import read_fixed_width
+
+    (tmp_path / "a.txt").write_bytes(b"one\rtwo\r\nthree\n")
+    assert read_fixed_width(spark, str(tmp_path), STANDARD).count() == 2
+    assert text_file_report(spark, str(tmp_path), STANDARD).first().records == 2
+    assert read_text_lines(spark, str(tmp_path), with_line_no=True).count() == 2
