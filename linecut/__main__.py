@@ -35,6 +35,8 @@ from linecut.plans import (
     inference,
     lines,
     loads,
+    monitoring,
+    redeliveries,
     streams,
     target,
 )
@@ -46,7 +48,7 @@ from linecut.sources.fixed_width import read_fixed_width
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that needs only a session and the folder of the tables."""
-    modules = [customers, lines, deliveries, inference, target, batches, exports, generation, streams, checks, history, loads]
+    modules = [customers, lines, deliveries, inference, target, batches, exports, generation, streams, checks, history, monitoring, redeliveries, loads]
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):

@@ -8,16 +8,21 @@ committed batch of an earlier load may not hold the lines its range covers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecut import sqltext as q
 from linecut.functions.checks import misfit_reason
+from linecut.functions.overlong import only_reading, recovered_values
 from linecut.functions.text import clean_line
 from linecut.layout import COMPACT as COMPACT_LAYOUT
 from linecut.layout import STANDARD as STANDARD_LAYOUT
 from linecut.plans.customers import CUSTOMER_FIELDS, parsed_feed
 from linecut.plans.target import latest_committed_batches, first_delivery_lines
+from linecut.session import ship_code
 from linecut.sources.fixed_width import field_columns
 from linecut.sources.tables import load_layout, read_table
 
@@ -209,6 +214,29 @@ RECOVER_SHIFTED_RECORDS_SQL = " UNION ALL ".join(
 )
 
 
+def recover_overlong_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records in which a name, address or city outgrew its field, with the right values.
+
+    The line is cut where its spaces allow; only lines that can be cut in exactly one
+    way give a row, so those with several readings stay in quarantine. Lines that are
+    no longer than the layout never leave the JVM.
+    """
+    ship_code()
+    layout = load_layout(spark, base_dir, "standard")
+    texts = (layout.names.index("first_name"), layout.names.index("city") + 1)
+    lines = read_table(spark, base_dir, "feed_lines").select(*DELIVERY, "line_no", clean_line("value").alias("_line"))
+
+    def read(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            found = [only_reading(line, layout, texts) for line in part.pop("_line")]
+            known = [cut is not None for cut in found]
+            fields = pd.DataFrame([recovered_values(cut, layout) for cut in found if cut is not None], columns=layout.names)
+            yield pd.concat([part[known].reset_index(drop=True), fields], axis=1)
+
+    long = lines.where(F.length("_line") > layout.written_chars)
+    return long.mapInPandas(read, "file_name string, received_at timestamp, line_no bigint, " + ", ".join(f"`{c}` string" for c in layout.names))
+
+
 def verify_committed_batches(spark: SparkSession, base_dir: str, block: int = BATCH_SIZE) -> DataFrame:
     """Whether each committed batch of earlier loads still holds the lines it was loaded from.
 
@@ -253,5 +281,6 @@ JOBS = [
     "quarantine_report",
     "name_changes",
     "recover_shifted_records",
+    "recover_overlong_records",
     "verify_committed_batches",
 ]

@@ -3,13 +3,17 @@ the size requests."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linecut.functions.checks import misfit_reason
+from linecut.functions.text import clean_line, slice_chars
 from linecut.layout import Layout, layouts_from_table
+from linecut.operators.ordinal import with_row_index
 from linecut.session import new_run_dir
-from linecut.sinks.fixed_width import write_lines
+from linecut.sinks.fixed_width import format_line, write_lines
 from linecut.sources import generate
-from linecut.sources.tables import read_table
+from linecut.sources.tables import load_layout, read_table
 
 TEMPLATE_FIELDS = ["first_name", "last_name", "address", "city", "state", "zip_code"]
 
@@ -100,9 +104,53 @@ GENERATE_CUSTOMER_FILE_SQL = (
 )
 
 
+def generate_realistic_feed(
+    spark: SparkSession, base_dir: str, n: int = 1_000_000, seed: int = 0, out_dir: str | None = None, mode: str | None = None
+) -> DataFrame:
+    """Write a test file of ``n`` lines with the values, hot cities and faults of the delivered files, and return its lines.
+
+    Every record draws a delivered line by a hash of its number and the seed, so all
+    records are made in parallel and come out the same again. If that line is faulty, it is taken as
+    it is. Else the record gets its number as id, and its names, address, ZIP and city with
+    state from five lines drawn anew: each occurs as often as in the feed, but no real customer is copied.
+    """
+    layout = load_layout(spark, base_dir, "standard")
+    if len(str(n)) > layout.fields[0].width:
+        raise ValueError(f"ids up to {n} don't fit their field")
+    lines = read_table(spark, base_dir, "feed_lines").select(clean_line("value").alias("line"))
+    judged = lines.withColumn("fits", misfit_reason(F.col("line"), layout).isNull())
+    indexed = with_row_index(judged, [F.desc("fits"), "line"], "at")
+    total, fitting = indexed.agg(F.count(F.lit(1)), F.count_if("fits")).first()
+    if not total:
+        raise ValueError("there are no delivered lines to learn from")
+
+    def draw(part: str | Column, among: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), "record_no", part), F.lit(max(among, 1)))
+
+    parts = ["first_name", "last_name", "address", "city", "zip_code"]
+    records = spark.range(1, n + 1).withColumnRenamed("id", "record_no").withColumn("at", draw(F.lit("line"), total))
+    faulty = F.col("at") >= fitting
+    drawn = records.select("record_no", F.explode(F.when(faulty, F.array(F.lit("line"))).otherwise(F.array(*map(F.lit, parts)))).alias("part"), "at")
+    drawn = drawn.select("record_no", "part", F.when(F.col("part") == "line", F.col("at")).otherwise(draw("part", fitting)).alias("at"))
+    found = drawn.join(indexed, "at").select("record_no", "part", "line")
+    taken = [F.max(F.when(F.col("part") == "line", F.col("line"))).alias("line")]
+    for f in layout.fields[1:]:
+        value = F.trim(slice_chars("line", f.start, f.start + min(f.width, f.read_width)))
+        taken.append(F.max(F.when(F.col("part") == ("city" if f.name == "state" else f.name), value)).alias(f.name))
+    made = found.groupBy("record_no").agg(*taken).withColumn("id", F.col("record_no").cast("string"))
+    made = made.select("record_no", F.coalesce("line", format_line(layout, check_breaks=False)).alias("line"))
+
+    out, mode = (new_run_dir(spark, "realistic-feed"), "overwrite") if out_dir is None else (out_dir, mode or "errorifexists")
+    made.write.mode(mode).parquet(f"{out}/records")
+    kept = spark.read.parquet(f"{out}/records")
+    write_lines(kept.repartitionByRange("record_no").sortWithinPartitions("record_no").select("line"), f"{out}/text", mode=mode)
+    return kept
+
+
 # Jobs of this module that need only a session and the folder of the tables.
 JOBS = [
     "generate_records",
     "generate_to_size",
     "generate_customer_file",
+    "generate_realistic_feed",
 ]

@@ -72,6 +72,11 @@ def _same_rows(batch: str, known: tuple[int, int], checksum: int) -> int:
     return row_count
 
 
+def _all_there(batch: str, found: int, wanted: int) -> None:
+    if found != wanted:
+        raise ValueError(f"{batch}: the table holds {found} copies of a record, not {wanted}; it was changed by another job")
+
+
 class SqliteLoader:
     """Loads batches into a table of a SQLite database file.
 
@@ -112,6 +117,29 @@ class SqliteLoader:
             con.close()
         return len(records)
 
+    def change_rows(self, records: list[tuple], changes: list[int], batch: str) -> int:
+        """Add or take away so many copies of each record in one transaction; 0 if that is on record, else the rows changed."""
+        names = [f'"{c}"' for c in self.columns]
+        same = " AND ".join(f"{c} IS ?" for c in names)
+        con = self._connect()
+        try:
+            con.execute(f'CREATE INDEX IF NOT EXISTS "{self.table}_first" ON "{self.table}" ({names[0]})')
+            con.execute("BEGIN IMMEDIATE")
+            if con.execute(f'SELECT 1 FROM "{self.table}_batches" WHERE batch = ?', [batch]).fetchone():
+                return 0
+            for record, n in zip(records, changes, strict=True):
+                if n > 0:
+                    con.executemany(f'INSERT INTO "{self.table}" VALUES ({", ".join("?" for _ in names)})', [record] * n)
+                else:
+                    found = f'SELECT rowid FROM "{self.table}" WHERE {same} LIMIT ?'
+                    gone = con.execute(f'DELETE FROM "{self.table}" WHERE rowid IN ({found})', [*record, -n]).rowcount
+                    _all_there(batch, gone, -n)
+            con.execute(f'INSERT INTO "{self.table}_batches" VALUES (?, ?, ?)', [batch, sum(changes), rows_checksum(records)])
+            con.commit()
+        finally:
+            con.close()
+        return sum(map(abs, changes))
+
     def load_frame(self, rows: pd.DataFrame, batch: str) -> int:
         records = [tuple(None if pd.isna(v) else v for v in r) for r in rows[self.columns].itertuples(index=False, name=None)]
         return self._insert(records, batch)
@@ -182,6 +210,28 @@ class PostgresCopyLoader:
         finally:
             con.close()
 
+    def change_rows(self, records: list[tuple], changes: list[int], batch: str) -> int:
+        """Add or take away so many copies of each record in one transaction; 0 if that is on record, else the rows changed."""
+        names = ", ".join(f'"{c}"' for c in self.columns)
+        same = " AND ".join(f'"{c}" IS NOT DISTINCT FROM %s' for c in self.columns)
+        con = self._connect()
+        try:
+            with con.cursor() as cur:
+                cur.execute(f'INSERT INTO "{self.table}_batches" VALUES (%s, %s, %s) ON CONFLICT DO NOTHING', [batch, sum(changes), rows_checksum(records)])
+                if cur.rowcount == 0:
+                    return 0
+                for record, n in zip(records, changes, strict=True):
+                    if n > 0:
+                        cur.executemany(f'INSERT INTO "{self.table}" ({names}) VALUES ({", ".join("%s" for _ in record)})', [record] * n)
+                    else:
+                        found = f'SELECT ctid FROM "{self.table}" WHERE {same} LIMIT %s FOR UPDATE'
+                        cur.execute(f'DELETE FROM "{self.table}" WHERE ctid = ANY (ARRAY({found}))', [*record, -n])
+                        _all_there(batch, cur.rowcount, -n)
+            con.commit()
+        finally:
+            con.close()
+        return sum(map(abs, changes))
+
     def load_csv(self, data: bytes, batch: str) -> int:
         cols = ", ".join(f'"{c}"' for c in self.columns)
         marker = self.null_marker.replace("'", "''")
