@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linecut import sqltext as q
 from linecut.functions.text import digits_only
 from linecut.layout import COMPACT
+from linecut.session import new_run_dir
 from linecut.sources.fixed_width import parse_lines
 from linecut.sources.tables import load_layout, read_table
 
@@ -253,10 +254,24 @@ def partition_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return parsed.agg(F.lit(parts).cast("int").alias("partitions"), F.count(F.lit(1)).alias("rows"))
 
 
+def partition_sizes(df: DataFrame) -> DataFrame:
+    """Rows of each non-empty partition of ``df`` as it stands, with a ``checksum`` over all columns of its rows."""
+    part = F.spark_partition_id().alias("partition")
+    rows = df.select(part, F.xxhash64(*df.columns).alias("_row"))
+    return rows.groupBy("partition").agg(F.count(F.lit(1)).alias("rows"), F.bit_xor("_row").alias("checksum"))
+
+
+def even_partitions(spark: SparkSession, base_dir: str, n: int = 16) -> DataFrame:
+    """The parsed records spread round-robin over ``n`` partitions: what each of them then holds."""
+    out = f"{new_run_dir(spark, 'even-partitions')}/sizes"
+    partition_sizes(parsed_feed(spark, base_dir).repartition(n)).write.parquet(out)
+    held = spark.read.parquet(out)
+    return spark.range(n).select(F.col("id").cast("int").alias("partition")).join(held, "partition", "full").na.fill(0, ["rows"])
+
+
 def repartition_even(spark: SparkSession, base_dir: str, n: int = 16) -> DataFrame:
-    """Spread parsed records round-robin over exactly ``n`` partitions; rows unchanged."""
-    spread = parsed_feed(spark, base_dir).repartition(n)
-    return spread.agg(F.count(F.lit(1)).alias("rows"), F.lit(n).cast("int").alias("partitions"))
+    """Spread parsed records evenly over ``n`` partitions, and count the rows and partitions that come out."""
+    return even_partitions(spark, base_dir, n).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).cast("int").alias("partitions"))
 
 
 REPARTITION_EVEN_SQL = "SELECT count(*) AS rows, CAST(16 AS INTEGER) AS partitions FROM feed_lines"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecut import sqltext as q
+from linecut.operators.components import connected_components
 from linecut.operators.latest import latest_per_key
 from linecut.plans.customers import parsed_feed
 from linecut.plans.target import DETAIL_FIELDS
@@ -74,8 +75,28 @@ CUSTOMER_HISTORY_SQL = (
 )
 
 
+def link_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids that belong to one customer, because lines with the same names and address connect them.
+
+    ``customer_id`` is the customer's least id by number and ``ids`` the number of its
+    ids. Each name and address only links its ids to the least of them, so a common one adds
+    no more links than it has ids. Ids are compared as text, longer ones being greater, and may have any length.
+    """
+    records = parsed_feed(spark, base_dir).select(F.ltrim("id", F.lit("0")).alias("id"), "first_name", "last_name", "address")
+    person = ["first_name", "last_name", "address"]
+    known = records.where(F.col("id").rlike("^[0-9]+$")).where(" AND ".join(f"{c} != ''" for c in person)).distinct()
+    known = known.withColumn("node", F.concat(F.lpad(F.length("id").cast("string"), 6, "0"), "id"))
+    least = known.groupBy(*person).agg(F.min("node").alias("least"))
+    links = known.join(least, person).select("node", "least").where("node != least")
+    found = connected_components(links, "node", "least")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("ids"))
+    plain = lambda c: F.substr(c, F.lit(7))
+    return found.join(sizes, "component").select(plain("node").alias("id"), plain("component").alias("customer_id"), "ids")
+
+
 # Jobs of this module that need only a session and the folder of the tables.
 JOBS = [
     "address_moves",
     "customer_history",
+    "link_customers",
 ]

@@ -21,7 +21,13 @@ from linecut.functions.text import utf8_bytes
 from linecut.layout import Layout
 from linecut.sinks.fixed_width import format_line
 
-DEFAULT_CHUNK = 250_000
+#: Ids made by one task: at least so many, and so many more that there are at most ``MOST_CHUNKS`` tasks.
+LEAST_CHUNK = 250_000
+MOST_CHUNKS = 50_000
+
+
+def chunk_size(ids: int) -> int:
+    return max(LEAST_CHUNK, -(-ids // MOST_CHUNKS))
 
 
 def template_count(templates: DataFrame) -> int:
@@ -38,10 +44,10 @@ def cycle_records(ids: DataFrame, templates: DataFrame, k: int, id_col: str = "i
     return tagged.join(templates, "template_no").drop("template_no")
 
 
-def generate_records(spark: SparkSession, templates: DataFrame, n: int, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def generate_records(spark: SparkSession, templates: DataFrame, n: int, chunk: int | None = None) -> DataFrame:
     """Records with ids 1..n cycling through the templates; n = 0 gives none."""
     k = template_count(templates)
-    parts = max(1, -(-n // chunk))
+    parts = max(1, -(-n // (chunk or chunk_size(n))))
     ids = spark.range(1, n + 1, numPartitions=parts)
     return cycle_records(ids, templates, k)
 
@@ -107,16 +113,16 @@ def plan_sizes(requests: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def request_records(
-    planned: DataFrame, templates: DataFrame, layouts: list[Layout], chunk: int = DEFAULT_CHUNK
+    planned: DataFrame, templates: DataFrame, layouts: list[Layout], chunk: int | None = None
 ) -> DataFrame:
     """The records of every planned request (request_id, layout, rows): id 1..rows
     with its template fields and its line in the request's layout.
 
-    Each request's id range is cut into chunks of ``chunk`` ids and every chunk
-    gets its own partition, so a request of a billion rows is generated by many
-    tasks.
+    Each request's id range is cut into chunks and every chunk gets its own
+    partition, so a request of a billion rows is generated by many tasks.
     """
     k = template_count(templates)
+    chunk = chunk or chunk_size(planned.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
     size = F.lit(chunk).cast("bigint")
     last = F.floor((F.col("rows") - 1) / F.lit(chunk)).cast("bigint")
     chunks = planned.filter(F.col("rows") > 0).select(
