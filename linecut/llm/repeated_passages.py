@@ -1,14 +1,18 @@
 """Remove long passages that occur more than once in a corpus, byte for byte.
 
-Every string of ``length`` bytes is filed under its anchor: the part of ``GRAM``
+Every string of ``length`` bytes is filed under its anchor: the part of ``gram``
 bytes in it whose hash is least. Equal strings have equal anchors, so each anchor's
-strings can be compared apart from all others. An anchor that occurs once holds
-nothing that repeats and is dropped. The texts around the others go to shards, and
-each shard builds a suffix array by induced sorting and its permuted common
-prefixes: strings that share ``length`` bytes are neighbours there.
+strings can be compared apart from all others. Neighbouring strings mostly share
+their anchor and form a run.
 
-An anchor with very many occurrences would fill one shard. Its strings are spread by
-their own hashes instead and counted.
+An anchor that occurs once holds nothing that repeats. A run that occurs twice, as inside
+a copied passage, repeats as a whole. Where runs with one anchor differ, one text of each
+goes to a shard. Each shard builds a suffix array by induced sorting and its permuted
+common prefixes: strings that share ``length`` bytes are neighbours there.
+
+At the edges of a passage that very many texts share, runs with one anchor all differ, and they
+would fill one shard. They are filed again under longer anchors, which tell more of
+them apart, and so on, up to anchors as long as the strings themselves.
 """
 
 from __future__ import annotations
@@ -23,23 +27,24 @@ from pyspark.sql import functions as F
 from linecut.llm.components import saved
 from linecut.llm.suffix_array import permuted_common_prefixes, suffix_array
 from linecut.llm.textbytes import SpanHasher, chunks
-from linecut.session import ship_code
+from linecut.session import new_run_dir, ship_code
 
 #: Part of a repeated string that is hashed to file it; at most half of it.
 GRAM = 200
-#: Size in bits of the tables that tell tasks which anchors repeat. A full table costs time, never results.
-FILTER_BITS = 1 << 26
-#: An anchor with more occurrences is spread by string.
+#: Different runs with one anchor that a shard compares; more are filed again under longer anchors.
 MANY = 4096
-#: Text sorted at once in a shard; the strings of one anchor stay together.
+#: Text sorted at once in a shard; the runs of one anchor stay together.
 SHARD_BYTES = 4 << 20
+#: Most bits of a table that tells tasks which runs to send. A table that is too small costs time, never results.
+MOST_BITS = 1 << 30
+RESULTS = ("n_bytes", "n_removed", "n_spans", "kept_bytes")
 
 
-def anchored(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings with the same anchor: first and last start, and the anchor's hash and place."""
+def anchored(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
+    """Runs of strings with the same anchor: first and last start, the anchor's hash, and a hash of the run's text and the anchor's place in it."""
     empty = np.zeros(0, np.int64)
     if len(data) < length:
-        return empty, empty, empty.astype(np.uint64), empty
+        return empty, empty, empty.astype(np.uint64), empty.astype(np.uint64)
     hasher = SpanHasher(data)
     at = np.arange(len(data) - gram + 1)
     hashes = hasher(at, at + gram)
@@ -52,36 +57,40 @@ def anchored(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> t
     if have < span:
         least = np.minimum(least[: len(least) - (span - have)], least[span - have :])
     place = (least & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
-    row = np.searchsorted(offsets, np.arange(len(place)), "right") - 1
-    starts = np.flatnonzero(np.arange(len(place)) + length <= offsets[row + 1])
-    if not len(starts):
-        return empty, empty, empty.astype(np.uint64), empty
-    new = np.concatenate([[True], (place[starts][1:] != place[starts][:-1]) | (starts[1:] != starts[:-1] + 1)])
-    first = np.flatnonzero(new)
-    last = np.concatenate([first[1:], [len(starts)]]) - 1
-    return starts[first], starts[last], hashes[place[starts[first]]], place[starts[first]]
-
-
-def _has(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes % np.uint64(FILTER_BITS)
-    return (table[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def _bit_table(hashes: DataFrame, column: str) -> np.ndarray:
-    """A table of fixed size with the bit of every hash set. At most one row for each of its words comes to the driver."""
-    bit = F.expr(f"(shiftrightunsigned({column}, 1) % {FILTER_BITS // 2}) * 2 + ({column} & 1)")
-    slots = hashes.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits"))
-    found = slots.toPandas()
-    table = np.zeros(FILTER_BITS // 64, np.int64)
+    inside = np.zeros(len(place) + 1, np.int8)  # whether a string that starts here ends in the same text
+    long = np.flatnonzero(np.diff(offsets) >= length)
+    inside[offsets[long]] = 1
+    inside[offsets[long + 1] - length + 1] -= 1
+    inside = np.cumsum(inside[:-1], dtype=np.int8) > 0
+    new = np.ones(len(place), bool)
+    new[1:] = (place[1:] != place[:-1]) | ~inside[:-1]
+    new[offsets[long]] = True
+    first = np.flatnonzero(new & inside)
+    ends = np.ones(len(place), bool)
+    ends[:-1] = new[1:] | ~inside[1:]
+    last = np.flatnonzero(ends & inside)
+    own = hasher(first, last + length) + (place[first] - first).astype(np.uint64)
+    return first, last, hashes[place[first]], own
+
+
+def _bit_table(anchors: DataFrame) -> np.ndarray:
+    """A table with one bit set for each anchor, 16 times as large as their number, in whole words, up to ``MOST_BITS``."""
+    bits = 1 << min(MOST_BITS, max(1 << 12, 16 * anchors.count())).bit_length() - 1
+    bit = F.col("anchor").bitwiseAND(bits - 1)
+    words = anchors.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(anchor & {min(63, bits - 1)}))")).alias("bits"))
+    found = words.toPandas()
+    table = np.zeros(bits // 64, np.int64)
     table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return table.view(np.uint8)
+    return table
 
 
-def repeated_starts(texts: list[bytes], firsts: np.ndarray, counts: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each text, which of its first ``firsts`` positions begin a string of ``length`` bytes that begins at another one, too.
+def _has(table: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    bit = anchor & (64 * len(table) - 1)
+    return (table[bit >> 6] >> (bit & 63)) & 1 == 1
 
-    A text stands for ``counts`` equal ones.
-    """
+
+def repeated_starts(texts: list[bytes], firsts: np.ndarray, length: int) -> list[np.ndarray]:
+    """For each text, which of its first ``firsts`` positions begin a string of ``length`` bytes that begins at another one, too."""
     joined = np.frombuffer(b"\xff".join([*texts, b""]), np.uint8)
     text = np.where(joined == 255, 1, joined + 2).astype(np.uint8)  # UTF-8 has no byte above 0xF4
     text = np.concatenate([text, np.zeros(1, np.uint8)])
@@ -91,8 +100,8 @@ def repeated_starts(texts: list[bytes], firsts: np.ndarray, counts: np.ndarray,
     group = np.empty(len(text), np.int64)
     group[order] = np.cumsum(shared[order] < length)
     weight = np.zeros(len(text), np.int64)
-    for at, first, n in zip(begin, firsts, counts, strict=False):
-        weight[at : at + first] = n
+    for at, first in zip(begin, firsts, strict=False):
+        weight[at : at + first] = 1
     times = np.bincount(group, weight)[group]
     return [times[at : at + first] > 1 for at, first in zip(begin, firsts, strict=False)]
 
@@ -103,147 +112,142 @@ def _runs(flags: np.ndarray) -> list[int]:
     return np.stack([np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) - 1], 1).ravel().tolist()
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
-    """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_bytes``, the text without its repeated bytes.
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` as a compressed table in the shared folder, of which later steps read only the columns they need."""
+    path = new_run_dir(df.sparkSession, "passages")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-    A byte goes if a string of ``length`` bytes covers it that also starts anywhere
-    else in the input, in the same text or another. Every occurrence goes, the first
-    one included, and strings never cross texts. ``n_spans`` counts maximal runs of
-    removed bytes. What is left is binary, as a cut may fall inside a character. A
-    null text counts as empty. Every row gives one row; rows that repeat remove each other.
-    """
-    ship_code()
-    gram = min(GRAM, max(1, length // 2))
-    sc = docs.sparkSession.sparkContext
-    texts = docs.select("text")
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def file_runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
+    """``texts`` with the runs of each text in the lists ``first``, ``last``, ``anchor`` and ``own``."""
+    names = ["first", "last", "anchor", "own"]
+    given = texts.columns
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in chunks(batch):
-                yield pa.record_batch([pa.array(anchored(data, offsets, length, gram)[2].view(np.int64))], ["anchor"])
-
-    counted = saved(texts.mapInArrow(anchors, "anchor bigint").groupBy("anchor").count().where("count > 1"))
-    tables = sc.broadcast((_bit_table(counted, "anchor"), _bit_table(counted.where(F.col("count") > MANY), "anchor")))
-
-    def suspects(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Runs with an anchor that may repeat, whether it may have very many occurrences, and the hash of the run's text."""
-        first, last, anchor, place = anchored(data, offsets, length, gram)
-        some, many = tables.value
-        keep = _has(some, anchor)
-        first, last, anchor, place = first[keep], last[keep], anchor[keep], place[keep]
-        # The same text may be cut around the anchor in two ways; its place makes the difference.
-        own = SpanHasher(data)(first, last + length) + (place - first).astype(np.uint64) if len(first) else anchor
-        return first, last, anchor, own, _has(many, anchor)
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Distinct texts around repeated anchors, with their number in this batch.
-
-        Of anchors with very many occurrences come the hashes of single strings, filed under themselves.
-        """
-        names = ["anchor", "piece", "n", "bytes"]
+            for part, data, offsets in chunks(batch):
+                first, last, anchor, own = anchored(data, offsets, length, gram)
+                cut = np.searchsorted(first, offsets)
+                begin = np.repeat(offsets[:-1], np.diff(cut))
+                lists = (first - begin, last - begin, anchor.view(np.int64), own.view(np.int64))
+                lists = [pa.ListArray.from_arrays(pa.array(cut.astype(np.int32)), pa.array(x)) for x in lists]
+                yield pa.record_batch([*part.columns, *lists], [*given, *names])
+
+    return _written(texts.mapInArrow(scan, f"{fields}, " + ", ".join(f"{n} array<bigint>" for n in names)))
+
+
+def chosen_runs(filed: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
+    """``anchor``, ``own`` and ``text`` of the runs with one of the anchors, and perhaps of a few others; equal ones of a text come once."""
+    table = filed.sparkSession.sparkContext.broadcast(_bit_table(anchors))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in chunks(batch):
-                first, last, anchor, own, many = suspects(data, offsets)
-                at = _ranges(first[many], last[many])
-                string, times = np.unique(SpanHasher(data)(at, at + length), return_counts=True) if len(at) else (at, at)
-                first, last, anchor, own = first[~many], last[~many], anchor[~many], own[~many]
-                own, index, n = np.unique(own, return_index=True, return_counts=True)
-                raw = data.tobytes()
-                found = [raw[a : b + length] for a, b in zip(first[index].tolist(), last[index].tolist(), strict=True)]
-                yield pa.record_batch(
-                    [pa.array(anchor[index].view(np.int64)), pa.array(own.view(np.int64)), pa.array(n), pa.array(found, pa.binary())],
-                    names,
-                )
-                string = pa.array(string.view(np.int64))
-                yield pa.record_batch([string, string, pa.array(times), pa.nulls(len(string), pa.binary())], names)
+            for text, *lists in zip(*(batch.column(c) for c in ("text", "first", "size", "anchor", "own")), strict=True):
+                first, size, anchor, own = (x.values.to_numpy() for x in lists)
+                keep = np.flatnonzero(_has(table.value, anchor))
+                keep = keep[np.unique(own[keep], return_index=True)[1]]
+                if len(keep):
+                    raw = text.as_py()
+                    found = [raw[a : a + n] for a, n in zip(first[keep].tolist(), size[keep].tolist(), strict=True)]
+                    yield pa.record_batch([pa.array(anchor[keep]), pa.array(own[keep]), pa.array(found, pa.binary())], ["anchor", "own", "text"])
+
+    size = F.transform(F.arrays_zip("first", "last"), lambda r: r["last"] - r["first"] + length)
+    chosen = filed.select("text", "first", size.alias("size"), "anchor", "own").mapInArrow(choose, "anchor bigint, own bigint, text binary")
+    return chosen.join(anchors, "anchor", "left_semi")
+
+
+def compared(pieces: DataFrame, length: int) -> DataFrame:
+    """For each run (``own``) the first and last start (``a``, ``b``) of strings in it that other runs of its anchor hold, too, by suffix arrays."""
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Repeated starts of every piece; rows come sorted by anchor and piece."""
-        held: dict[int, list] = {}
+        held: dict[int, bytes] = {}
         size, current = 0, None
 
         def done() -> pa.RecordBatch:
-            texts = {piece: part for piece, part in held.items() if part[0] is not None}
-            runs = {piece: [0, 0] for piece, (text, n) in held.items() if text is None and n > 1}
-            if texts:
-                firsts = np.array([len(text) - length + 1 for text, _ in texts.values()])
-                found = repeated_starts([text for text, _ in texts.values()], firsts, np.array([n for _, n in texts.values()]), length)
-                runs |= {piece: _runs(flags) for piece, flags in zip(texts, found, strict=True) if flags.any()}
-            return pa.record_batch([pa.array(list(runs), pa.int64()), pa.array(list(runs.values()), pa.list_(pa.int64()))], ["piece", "runs"])
+            owns, pairs = [], []
+            if len(held) > 1:
+                firsts = np.array([len(text) - length + 1 for text in held.values()])
+                for own, flags in zip(held, repeated_starts(list(held.values()), firsts, length), strict=True):
+                    found = _runs(flags)
+                    owns += [own] * (len(found) // 2)
+                    pairs += found
+            return pa.record_batch([pa.array(owns, pa.int64()), pa.array(pairs[::2], pa.int64()), pa.array(pairs[1::2], pa.int64())], ["own", "a", "b"])
 
         for batch in batches:
-            for anchor, piece, n, text in zip(*(batch.column(c).to_pylist() for c in ("anchor", "piece", "n", "bytes")), strict=True):
+            for anchor, own, text in zip(*(batch.column(c).to_pylist() for c in ("anchor", "own", "text")), strict=True):
                 if anchor != current and size > SHARD_BYTES:
                     yield done()
                     held, size = {}, 0
                 current = anchor
-                if piece in held:
-                    held[piece][1] += n
-                else:
-                    held[piece] = [text, n]
-                    size += len(text or b"") + 100
+                if own not in held:
+                    held[own] = text
+                    size += len(text)
         yield done()
 
-    sent = texts.mapInArrow(pieces, "anchor bigint, piece bigint, n bigint, bytes binary")
-    marks = sent.repartition("anchor").sortWithinPartitions("anchor", "piece").mapInArrow(shard, "piece bigint, runs array<bigint>")
+    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(shard, "own bigint, a bigint, b bigint")
 
-    others = [c for c in docs.columns if c != "text"]
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*others).schema)
 
-    def looked_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every text with its pieces and where they start in it."""
-        for batch in batches:
-            for part, data, offsets in chunks(batch):
-                first, last, _, own, many = suspects(data, offsets)
-                single = _ranges(first[many], last[many])
-                at = np.concatenate([first[~many], single])
-                own = np.concatenate([own[~many], SpanHasher(data)(single, single + length)])
-                order = np.argsort(at, kind="stable")
-                at, own = at[order], own[order]
-                cut = np.searchsorted(at, offsets).astype(np.int32)
-                row = np.searchsorted(offsets, at, "right") - 1
-                text = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data.tobytes())])
-                columns = [*(part.column(c) for c in others), text.cast(pa.binary())]
-                lists = [pa.ListArray.from_arrays(pa.array(cut), pa.array(x)) for x in (own.view(np.int64), at - offsets[row])]
-                yield pa.record_batch([*columns, *lists], [*others, "bytes", "pieces", "places"])
-
-    fields = f"{fields}, " if fields else ""
-    rows = docs.select(*others, "text").mapInArrow(looked_at, f"{fields}bytes binary, pieces array<bigint>, places array<bigint>")
-    rows = saved(rows).withColumn("_row", F.monotonically_increasing_id())
-    inside = rows.select("_row", F.explode(F.arrays_zip("pieces", "places")).alias("p")).select("_row", F.col("p.pieces").alias("piece"), F.col("p.places").alias("place"))
-    found = inside.join(marks, "piece").groupBy("_row").agg(F.collect_list(F.struct("place", "runs")).alias("_found"))
+def repeated_runs(filed: DataFrame, length: int, gram: int) -> DataFrame:
+    """``row`` with the ``first`` and ``last`` start of strings that occur more than once among the filed texts."""
+    runs = filed.select("row", F.inline(F.arrays_zip("first", "last", "anchor", "own")))
+    anchors = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("own").alias("least"), F.max("own").alias("most"))
+    anchors = saved(anchors.where("n > 1").select("anchor", (F.col("least") == F.col("most")).alias("equal")))
+    repeated = runs.join(anchors, "anchor")
+    out = repeated.where("equal").select("row", "first", "last")
+
+    # Of runs that differ, each distinct one is compared once. One that occurs twice repeats as a whole.
+    mixed = repeated.where("NOT equal")
+    kinds = saved(mixed.groupBy("anchor", "own").agg(F.count(F.lit(1)).alias("n")))
+    sizes = saved(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")))
+    few, many = sizes.where(F.col("kinds") <= MANY), sizes.where(F.col("kinds") > MANY)
+    marks = kinds.where("n > 1").select("own", F.lit(0).cast("bigint").alias("a"), F.lit(None).cast("bigint").alias("b")).distinct()
+    if not few.isEmpty():
+        marks = marks.union(compared(chosen_runs(filed, few, length), length))
+    if not many.isEmpty():
+        longer = gram + (length - gram + 1) // 2
+        again = chosen_runs(filed, many, length).dropDuplicates(["own"]).select(F.col("own").alias("row"), "text")
+        marks = marks.union(repeated_runs(file_runs(again, length, longer), length, longer))
+    return out.union(mixed.join(marks, "own").select("row", F.col("first") + F.col("a"), F.coalesce(F.col("first") + F.col("b"), "last")))
+
+
+def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+    """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_bytes``, the text without its repeated bytes.
+
+    A byte goes if a string of ``length`` bytes covers it that also starts anywhere
+    else in the input, in the same text or another. Every occurrence goes, the first
+    one included, and strings never cross texts. ``n_spans`` counts maximal runs of
+    removed bytes. What is left is binary, as a cut may fall inside a character. A
+    null text counts as empty. Every row gives one row; rows that repeat remove each other.
+    Columns of ``docs`` named like a result are replaced.
+    """
+    ship_code()
+    others = [c for c in docs.columns if c.lower() not in {"text", *RESULTS}]
+    gram = min(GRAM, max(1, length // 2))
+    text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
+    row = F.monotonically_increasing_id().alias("row")
+    filed = file_runs(docs.select(F.struct(F.lit(0).alias("_none"), *others).alias("doc"), row, text), length, gram)
+    found = repeated_runs(filed, length, gram).groupBy("row").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
+    rows = filed.select("doc", "row", "text").join(found, "row", "left").select("doc", "text", "first", "last")
+    results = dict(zip(RESULTS, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, removed, spans, left = [], [], [], []
-            for text, marks in zip(batch.column("bytes"), batch.column("_found"), strict=True):
-                if not marks.is_valid:  # nothing in it repeats
-                    left.append(text.as_py())
-                    sizes.append(len(left[-1]))
-                    removed.append(0)
-                    spans.append(0)
+            out = []
+            for text, first, last in zip(*(batch.column(c) for c in ("text", "first", "last")), strict=True):
+                raw = text.as_py()
+                if not first.is_valid:  # nothing in it repeats
+                    out.append((len(raw), 0, 0, raw))
                     continue
-                data = np.frombuffer(text.as_py(), np.uint8)
+                data = np.frombuffer(raw, np.uint8)
                 edge = np.zeros(len(data) + 1, np.int64)
-                for mark in marks.as_py():
-                    runs = np.array(mark["runs"]) + mark["place"]
-                    np.add.at(edge, runs[::2], 1)
-                    np.add.at(edge, runs[1::2] + length, -1)
+                np.add.at(edge, first.values.to_numpy(), 1)
+                np.add.at(edge, last.values.to_numpy() + length, -1)
                 gone = np.cumsum(edge[:-1]) > 0
-                sizes.append(len(data))
-                removed.append(int(gone.sum()))
-                spans.append(len(_runs(gone)) // 2)
-                left.append(data[~gone].tobytes())
-            columns = [pa.array(x, pa.int64()) for x in (sizes, removed, spans)]
-            yield pa.record_batch([*(batch.column(c) for c in others), *columns, pa.array(left, pa.binary())], [*others, "n_bytes", "n_removed", "n_spans", "kept_bytes"])
-
-    clean = rows.join(found, "_row", "left").select(*others, "bytes", "_found")
-    return clean.mapInArrow(cut, f"{fields}n_bytes bigint, n_removed bigint, n_spans bigint, kept_bytes binary")
-
-
-def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """All numbers from each first to its last."""
-    size = last - first + 1
-    return np.repeat(first - (np.cumsum(size) - size), size) + np.arange(size.sum())
-
+                out.append((len(data), int(gone.sum()), len(_runs(gone)) // 2, data[~gone].tobytes()))
+            columns = [pa.array(x, t) for x, t in zip(zip(*out, strict=True), results.values(), strict=True)] if out else [pa.array([], t) for t in results.values()]
+            yield pa.record_batch([batch.column("doc"), *columns], ["doc", *results])
 
+    schema = f"doc {rows.schema['doc'].dataType.simpleString()}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_bytes binary"
+    return rows.mapInArrow(cut, schema).select(*(F.col("doc")[c].alias(c) for c in others), *RESULTS)

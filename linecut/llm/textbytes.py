@@ -29,7 +29,9 @@ INVERSE = pow(BASE, -1, 2**64)
 
 def chunks(batch: pa.RecordBatch, column: str = "text", size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of a batch with at most ``size`` bytes of text, or one row; each with its bytes and row offsets. Null counts as empty."""
-    text = batch.column(column).cast(pa.large_string()).fill_null("")
+    text = batch.column(column)
+    text = text.cast(pa.large_binary() if pa.types.is_binary(text.type) else pa.large_string())
+    text = text.fill_null(pa.scalar("" if pa.types.is_large_string(text.type) else b"", text.type))
     if not len(text):
         return
     _, ends, data = text.buffers()
