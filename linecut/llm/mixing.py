@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from linecut.llm.components import saved
 
+#: A table with a row for each source is sent to all tasks if it has at most so many rows.
+MOST_SOURCES = 300_000
 #: Bits of the hash that one histogram tells apart, and all that count.
 STEP, BITS = 12, 60
 WORD = r"[^\x20\x09-\x0D]+"
@@ -50,6 +52,12 @@ def source_targets(sizes: DataFrame, most: int = 3, weights: int = 3) -> DataFra
     )
 
 
+def _everywhere(sources: DataFrame) -> DataFrame:
+    """A table with one row for each source, to be joined without moving the rows it is joined with, so that no source fills a task."""
+    sources = saved(sources)
+    return F.broadcast(sources) if sources.count() <= MOST_SOURCES else sources
+
+
 def _key(doc_id: str | Column) -> Column:
     """A hash of ``BITS`` bits that depends on the id alone."""
     doc_id = F.col(doc_id) if isinstance(doc_id, str) else doc_id
@@ -68,12 +76,12 @@ def mix_plan(rows: DataFrame, most: int = 3) -> DataFrame:
     need = F.col("target") - whole * F.col("source_size")
     edge = targets.select(F.col("source").alias("s"), F.lit(0).cast("bigint").alias("prefix"), need.alias("need"))
     for shift in range(BITS - STEP, -1, -STEP):
-        inside = rows.join(edge, F.col("source").eqNullSafe(F.col("s")) & (F.shiftright("key", shift + STEP) == F.col("prefix")))
+        inside = rows.join(_everywhere(edge), F.col("source").eqNullSafe(F.col("s")) & (F.shiftright("key", shift + STEP) == F.col("prefix")))
         buckets = inside.groupBy("s", F.shiftright("key", shift).alias("bucket")).agg(F.sum("size").alias("n"), F.first("need").alias("need"))
         so_far = F.sum("n").over(Window.partitionBy("s").orderBy("bucket"))
         left = (F.col("need") - F.col("upto") + F.col("n")).alias("need")
         reached = buckets.withColumn("upto", so_far).where("upto > need").groupBy("s").agg(F.min(F.struct("bucket", left, "n")).alias("b"))
-        edge = saved(reached.select("s", F.col("b.bucket").alias("prefix"), F.col("b.need").alias("need"), F.col("b.n").alias("n")))
+        edge = reached.select("s", F.col("b.bucket").alias("prefix"), F.col("b.need").alias("need"), F.col("b.n").alias("n"))
     # The last bucket is one hash: taken too if that comes nearer to the target.
     bound = edge.select("s", (F.col("prefix") + F.when(2 * F.col("need") > F.col("n"), 1).otherwise(0)).alias("threshold"))
     return targets.join(bound, F.col("source").eqNullSafe(F.col("s")), "left").select(
@@ -92,7 +100,7 @@ def mix_sources(docs: DataFrame, most: int = 3) -> DataFrame:
     """
     rows = saved(docs.select("doc_id", "source", word_count("text").alias("size"), _key("doc_id").alias("key")))
     times = (F.col("whole") + (F.col("key") < F.col("threshold")).cast("int")).cast("bigint")
-    return rows.join(mix_plan(rows, most), F.col("source").eqNullSafe(F.col("plan_source"))).select(
+    return rows.join(_everywhere(mix_plan(rows, most)), F.col("source").eqNullSafe(F.col("plan_source"))).select(
         "doc_id", "source", "size", "source_size", "target", times.alias("times"), (times * F.col("size")).alias("taken")
     )
 
@@ -102,5 +110,5 @@ def mixed(docs: DataFrame, most: int = 3) -> DataFrame:
     rows = saved(docs.select("source", word_count("text").alias("size"), _key("doc_id").alias("key")))
     plan = mix_plan(rows, most).select(*(F.col(c).alias(f"_mix_{c}") for c in ("plan_source", "whole", "threshold")))
     times = (F.col("_mix_whole") + (_key(docs["doc_id"]) < F.col("_mix_threshold")).cast("int")).cast("int")
-    joined = docs.join(plan, docs["source"].eqNullSafe(F.col("_mix_plan_source"))).withColumn("_mix_times", times).where("_mix_times > 0")
+    joined = docs.join(_everywhere(plan), docs["source"].eqNullSafe(F.col("_mix_plan_source"))).withColumn("_mix_times", times).where("_mix_times > 0")
     return joined.withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), "_mix_times"))).select(docs.columns)

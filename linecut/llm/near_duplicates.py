@@ -14,6 +14,7 @@ size, and the confirmed links make the components.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,14 +26,27 @@ from linecut.llm.components import connected_components, saved
 from linecut.llm.textbytes import LOWER, SpanHasher, chunks, mix, window_hashes, word_spans
 from linecut.session import ship_code
 
-BANDS, ROWS = 40, 7
-BINS = BANDS * ROWS
+#: Most bins of a signature, and how likely a pair that is just similar enough may share no band.
+MOST_BINS, MISSED = 320, 2e-7
 #: Shingles in one block of a group that is compared in full; two blocks meet in a task.
 BLOCK = 1_000_000
 
 _SKETCH = "doc_id bigint, set_id bigint, n_shingles bigint, bands array<bigint>"
 
 
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number of bands and bins in each, so that a pair of ``percent`` similarity shares no band with a probability of at most ``MISSED``.
+
+    40 bands of 7 bins for 85%, 51 of 6 for 80%: the longest bands that ``MOST_BINS`` allows, as
+    long bands bring fewer documents together in vain.
+    """
+    rows = 17
+    bands = MOST_BINS
+    while rows > 1 and bands * rows > MOST_BINS:
+        rows -= 1
+        bands = math.ceil(math.log(MISSED) / math.log(1 - (min(percent, 99) / 100) ** rows))
+    return bands, rows
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of every document, ascending, and where each document's begin (one more entry).
 
@@ -66,21 +80,21 @@ def set_ids(hashes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return mix(total[cuts[1:]] - total[cuts[:-1]] + np.diff(cuts).astype(np.uint64)).view(np.int64)
 
 
-def signatures(hashes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """One row of ``BINS`` values for every non-empty set."""
+def signatures(hashes: np.ndarray, cuts: np.ndarray, bins: int) -> np.ndarray:
+    """One row of ``bins`` values for every non-empty set."""
     sets = len(cuts) - 1
     rows = np.repeat(np.arange(sets), np.diff(cuts))
     none = np.uint64(2**64 - 1)
-    table = np.full(sets * BINS, none)
-    np.minimum.at(table, rows * BINS + (hashes % np.uint64(BINS)).astype(np.int64), hashes)
-    table = table.reshape(sets, BINS)
+    table = np.full(sets * bins, none)
+    np.minimum.at(table, rows * bins + (hashes % np.uint64(bins)).astype(np.int64), hashes)
+    table = table.reshape(sets, bins)
     out = table.copy()
     row, column = np.nonzero(table == none)
     keep = cuts[row + 1] > cuts[row]
     row, column, probe = row[keep], column[keep], 0
     while len(row):
         probe += 1
-        other = (mix((column * 1_000_003 + probe).astype(np.uint64)) % np.uint64(BINS)).astype(np.int64)
+        other = (mix((column * 1_000_003 + probe).astype(np.uint64)) % np.uint64(bins)).astype(np.int64)
         value = table[row, other]
         found = value != none
         out[row[found], column[found]] = mix(value[found] + np.uint64(probe))
@@ -88,7 +102,8 @@ def signatures(hashes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], width: int, least: int) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], width: int, least: int, shape: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+    n_bands, rows = shape
     for batch in batches:
         for part, data, offsets in chunks(batch):
             hashes, cuts = shingle_sets(data, offsets, width)
@@ -96,11 +111,11 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int, least: int) -> Iterat
             set_id = set_ids(hashes, cuts)
             some = sizes >= least
             chosen = np.repeat(some, sizes)
-            table = signatures(hashes[chosen], np.concatenate([[0], np.cumsum(sizes[some])]))
-            bands = np.zeros((len(table), BANDS), np.uint64)
-            for k in range(ROWS):
-                bands = mix(bands + table[:, k::ROWS] + np.arange(1, BANDS + 1, dtype=np.uint64))
-            ends = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
+            table = signatures(hashes[chosen], np.concatenate([[0], np.cumsum(sizes[some])]), n_bands * rows)
+            bands = np.zeros((len(table), n_bands), np.uint64)
+            for k in range(rows):
+                bands = mix(bands + table[:, k::rows] + np.arange(1, n_bands + 1, dtype=np.uint64))
+            ends = np.concatenate([[0], np.cumsum(some * n_bands)]).astype(np.int32)
             yield pa.record_batch(
                 [
                     part.column("doc_id"),
@@ -156,14 +171,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     part, but only name a component (null) if no other document is in it.
 
     Equal sets count as one throughout, so thousands of exact copies cost one
-    comparison. Bands of 7 bins, 40 of them, miss a pair at exactly 85% with a
-    probability below 1 in a million, and a chain of links needs only one path.
+    comparison. A pair at exactly ``percent`` is missed with a probability below 1 in
+    a million (:func:`band_shape`), and a chain of links needs only one path.
     """
     ship_code()
     # Two different sets of at most `least` elements each overlap by least / (least + 1) at best.
     least = max(1, -(-percent // (100 - percent)) if percent < 100 else 2**31)
+    shape = band_shape(percent)
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    sketch = saved(rows.mapInArrow(lambda it: _sketch(it, width, least), _SKETCH))
+    sketch = saved(rows.mapInArrow(lambda it: _sketch(it, width, least, shape), _SKETCH))
     classes = sketch.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
 
     banded = sketch.select("set_id", F.explode("bands").alias("band")).distinct()
