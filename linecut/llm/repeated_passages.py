@@ -33,6 +33,8 @@ from linecut.session import new_run_dir, ship_code
 GRAM = 200
 #: Different runs with one anchor that a shard compares; more are filed again under longer anchors.
 MANY = 4096
+#: Anchors are sent to all tasks if at most so many repeat; else their runs are shuffled.
+MOST_ANCHORS = 1_000_000
 #: Text sorted at once in a shard; the runs of one anchor stay together.
 SHARD_BYTES = 4 << 20
 #: Most bits of a table that tells tasks which runs to send. A table that is too small costs time, never results.
@@ -73,19 +75,19 @@ def anchored(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> t
     return first, last, hashes[place[first]], own
 
 
-def _bit_table(anchors: DataFrame) -> np.ndarray:
-    """A table with one bit set for each anchor, 16 times as large as their number, in whole words, up to ``MOST_BITS``."""
-    bits = 1 << min(MOST_BITS, max(1 << 12, 16 * anchors.count())).bit_length() - 1
-    bit = F.col("anchor").bitwiseAND(bits - 1)
-    words = anchors.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(anchor & {min(63, bits - 1)}))")).alias("bits"))
+def _bit_table(keys: DataFrame) -> np.ndarray:
+    """A table with one bit set for each ``key``, 16 times as large as their number, in whole words, up to ``MOST_BITS``."""
+    bits = 1 << min(MOST_BITS, max(1 << 12, 16 * keys.count())).bit_length() - 1
+    bit = F.col("key").bitwiseAND(bits - 1)
+    words = keys.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(key & 63))")).alias("bits"))
     found = words.toPandas()
     table = np.zeros(bits // 64, np.int64)
     table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
     return table
 
 
-def _has(table: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    bit = anchor & (64 * len(table) - 1)
+def _has(table: np.ndarray, key: np.ndarray) -> np.ndarray:
+    bit = key & (64 * len(table) - 1)
     return (table[bit >> 6] >> (bit & 63)) & 1 == 1
 
 
@@ -138,15 +140,16 @@ def file_runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
     return _written(texts.mapInArrow(scan, f"{fields}, " + ", ".join(f"{n} array<bigint>" for n in names)))
 
 
-def chosen_runs(filed: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
-    """``anchor``, ``own`` and ``text`` of the runs with one of the anchors, and perhaps of a few others; equal ones of a text come once."""
-    table = filed.sparkSession.sparkContext.broadcast(_bit_table(anchors))
+def chosen_runs(filed: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
+    """``anchor``, ``own`` and ``text`` of the runs in ``kinds``, each taken from its ``row``, and perhaps of a few others."""
+    keys = kinds.select(F.col("own").bitwiseXOR(F.col("row")).alias("key"))
+    table = filed.sparkSession.sparkContext.broadcast(_bit_table(keys))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, *lists in zip(*(batch.column(c) for c in ("text", "first", "size", "anchor", "own")), strict=True):
+            for row, text, *lists in zip(*(batch.column(c) for c in ("row", "text", "first", "size", "anchor", "own")), strict=True):
                 first, size, anchor, own = (x.values.to_numpy() for x in lists)
-                keep = np.flatnonzero(_has(table.value, anchor))
+                keep = np.flatnonzero(_has(table.value, own ^ row.as_py()))
                 keep = keep[np.unique(own[keep], return_index=True)[1]]
                 if len(keep):
                     raw = text.as_py()
@@ -154,8 +157,7 @@ def chosen_runs(filed: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
                     yield pa.record_batch([pa.array(anchor[keep]), pa.array(own[keep]), pa.array(found, pa.binary())], ["anchor", "own", "text"])
 
     size = F.transform(F.arrays_zip("first", "last"), lambda r: r["last"] - r["first"] + length)
-    chosen = filed.select("text", "first", size.alias("size"), "anchor", "own").mapInArrow(choose, "anchor bigint, own bigint, text binary")
-    return chosen.join(anchors, "anchor", "left_semi")
+    return filed.select("row", "text", "first", size.alias("size"), "anchor", "own").mapInArrow(choose, "anchor bigint, own bigint, text binary")
 
 
 def compared(pieces: DataFrame, length: int) -> DataFrame:
@@ -194,22 +196,24 @@ def repeated_runs(filed: DataFrame, length: int, gram: int) -> DataFrame:
     runs = filed.select("row", F.inline(F.arrays_zip("first", "last", "anchor", "own")))
     anchors = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("own").alias("least"), F.max("own").alias("most"))
     anchors = saved(anchors.where("n > 1").select("anchor", (F.col("least") == F.col("most")).alias("equal")))
-    repeated = runs.join(anchors, "anchor")
+    repeated = runs.join(F.broadcast(anchors) if anchors.count() <= MOST_ANCHORS else anchors, "anchor")
     out = repeated.where("equal").select("row", "first", "last")
 
     # Of runs that differ, each distinct one is compared once. One that occurs twice repeats as a whole.
     mixed = repeated.where("NOT equal")
-    kinds = saved(mixed.groupBy("anchor", "own").agg(F.count(F.lit(1)).alias("n")))
-    sizes = saved(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")))
-    few, many = sizes.where(F.col("kinds") <= MANY), sizes.where(F.col("kinds") > MANY)
-    marks = kinds.where("n > 1").select("own", F.lit(0).cast("bigint").alias("a"), F.lit(None).cast("bigint").alias("b")).distinct()
+    kinds = saved(mixed.groupBy("anchor", "own").agg(F.count(F.lit(1)).alias("n"), *(F.min(c).alias(c) for c in ("row", "first"))))
+    many = saved(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > MANY))
+    few, hot = kinds.join(many, "anchor", "left_anti"), kinds.join(many, "anchor", "left_semi")
+    marks = filed.sparkSession.createDataFrame([], "own bigint, a bigint, b bigint")
     if not few.isEmpty():
         marks = marks.union(compared(chosen_runs(filed, few, length), length))
     if not many.isEmpty():
         longer = gram + (length - gram + 1) // 2
-        again = chosen_runs(filed, many, length).dropDuplicates(["own"]).select(F.col("own").alias("row"), "text")
+        again = chosen_runs(filed, hot, length).dropDuplicates(["own"]).select(F.col("own").alias("row"), "text")
         marks = marks.union(repeated_runs(file_runs(again, length, longer), length, longer))
-    return out.union(mixed.join(marks, "own").select("row", F.col("first") + F.col("a"), F.coalesce(F.col("first") + F.col("b"), "last")))
+    out = out.union(mixed.join(kinds.where("n > 1"), ["anchor", "own"], "left_semi").select("row", "first", "last"))
+    once = kinds.where("n = 1").join(marks, "own")
+    return out.union(once.select("row", F.col("first") + F.col("a"), F.col("first") + F.col("b")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
