@@ -196,7 +196,9 @@ def repeated_runs(filed: DataFrame, length: int, gram: int) -> DataFrame:
     runs = filed.select("row", F.inline(F.arrays_zip("first", "last", "anchor", "own")))
     anchors = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("own").alias("least"), F.max("own").alias("most"))
     anchors = saved(anchors.where("n > 1").select("anchor", (F.col("least") == F.col("most")).alias("equal")))
-    repeated = runs.join(F.broadcast(anchors) if anchors.count() <= MOST_ANCHORS else anchors, "anchor")
+    if anchors.count() <= MOST_ANCHORS:
+        anchors = F.broadcast(anchors)
+    repeated = runs.join(anchors, "anchor")
     out = repeated.where("equal").select("row", "first", "last")
 
     # Of runs that differ, each distinct one is compared once. One that occurs twice repeats as a whole.
@@ -206,10 +208,10 @@ def repeated_runs(filed: DataFrame, length: int, gram: int) -> DataFrame:
     few, hot = kinds.join(many, "anchor", "left_anti"), kinds.join(many, "anchor", "left_semi")
     marks = filed.sparkSession.createDataFrame([], "own bigint, a bigint, b bigint")
     if not few.isEmpty():
-        marks = marks.union(compared(chosen_runs(filed, few, length), length))
+        marks = marks.union(compared(chosen_runs(filed, few, length).join(anchors, "anchor", "left_semi"), length))
     if not many.isEmpty():
         longer = gram + (length - gram + 1) // 2
-        again = chosen_runs(filed, hot, length).dropDuplicates(["own"]).select(F.col("own").alias("row"), "text")
+        again = chosen_runs(filed, hot, length).join(many, "anchor", "left_semi").dropDuplicates(["own"]).select(F.col("own").alias("row"), "text")
         marks = marks.union(repeated_runs(file_runs(again, length, longer), length, longer))
     out = out.union(mixed.join(kinds.where("n > 1"), ["anchor", "own"], "left_semi").select("row", "first", "last"))
     once = kinds.where("n = 1").join(marks, "own")
