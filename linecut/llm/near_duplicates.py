@@ -4,12 +4,14 @@ One hash of every five-word shingle fills all bins of a document's signature: th
 upper part of the hash names the bin, the least hash in a bin is its value, and
 an empty bin borrows from another one by a fixed probe order (optimal
 densification). Runs of bins form bands. Documents that share a band are joined
-by star-shaped edges to one member, so a band with n documents gives n - 1 edges.
-
-The stars only say which documents must be compared: an edge may join a document
-to one that is too different while its true partner is a third member. So each
-group of documents joined by stars is compared in full, in blocks of bounded
-size, and the confirmed links make the components.
+by star-shaped edges to one member, so a band with n documents gives at most n - 1 edges.
+
+An edge stays only if the two signatures agree in about as many bins as similar
+documents do. A document that differs from the centre of its star is held against
+the others of the band instead, as its partner may be among them. So groups hold
+documents that are alike, not chains of those that share a passage. Each group is
+then compared in full, in blocks of bounded size, and the confirmed links make the
+components.
 """
 
 from __future__ import annotations
@@ -30,8 +32,12 @@ from linecut.session import ship_code
 MOST_BINS, MISSED = 320, 2e-7
 #: Shingles in one block of a group that is compared in full; two blocks meet in a task.
 BLOCK = 1_000_000
+#: Signatures in one block of a band; smaller bands are dealt to tasks in lots of about ``LOT`` signatures.
+BAND_BLOCK, LOT = 20_000, 5_000
 
-_SKETCH = "doc_id bigint, set_id bigint, n_shingles bigint, bands array<bigint>"
+_SKETCH = "doc_id bigint, set_id bigint, n_shingles bigint, bands array<bigint>, bins binary"
+#: Each block of a group with each other one and with itself.
+_MEETINGS = "transform(sequence(0L, blocks - 1), o -> struct(least(block, o) AS low, greatest(block, o) AS high))"
 
 
 def band_shape(percent: int) -> tuple[int, int]:
@@ -47,6 +53,13 @@ def band_shape(percent: int) -> tuple[int, int]:
         bands = math.ceil(math.log(MISSED) / math.log(1 - (min(percent, 99) / 100) ** rows))
     return bands, rows
 
+
+def least_agreement(percent: int, bins: int) -> int:
+    """Bins in which two signatures agree at least if the sets are ``percent`` similar: eight standard deviations below the mean."""
+    share = min(percent, 99) / 100
+    return math.floor(bins * share - 8 * math.sqrt(bins * share * (1 - share)))
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of every document, ascending, and where each document's begin (one more entry).
 
@@ -116,17 +129,46 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int, least: int, shape: tu
             for k in range(rows):
                 bands = mix(bands + table[:, k::rows] + np.arange(1, n_bands + 1, dtype=np.uint64))
             ends = np.concatenate([[0], np.cumsum(some * n_bands)]).astype(np.int32)
+            bins = np.full(len(sizes), None, object)
+            bins[some] = [row.tobytes() for row in (mix(table) & np.uint64(255)).astype(np.uint8)]
             yield pa.record_batch(
                 [
                     part.column("doc_id"),
                     pa.array(set_id),
                     pa.array(sizes.astype(np.int64)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel().view(np.int64))),
+                    pa.array(bins, pa.binary()),
                 ],
-                ["doc_id", "set_id", "n_shingles", "bands"],
+                ["doc_id", "set_id", "n_shingles", "bands", "bins"],
             )
 
 
+def likely_links(bands: np.ndarray, bins: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all rows of a band which pairs that agree in ``least`` bins connect.
+
+    ``bands`` is ascending and names the band of each row of ``bins``. The first row of a band is
+    the centre of its star. Rows that differ from it are compared with the whole band.
+    """
+    begins = np.flatnonzero(np.r_[True, bands[1:] != bands[:-1]])
+    sizes = np.diff(np.r_[begins, len(bands)])
+    centre = np.repeat(begins, sizes)
+    near = (bins == bins[centre]).sum(1) >= least
+    starred = np.flatnonzero(near & (centre != np.arange(len(bands))))
+    a, b = [centre[starred]], [starred]
+    apart = np.add.reduceat(~near, begins)
+    for begin, size in zip(begins[(apart > 0) & (sizes > 2)], sizes[(apart > 0) & (sizes > 2)], strict=True):
+        band = bins[begin : begin + size]
+        group = np.where(near[begin : begin + size], 0, np.arange(size))
+        for x in np.flatnonzero(group):
+            partners = np.flatnonzero((band == band[x]).sum(1) >= least)
+            met, one = np.unique(group[partners], return_index=True)
+            one = partners[one[met != group[x]]]
+            a.append(np.full(len(one), begin + x))
+            b.append(begin + one)
+            group[np.isin(group, met)] = met[0]
+    return np.concatenate(a), np.concatenate(b)
+
+
 def confirmed_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets which similar pairs connect: a spanning forest of the graph of pairs with at least ``percent`` similarity.
 
@@ -160,6 +202,33 @@ def confirmed_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int
     return links
 
 
+def _likely_pairs(sketch: DataFrame, least: int) -> DataFrame:
+    """Edges ``a``, ``b`` between sets that share a band and agree in ``least`` bins, as few as connect the same sets.
+
+    Similar documents share many bands, most of them with the same others; each such set of members is looked at once.
+    """
+    banded = sketch.select("set_id", F.explode("bands").alias("band")).distinct()
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("set_id").alias("first"), F.bit_xor(F.xxhash64("set_id")).alias("all"))
+    chosen = shared.where("n > 1").groupBy("n", "first", "all").agg(F.min("band").alias("band")).select("band", "n")
+    members = saved(banded.join(chosen, "band"))
+    lots = F.lit(members.count() // LOT + 1)
+
+    blocks = members.withColumn("blocks", F.ceil(F.col("n") / F.lit(BAND_BLOCK))).withColumn("block", F.expr("pmod(xxhash64(set_id, 11), blocks)"))
+    met = blocks.select("set_id", "band", "blocks", F.explode(F.expr(_MEETINGS)).alias("meet"))
+    place = F.xxhash64("band", "meet.low", "meet.high")
+    met = met.select("set_id", place.alias("place"), F.when(F.col("blocks") > 1, place).otherwise(F.pmod(place, lots)).alias("lot"))
+    bins = sketch.select("set_id", "bins").join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.first("bins").alias("bins"))
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("place", "ascending"), ("set_id", "ascending")])
+        ids = table.column("set_id").to_numpy()
+        signs = np.frombuffer(b"".join(table.column("bins").to_pylist()), np.uint8).reshape(len(ids), -1)
+        a, b = likely_links(table.column("place").to_numpy(), signs, least)
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    return met.join(bins, "set_id").select("lot", "place", "set_id", "bins").groupBy("lot").applyInArrow(link, "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -182,10 +251,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     sketch = saved(rows.mapInArrow(lambda it: _sketch(it, width, least, shape), _SKETCH))
     classes = sketch.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
 
-    banded = sketch.select("set_id", F.explode("bands").alias("band")).distinct()
-    hubs = banded.groupBy("band").agg(F.min("set_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    stars = banded.join(hubs, "band").where("set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
-    groups = connected_components(stars)
+    groups = connected_components(_likely_pairs(sketch, least_agreement(percent, shape[0] * shape[1])))
 
     members = classes.join(groups, F.col("set_id") == F.col("node")).select("set_id", "doc_id", "size", "component")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("size") / F.lit(BLOCK)).alias("blocks"))
@@ -200,9 +266,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
         "set_id",
         "component",
         "shingles",
-        F.explode(
-            F.expr("transform(sequence(0L, blocks - 1), o -> struct(least(block, o) AS low, greatest(block, o) AS high))")
-        ).alias("meet"),
+        F.explode(F.expr(_MEETINGS)).alias("meet"),
     ).select("*", "meet.low", "meet.high")
 
     def compare(table: pa.Table) -> pa.Table:
