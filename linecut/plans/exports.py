@@ -18,7 +18,7 @@ from linecut.functions.text import clean_line, utf8_bytes
 from linecut.layout import STANDARD
 from linecut.plans.customers import CUSTOMER_FIELDS, parsed_compact, parsed_feed
 from linecut.session import new_run_dir
-from linecut.sinks.csv import read_csv, write_csv
+from linecut.sinks.csv import count_csv_rows, read_csv, write_csv, write_one_csv
 from linecut.sinks.fixed_width import format_line, write_lines
 from linecut.sources.fixed_width import field_columns
 from linecut.sources.tables import load_layout, read_table
@@ -81,15 +81,13 @@ def coalesce_output(
 ) -> DataFrame:
     """Write the parsed records as one headerless CSV file; report files and rows written.
 
-    Parsing stays parallel; only the final write runs in one task, fed by a
-    shuffle (``repartition(1)``) rather than ``coalesce(1)``, which would pull
-    the scan and parse into that single task too.
+    Parsing, writing and counting are all spread over many tasks, each with a part of the file.
     """
     out, mode = output_folder(spark, "single-file", out_dir, mode)
-    write_csv(parsed_feed(spark, base_dir).repartition(1), out, mode=mode)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(out).select("path").count()
-    rows = read_csv(spark, out, CUSTOMER_SCHEMA).count()
-    return spark.createDataFrame([(files, rows)], "files int, rows bigint")
+    write_one_csv(parsed_feed(spark, base_dir), out, mode=mode)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(out).select("path").collect()
+    rows = sum(count_csv_rows(spark, file.path) for file in files)
+    return spark.createDataFrame([(len(files), rows)], "files int, rows bigint")
 
 
 COALESCE_OUTPUT_SQL = "SELECT CAST(1 AS INTEGER) AS files, count(*) AS rows FROM feed_lines"
