recover_overlong_records: count the ways to cut a line once

Symptom: most of the Python time went into lines longer than the layout, whose spaces and field starts were worked out twice.
Evidence: the tables of possible field starts were built from left to right, then built again to find the cuts; 114 Python CPU seconds a GB.
Fix: the ways to begin each field are kept, and the cuts are read from them; positions are taken as ranges instead of looked up one by one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 425 -> 261 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.51 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1690 -> 668 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 3.06 GB, longest task 71 -> 53 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 407 -> 253 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.51 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -42,41 +42,36 @@ def only_reading(line: str, layout: Layout, grown: tuple[int, int]) -> list[str]
         return None
 
     space = np.frombuffer(line.encode("utf-32-le"), np.uint32) == 32
-    places = np.arange(end + 1)
-    double = np.flatnonzero(space[:-1] & space[1:])
-    # A longer field that ends before e begins after the last double space that lies before e - 1.
-    before = np.searchsorted(double, places - 2, "right")
-    earliest = np.where(before > 0, double[np.maximum(before - 1, 0)] + 1, 0) if len(double) else np.zeros(end + 1, np.int64)
     spaces = np.concatenate([[0], np.cumsum(space)])
-    closes = space[: end + 1].copy()
-    closes_long = closes & np.concatenate([[False], ~space[:end]])
-
-    def options(ways: np.ndarray, w: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ways to begin a longer field, summed up; ways to begin one of the written width."""
-        opens = ~space[: end + 1]
-        blank = np.zeros(end + 1, bool)
-        if end + 1 > w:
-            blank[: end + 1 - w] = spaces[w : end + 1] - spaces[: end + 1 - w] == w
-        return np.concatenate([[0], np.cumsum(ways * opens)]), ways * (opens | blank), opens
-
-    starts = [np.zeros(end + 2, np.int64)]
-    starts[0][at] = 1
+    closes, opens = space[: end + 1], ~space[: end + 1]
+    closes_long = np.concatenate([[False], closes[1:] & opens[:-1]])
+    # A longer field that ends before e begins after the last double space that lies before e - 1.
+    double = np.flatnonzero(closes[: end - 1] & closes[1:end])
+    earliest = np.zeros(end + 1, np.int64)
+    earliest[double + 2] = double + 1
+    earliest = np.maximum.accumulate(earliest)
+    places = np.arange(end + 1)
+
+    ways = np.zeros(end + 1, np.int64)
+    ways[at] = 1
+    begun = []  # for each field its width and the ways to begin it at each character
     for w in widths[grown[0] : grown[1]]:
-        total, exact, _ = options(starts[-1][: end + 1], w)
-        latest = np.maximum(places - w, 0)  # one past the last start of a longer field
-        longer = np.where(closes_long & (latest > earliest), total[latest] - total[np.minimum(earliest, latest)], 0)
-        same = np.where(closes & (places >= w), exact[np.maximum(places - w, 0)], 0)
-        starts.append(np.concatenate([[0], longer + same]))
-    if starts[-1][end + 1] != 1:
+        begun.append((w, ways))
+        n = max(end + 1 - w, 0)  # a field of this width may begin at so many characters
+        same = ways[:n] * (opens[:n] | (spaces[w : end + 1] - spaces[:n] == w))
+        total = np.concatenate([[0], np.cumsum(ways * opens)])
+        longer = total[:n] - total[np.minimum(earliest[w:], places[:n])]
+        ended = np.zeros(end + 1, np.int64)
+        ended[w:] = closes[w:] * same + closes_long[w:] * longer
+        ways = np.concatenate([[0], ended[:-1]])
+    if ended[end] != 1:
         return None
 
     cuts, e = [], end
-    for ways, w in zip(reversed(starts[:-1]), reversed(widths[grown[0] : grown[1]]), strict=True):
-        _, exact, opens = options(ways[: end + 1], w)
-        if e >= w and exact[e - w]:
-            s = e - w
-        else:
-            s = int(earliest[e] + np.flatnonzero((ways[: end + 1] * opens)[earliest[e] : e - w])[0])
+    for w, ways in reversed(begun):
+        s = e - w
+        if s < 0 or not ways[s] or not (opens[s] or spaces[e] - spaces[s] == w):
+            s = int(earliest[e] + np.flatnonzero(ways[earliest[e] : s] * opens[earliest[e] : s])[0])
         cuts.insert(0, line[s:e])
         e = s - 1
     return [*fixed[: grown[0]], *cuts, *fixed[grown[0] :]]
