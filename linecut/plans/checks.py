recover_overlong_records: drop lines that fit by their bytes, before cleaning

Symptom: every line was cleaned of its carriage return and byte-order mark only to measure it, though few lines are too long.
Evidence: over 1.78 million lines the scan took most of the 94 JVM CPU seconds a GB.
Fix: lines with no more bytes than the layout has characters are filtered out first; the rest are cleaned and measured as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 425 -> 261 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.51 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1690 -> 668 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 3.06 GB, longest task 71 -> 53 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 407 -> 253 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.51 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -233,7 +233,8 @@ def recover_overlong_records(spark: SparkSession, base_dir: str) -> DataFrame:
             fields = pd.DataFrame([recovered_values(cut, layout) for cut in found if cut is not None], columns=layout.names)
             yield pd.concat([part[known].reset_index(drop=True), fields], axis=1)
 
-    long = lines.where(F.length("_line") > layout.written_chars)
+    # A line has no more characters than bytes, which are known without reading it; so most lines go before they are cleaned.
+    long = lines.where(F.octet_length("value") > layout.written_chars).where(F.length("_line") > layout.written_chars)
     return long.mapInPandas(read, "file_name string, received_at timestamp, line_no bigint, " + ", ".join(f"`{c}` string" for c in layout.names))
 
 

@@ -55,3 +55,15 @@ def test_delivered_lines_against_all_cuts(spark, sf_small):
             want.append((r.file_name, r.line_no, id_, *texts, state, zip_code.zfill(5)))
     got = [(r.file_name, r.line_no, *r[3:]) for r in recover_overlong_records(spark, sf_small).collect()]
     assert sorted(got) == sorted(want) and want
+
+
+def test_only_lines_with_too_many_characters_are_cut(spark, data_root, tmp_path):
+    # Made-up customers; accents take more bytes but no more characters.
+    fits = f"{1:>8} {'Zoë':<20} {'Peña':<20} {'8 Quarry Lane':<30} {'Västmere':<20} {'NY':<6} {'10931':<10}"
+    grown = fits.replace(f"{'Västmere':<20}", "Västmere upon the Long Water")
+    rows = [(n, value) for n, value in enumerate([fits, grown, f"﻿{fits}\r", f"﻿{grown}\r", None, "", grown])]
+    feed = spark.createDataFrame(rows, "line_no bigint, value string")
+    feed.selectExpr("'a.txt' AS file_name", "timestamp_seconds(1) AS received_at", "*").write.parquet(f"{tmp_path}/feed_lines.parquet")
+    spark.read.parquet(f"{data_root}/odd/layout_fields.parquet").write.parquet(f"{tmp_path}/layout_fields.parquet")
+    found = recover_overlong_records(spark, str(tmp_path))
+    assert sorted((r.line_no, r.last_name, r.city, r.zip_code) for r in found.collect()) == [(n, "Peña", "Västmere upon the Long Water", "10931") for n in (1, 3, 6)]
