archive_deliveries: read each delivered file once

Symptom: files that fill more than one archive file (over 512 MB) were read in full twice, and every folder was listed twice.
Evidence: to split rows by range of paths, Spark first scans them for the ranges, contents included. With archive files of 40 MB, to show it on 218 MB of standard deliveries, 436 MB were read; both senders took 2,466 listing tasks.
Fix: the ranges of paths come from the file listing, which is made once and also gives the sizes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 664 s, shuffle 2.07 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 3.10 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 2488 -> 2150 s, shuffle 12.37 -> 12.37 GB, spill 0.00 -> 0.00 GB, read 31.13 -> 18.52 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 919 -> 681 s, shuffle 2.07 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 3.10 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -21,16 +21,30 @@ def archive_files(spark: SparkSession, paths: str | Sequence[str], archive: str)
     A file must be smaller than 2 GB. It is taken in whole, whatever its bytes; Spark
     passes over files without any, so these aren't archived.
     """
-    size = file_sizes(spark, paths).agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
-    parts = 1 + size // FILE_BYTES
     files = spark.read.format("binaryFile").load([paths] if isinstance(paths, str) else list(paths))
+    sizes = file_sizes(spark, files)
+    size = sizes.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    parts = 1 + size // FILE_BYTES
     rows = files.select("path", F.col("modificationTime").alias("modified"), F.col("length").alias("bytes"), F.crc32("content").alias("checksum"), "content")
-    writer = rows.repartitionByRange(parts, "path").sortWithinPartitions("path").write.mode("append").option("compression", "zstd")
+    part = F.size(F.filter(F.lit(range_starts(sizes, parts)).cast("array<string>"), lambda start: start <= F.col("path")))
+    writer = rows.repartitionById(parts, part).sortWithinPartitions("path").write.mode("append").option("compression", "zstd")
     writer = writer.option("parquet.block.size", str(8 << 20)).option("parquet.bloom.filter.enabled#path", "true")
     writer.parquet(archive)
     return parts
 
 
+def range_starts(sizes: DataFrame, parts: int) -> list[str]:
+    """The first paths of all ranges but the lowest, when files are split by path into ``parts`` ranges of about as many files.
+
+    They come from the listing. If the rows with the contents were split by range, Spark would read all files once more for it.
+    """
+    if parts == 1:
+        return []
+    ranges = sizes.select("file_name").repartitionByRange(parts, "file_name")
+    firsts = ranges.groupBy(F.spark_partition_id()).agg(F.min("file_name").alias("first")).collect()
+    return sorted(r["first"] for r in firsts)[1:]
+
+
 def restore_files(spark: SparkSession, archive: str, paths: Sequence[str] | None = None) -> DataFrame:
     """``path`` and ``content`` of all archived files, or of those named, as they were delivered.
 

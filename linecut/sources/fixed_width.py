@@ -107,12 +107,13 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str], with_line_n
     return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "value")
 
 
-def file_sizes(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def file_sizes(spark: SparkSession, paths: str | Sequence[str] | DataFrame) -> DataFrame:
     """Size of every input file in bytes and MiB, from the file listing only
-    (contents are not read)."""
+    (contents are not read). Files that were listed before, as Spark's
+    ``binaryFile`` table, are not listed again."""
     if isinstance(paths, str):
         paths = [paths]
-    listing = spark.read.format("binaryFile").load(list(paths)).select("path", "length")
+    listing = paths if isinstance(paths, DataFrame) else spark.read.format("binaryFile").load(list(paths))
     return listing.select(
         F.col("path").alias("file_name"),
         F.col("length").alias("bytes"),

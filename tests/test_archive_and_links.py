@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from linecut.plans import archive as archive_module
 from linecut.plans.archive import archive_files, archive_report, restore_files
 from linecut.plans.customers import even_partitions, parsed_feed, partition_sizes
 from linecut.plans.history import link_customers
@@ -28,6 +29,26 @@ def test_files_come_back_from_the_archive_whatever_their_bytes(spark, tmp_path):
     assert lines == {name: (len(data), data.count(b"\n")) for name, data in made.items()}
 
 
+def test_an_archive_of_several_files_splits_paths_without_reading_contents_for_it(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    made = {f"{name}{k:02d}.txt": os.urandom(1000) + b"\n" for k in range(30) for name in ("a", "é", "\U0001f4c4")}
+    for name, data in made.items():
+        (landing / name).write_bytes(data)
+    ranged, frame = [], type(spark.range(0))
+    split = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda df, *to: ranged.append(df.columns) or split(df, *to))
+    monkeypatch.setattr(archive_module, "FILE_BYTES", 20_000)
+    archive = str(tmp_path / "archive")
+    assert archive_files(spark, str(landing), archive) == 5
+    assert ranged == [["file_name"]]  # Spark reads what it splits by range once more, to find the ranges
+
+    rows = spark.read.parquet(archive).select("path", "_metadata.file_name").collect()
+    parts = [sorted(r.path for r in rows if r.file_name == part) for part in {r.file_name for r in rows}]
+    assert len(parts) == 5 and sum(sorted(parts), []) == sorted(r.path for r in rows)
+    assert sorted(bytes(r.content) for r in restore_files(spark, archive).collect()) == sorted(made.values())
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_linked_customers_equal_a_plain_search(spark, data_root, folder):
     base, groups = os.path.join(data_root, folder), defaultdict(set)
