archive_deliveries: count line feeds in the bytes of a file

Symptom: the report on restored files took more CPU than restoring them.
Evidence: each file was decoded to a text with one character for each byte, only to count its line feeds; archive_deliveries took 445 CPU seconds a GB, 270 of them in the JVM.
Fix: line feeds are taken out of the bytes as they are, and the difference in length is the count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 664 s, shuffle 2.07 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 3.10 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 2488 -> 2150 s, shuffle 12.37 -> 12.37 GB, spill 0.00 -> 0.00 GB, read 31.13 -> 18.52 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 919 -> 681 s, shuffle 2.07 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 3.10 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -59,7 +59,7 @@ def restore_files(spark: SparkSession, archive: str, paths: Sequence[str] | None
 
 def archive_report(restored: DataFrame) -> DataFrame:
     """``path``, ``bytes``, ``lines`` (line feeds) and ``checksum`` (CRC-32) of restored files."""
-    # Read as Latin-1, every byte is one character.
-    text = F.decode("content", "ISO-8859-1")
-    lines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+    # As a string the content has the same bytes, whether or not they are UTF-8.
+    other = F.octet_length(F.replace(F.col("content").cast("string"), F.lit("\n"), F.lit("")))
+    lines = F.octet_length("content") - other
     return restored.select("path", F.octet_length("content").cast("bigint").alias("bytes"), lines.cast("bigint").alias("lines"), F.crc32("content").alias("checksum"))

@@ -49,6 +49,15 @@ def test_an_archive_of_several_files_splits_paths_without_reading_contents_for_i
     assert sorted(bytes(r.content) for r in restore_files(spark, archive).collect()) == sorted(made.values())
 
 
+def test_line_feeds_are_counted_as_bytes(spark):
+    # Made-up contents, some of them cut off in the middle of a character.
+    contents = {"none": None, "empty": b"", "cut": b"\n\xe2\n\xf0\x9f\n", "plain": b"a\r\n\nb"}
+    rows = spark.createDataFrame([(k, v and bytearray(v)) for k, v in contents.items()], "path string, content binary")
+    report = archive_report(rows)
+    assert {r.path: (r.bytes, r.lines) for r in report.collect()} == {"none": (None, None), "empty": (0, 0), "cut": (6, 3), "plain": (5, 2)}
+    assert "decode" not in report._jdf.queryExecution().toString().lower()  # that would copy each file into a text first
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_linked_customers_equal_a_plain_search(spark, data_root, folder):
     base, groups = os.path.join(data_root, folder), defaultdict(set)
